@@ -1,0 +1,22 @@
+"""Size-checked broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that a job broadcasts to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    Dimension-like sides (campaign calendars, product masters, rule lists) are
+    small in practice but grow with the catalogue or the sheet. Their size is
+    checked with a bounded count first; a larger side is returned unmarked so
+    that the join falls back to a shuffle join, where adaptive execution can
+    still split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
