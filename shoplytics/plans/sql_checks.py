@@ -1,3 +1,5 @@
-"""DuckDB statements of the jobs' results (filled per job below)."""
+"""All DuckDB statements of the jobs, by job name."""
 
-ORACLE_SQL: dict[str, str] = {}
+from shoplytics.plans import campaigns_sql, orders_sql
+
+ORACLE_SQL: dict[str, str] = {**orders_sql.ORACLE_SQL, **campaigns_sql.ORACLE_SQL}
