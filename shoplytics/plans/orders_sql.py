@@ -164,7 +164,7 @@ HEADERLESS_ORDERS_SQL = with_ctes(
     [CURRENT_LINES_CTE],
     """SELECT order_name, count(*) AS lines,
               CAST(coalesce(sum(lineitem_quantity * lineitem_price) FILTER (WHERE lineitem_price >= 0), 0) AS DECIMAL(38,2)) AS gross,
-              min(created_at) AS created_at, arg_min(email, line_no) AS email
+              min(created_at) AS created_at, arg_min_null(email, line_no) AS email
        FROM current_lines GROUP BY order_name
        HAVING NOT bool_or(coalesce(subtotal > 0, false))""",
 )
