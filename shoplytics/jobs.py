@@ -41,11 +41,11 @@ class Shop:
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return orders.allocate(self.current, self.headers)
+        return orders.allocate(self.current, self.tables.staff_rules)
 
     @cached_property
     def tm(self) -> DataFrame:
-        return orders.transaction_master_from(self.allocated, self.tables.staff_rules)
+        return orders.transaction_master_from(self.allocated)
 
     # --- products -----------------------------------------------------
     @cached_property
@@ -139,8 +139,7 @@ def line_allocations(spark, tables_dir):
 
 def staff_lines(spark, tables_dir):
     """Order lines of internal and test accounts with the matching rule."""
-    shop = Shop(spark, tables_dir)
-    return orders.staff_lines(shop.allocated, shop.tables.staff_rules)
+    return orders.staff_lines(Shop(spark, tables_dir).allocated)
 
 
 def transaction_master(spark, tables_dir):

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, key: str, version: str, row_key: Sequence[str]) -> DataFrame:
+def latest_version(df: DataFrame, key: str, version: str, row_key: str) -> DataFrame:
     """Rows of each ``key`` whose ``version`` is the key's greatest, each copy once.
 
     An entity exported again replaces all rows of its earlier exports, also
     rows the newer export no longer has. Within one version, rows sharing
-    ``row_key`` are exact copies, so deduplicating on the key and ``row_key``
-    keeps each distinct row once without hashing every column.
+    ``row_key`` are exact copies and are kept once.
 
-    The window and the deduplication both run on the same hash partitioning
-    by ``key``, so the export is shuffled once.
+    One window, partitioned by ``key`` and ordered by (``version``
+    descending, ``row_key``), gives both the newest version (the partition's
+    first row) and the previous row, which is a copy exactly when it has the
+    same version and row key. The input is shuffled and sorted once, and the
+    result keeps that partitioning and order for later windows by ``key``.
     """
-    newest = F.max(version).over(Window.partitionBy(key))
-    current = df.withColumn("_newest", newest).where(F.col(version) == F.col("_newest")).drop("_newest")
-    return current.dropDuplicates([key, *row_key])
+    w = Window.partitionBy(key).orderBy(F.col(version).desc(), F.col(row_key))
+    newest = F.first(version).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    copy = (F.lag(version).over(w) == F.col(version)) & (F.lag(row_key).over(w) == F.col(row_key))
+    marked = df.select("*", newest.alias("_newest"), F.coalesce(copy, F.lit(False)).alias("_copy"))
+    return marked.where((F.col(version) == F.col("_newest")) & ~F.col("_copy")).drop("_newest", "_copy")

@@ -5,14 +5,17 @@ and order-level fields only on an order's top line. The steps are:
 
 1. ``current_order_lines``: each order's latest export, each distinct row once.
 2. ``order_headers``: the top line's order-level fields, with defaults.
-3. ``line_allocations``: order discount, tax and free-shipping cost shared
-   over the lines by line value; revenue and discount depth per line.
+3. ``allocate``: order discount, tax and free-shipping cost shared over the
+   lines by line value; revenue, discount depth and the staff-rule match.
 4. ``staff_lines``: lines of internal and test accounts.
 5. ``transaction_master``: allocations of known, non-staff customers.
 
-All steps partition by ``order_name``: the export is shuffled once, in step 1,
-and the header aggregate, the header join and the order-total window reuse
-that partitioning.
+Everything is one pass over the export, shuffled once by ``order_name``: a
+window ordered by (export time descending, line) finds each order's latest
+export and drops copies, and a second window on the same partitioning and
+sort order attaches the header and the order's gross to every line, so no
+join is needed. The staff rules are a small, fixed list that is turned into
+one column expression; a long list falls back to joins.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.exact import cents, half_even_ratio
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.operators.latest import latest_version
 
 # Fee the shop pays per order shipped with the free-shipping method, and that method's label.
@@ -30,8 +32,8 @@ FREE_SHIPPING_METHOD = "Free Shipping"
 # Defaults for an order header without a discount code or shipping method.
 NO_CODE = "NONE"
 NO_METHOD = "UNKNOWN"
-# Largest staff rule list matched by broadcasting it to every line.
-MAX_BROADCAST_RULES = 10_000
+# Longest staff rule list matched by an inline expression; longer lists are joined.
+MAX_INLINE_RULES = 200
 
 HEADER_COLUMNS = (
     "order_name",
@@ -49,6 +51,8 @@ HEADER_COLUMNS = (
     "shipping_method",
     "discount_amount",
 )
+# Header fields carried to every line (prefixed h_ there).
+_CARRIED = tuple(c for c in HEADER_COLUMNS if c not in ("order_name", "created_at"))
 
 ALLOCATION_COLUMNS = (
     "order_name",
@@ -109,7 +113,36 @@ def current_order_lines(order_lines: DataFrame) -> DataFrame:
     Rows of older exports are superseded even when the newer export has fewer
     lines. Within one export, rows equal in (order_name, line_no) are copies.
     """
-    return latest_version(order_lines, "order_name", "exported_at", ["line_no"])
+    return latest_version(order_lines, "order_name", "exported_at", "line_no")
+
+
+def _with_order_fields(current: DataFrame) -> DataFrame:
+    """Current rows with the order's header (``_h``) and gross over priced lines.
+
+    Both are whole-order window aggregates on the partitioning and order that
+    ``current_order_lines`` produced, so they need no shuffle or sort.
+    """
+    w = Window.partitionBy("order_name")
+    header = F.min_by(
+        F.struct(F.col("line_no").alias("line_no"), *[F.col(c) for c in HEADER_COLUMNS if c != "order_name"]),
+        F.when(is_header(F.col("subtotal")), F.col("line_no")),
+    ).over(w)
+    gross = (F.col("lineitem_quantity") * F.col("lineitem_price")).cast("decimal(38,2)")
+    order_gross = F.sum(F.when(F.col("lineitem_price") >= 0, gross)).over(w)
+    return current.select("*", header.alias("_h"), order_gross.alias("_order_gross"))
+
+
+def _header_value(c: str) -> Column:
+    # Defaults apply to orders that have a header; orders without one keep nulls.
+    v = F.col(f"_h.{c}")
+    defaults = {
+        "discount_code": F.lit(NO_CODE),
+        "shipping_method": F.lit(NO_METHOD),
+        "discount_amount": F.lit(0).cast("decimal(18,2)"),
+    }
+    if c in defaults:
+        return F.when(F.col("_h").isNotNull(), F.coalesce(v, defaults[c]))
+    return v
 
 
 def order_headers(current: DataFrame) -> DataFrame:
@@ -119,24 +152,10 @@ def order_headers(current: DataFrame) -> DataFrame:
     ``UNKNOWN`` and a missing discount 0; taxes keep their nulls. Orders
     without a header row give no row.
     """
-    fields = [c for c in HEADER_COLUMNS if c != "order_name"]
-    top = (
-        current.where(is_header(F.col("subtotal")))
-        .groupBy("order_name")
-        .agg(F.min_by(F.struct(*fields), F.col("line_no")).alias("h"))
-        .select("order_name", "h.*")
-    )
+    fields = _with_order_fields(current)
+    top = fields.where(F.col("line_no") == F.col("_h.line_no"))
     return top.select(
-        *[
-            F.coalesce(F.col("discount_code"), F.lit(NO_CODE)).alias(c)
-            if c == "discount_code"
-            else F.coalesce(F.col("shipping_method"), F.lit(NO_METHOD)).alias(c)
-            if c == "shipping_method"
-            else F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(18,2)")).alias(c)
-            if c == "discount_amount"
-            else F.col(c)
-            for c in HEADER_COLUMNS
-        ]
+        "order_name", *[_header_value(c).alias(c) for c in HEADER_COLUMNS if c != "order_name"]
     )
 
 
@@ -150,9 +169,47 @@ def free_flag(price: Column) -> Column:
     return F.when(F.coalesce((price >= 0) & (price < F.lit(0.01)), F.lit(False)), 1).otherwise(0)
 
 
+def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES):
+    """The staff rules as (rule_id, kind, trimmed lower-cased value), or None if too many."""
+    rows = (
+        rules.select("rule_id", "rule_kind", F.lower(F.trim(F.col("value"))).alias("v"))
+        .where(F.col("v").isNotNull())
+        .limit(max_rules + 1)
+        .collect()
+    )
+    if len(rows) > max_rules:
+        return None
+    return [(int(r["rule_id"]), r["rule_kind"], r["v"]) for r in rows]
+
+
+def staff_rule_column(rule_list, email: Column, street: Column) -> Column:
+    """Smallest rule_id of the rules a line matches, null if none.
+
+    ``email_fragment``: the trimmed, lower-cased email contains the value;
+    ``email``: equals it; ``shipping_street``: the order's trimmed,
+    lower-cased shipping street equals it. Null text matches nothing.
+    """
+    em = F.lower(F.trim(email))
+    st = F.lower(F.trim(street))
+    hits = []
+    for rule_id, kind, value in rule_list:
+        if kind == "email_fragment":
+            cond = em.contains(F.lit(value))
+        elif kind == "email":
+            cond = em == F.lit(value)
+        elif kind == "shipping_street":
+            cond = st == F.lit(value)
+        else:
+            continue
+        hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(rule_id).cast("bigint")))
+    if not hits:
+        return F.lit(None).cast("bigint")
+    return hits[0] if len(hits) == 1 else F.least(*hits)
+
+
 def allocate(
     current: DataFrame,
-    headers: DataFrame,
+    rules: DataFrame | None = None,
     shipping_fee: int = FREE_SHIPPING_FEE,
     free_method: str = FREE_SHIPPING_METHOD,
 ) -> DataFrame:
@@ -164,9 +221,12 @@ def allocate(
     ``revenue`` = gross - discount - shipping cost. ``nominal_pct`` and
     ``actual_pct`` are the discount (and discount plus shipping) as a percent
     of gross, computed exactly from cents and rounded half to even.
-    Returns the allocation columns plus the header's columns prefixed ``h_``.
+
+    Returns the allocation columns, the header's fields prefixed ``h_`` and,
+    with ``rules``, ``staff_rule``: the smallest staff rule the line matches.
     """
-    lines = current.where(F.col("lineitem_price") >= 0).select(
+    fields = _with_order_fields(current).where(F.col("lineitem_price") >= 0)
+    lines = fields.select(
         "order_name",
         "line_no",
         "email",
@@ -175,127 +235,112 @@ def allocate(
         F.col("lineitem_price").alias("base_price"),
         F.col("lineitem_sku").alias("sku"),
         F.col("lineitem_name").alias("name"),
-    )
-    h = headers.select(
-        "order_name", *[F.col(c).alias(f"h_{c}") for c in HEADER_COLUMNS if c not in ("order_name", "created_at")]
-    )
-    joined = lines.join(h, "order_name", "left")
-    gross = (F.col("quantity") * F.col("base_price")).cast("decimal(38,2)")
-    joined = joined.withColumn("gross", gross).withColumn(
-        "_order_gross", F.sum("gross").over(Window.partitionBy("order_name"))
-    )
-    share = F.when(
-        F.col("_order_gross") != 0, F.col("gross").cast("double") / F.col("_order_gross").cast("double")
+        (F.col("lineitem_quantity") * F.col("lineitem_price")).cast("decimal(38,2)").alias("gross"),
+        "_order_gross",
+        *[_header_value(c).alias(f"h_{c}") for c in _CARRIED],
     )
     zero = F.col("gross") == 0
     has_header = F.col("h_subtotal").isNotNull()
     is_free_method = F.coalesce(F.col("h_shipping_method") == F.lit(free_method), F.lit(False))
-    fee_cents = F.lit(shipping_fee * 100)
-    out = (
-        joined.withColumn("share", share)
-        .withColumn(
-            "discount",
-            F.when(zero, F.lit(0.0)).when(has_header, F.col("h_discount_amount").cast("double") * F.col("share")),
-        )
-        .withColumn(
-            "tax",
-            F.when(zero, F.lit(0.0)).when(has_header, F.col("h_taxes").cast("double") * F.col("share")),
-        )
-        .withColumn(
-            "shipping_cost",
-            F.when(~zero & is_free_method, F.lit(float(shipping_fee)) * F.col("share")).otherwise(F.lit(0.0)),
-        )
-        .withColumn("revenue", F.col("gross").cast("double") - F.col("discount") - F.col("shipping_cost"))
+    share = F.when(
+        F.col("_order_gross") != 0, F.col("gross").cast("double") / F.col("_order_gross").cast("double")
     )
+    out = lines.withColumn("share", share)
+    discount = F.when(zero, F.lit(0.0)).when(has_header, F.col("h_discount_amount").cast("double") * F.col("share"))
+    tax = F.when(zero, F.lit(0.0)).when(has_header, F.col("h_taxes").cast("double") * F.col("share"))
+    shipping = F.when(~zero & is_free_method, F.lit(float(shipping_fee)) * F.col("share")).otherwise(F.lit(0.0))
+    out = out.withColumn("discount", discount).withColumn("tax", tax).withColumn("shipping_cost", shipping)
+    out = out.withColumn("revenue", F.col("gross").cast("double") - F.col("discount") - F.col("shipping_cost"))
     # Percentages of the order discount over the order gross, in cents, exactly.
     discount_cents = cents(F.col("h_discount_amount"))
     order_cents = cents(F.col("_order_gross"))
-    shipping_cents = F.when(is_free_method, fee_cents).otherwise(F.lit(0))
+    shipping_cents = F.when(is_free_method, F.lit(shipping_fee * 100)).otherwise(F.lit(0))
     nominal = half_even_ratio(discount_cents * 100, order_cents)
     actual = half_even_ratio((discount_cents + shipping_cents) * 100, order_cents)
-    out = out.withColumn(
-        "nominal_pct", F.when(zero, F.lit(0)).when(F.col("discount").isNotNull(), nominal).cast("int")
-    ).withColumn(
-        "actual_pct", F.when(zero, F.lit(0)).when(F.col("discount").isNotNull(), actual).cast("int")
-    )
+    known = F.col("discount").isNotNull()
+    out = out.withColumn("nominal_pct", F.when(zero, F.lit(0)).when(known, nominal).cast("int"))
+    out = out.withColumn("actual_pct", F.when(zero, F.lit(0)).when(known, actual).cast("int"))
     out = out.withColumn("wholesale", wholesale_flag(F.col("name"))).withColumn(
         "free", free_flag(F.col("base_price"))
     )
-    return out.drop("_order_gross")
-
-
-def line_allocations(allocated: DataFrame) -> DataFrame:
-    """The allocation columns of ``allocate`` output, before customer filters."""
-    return allocated.select(*ALLOCATION_COLUMNS)
+    out = out.drop("_order_gross")
+    if rules is not None:
+        out = with_staff_rule(out, rules)
+    return out
+
+
+def with_staff_rule(allocated: DataFrame, rules: DataFrame) -> DataFrame:
+    """``allocated`` with ``staff_rule``, the smallest staff rule each line matches."""
+    rule_list = staff_rule_list(rules)
+    if rule_list is not None:
+        return allocated.withColumn(
+            "staff_rule", staff_rule_column(rule_list, F.col("email"), F.col("h_shipping_street"))
+        )
+    hits = _staff_matches_by_join(allocated, rules)
+    return allocated.join(hits, ["order_name", "line_no"], "left")
 
 
-def staff_matches(lines: DataFrame, rules: DataFrame, email: str = "email", street: str = "h_shipping_street") -> DataFrame:
-    """(order_name, line_no, rule_id) for every staff rule a line matches.
+def _staff_matches_by_join(allocated: DataFrame, rules: DataFrame) -> DataFrame:
+    """(order_name, line_no, staff_rule) by equi-joins, for rule lists too long to inline.
 
-    Rules compare trimmed, lower-cased text: ``email_fragment`` (the email
-    contains it), ``email`` (equals it) and ``shipping_street`` (the order's
-    shipping street equals it). Null emails and streets match nothing.
-    A rule list of bounded size is broadcast and tested against every line
-    without a shuffle; a longer list is matched by equi-joins.
+    Exact email and street rules join on the normalised value. Fragments join
+    every substring of each distinct email whose length is a fragment length,
+    so the work is bounded by email length, not by the number of rules.
     """
-    norm_rules = rules.select(
-        "rule_id", "rule_kind", F.lower(F.trim(F.col("value"))).alias("_rv")
-    ).where(F.col("_rv").isNotNull())
-    keyed = lines.select(
+    norm = rules.select("rule_id", "rule_kind", F.lower(F.trim(F.col("value"))).alias("_rv")).where(
+        F.col("_rv").isNotNull()
+    )
+    keyed = allocated.select(
         "order_name",
         "line_no",
-        F.lower(F.trim(F.col(email))).alias("_em"),
-        F.lower(F.trim(F.col(street))).alias("_st"),
+        F.lower(F.trim(F.col("email"))).alias("_em"),
+        F.lower(F.trim(F.col("h_shipping_street"))).alias("_st"),
     )
-    n_rules = rules.limit(MAX_BROADCAST_RULES + 1).count()
-    if n_rules <= MAX_BROADCAST_RULES:
-        cond = (
-            ((F.col("rule_kind") == "email_fragment") & F.col("_em").contains(F.col("_rv")))
-            | ((F.col("rule_kind") == "email") & (F.col("_em") == F.col("_rv")))
-            | ((F.col("rule_kind") == "shipping_street") & (F.col("_st") == F.col("_rv")))
-        )
-        return keyed.join(F.broadcast(norm_rules), cond, "inner").select("order_name", "line_no", "rule_id")
-    return _staff_matches_by_join(keyed, norm_rules)
-
-
-def _staff_matches_by_join(keyed: DataFrame, norm_rules: DataFrame) -> DataFrame:
-    exact = keyed.join(
-        norm_rules.where(F.col("rule_kind") == "email"), F.col("_em") == F.col("_rv")
-    ).select("order_name", "line_no", "rule_id")
-    streets = keyed.join(
-        norm_rules.where(F.col("rule_kind") == "shipping_street"), F.col("_st") == F.col("_rv")
-    ).select("order_name", "line_no", "rule_id")
-    # Fragments: match every substring of each distinct email whose length
-    # is a fragment length, by equality; bounded by email length, not rules.
-    frags = norm_rules.where(F.col("rule_kind") == "email_fragment").withColumn("_len", F.length("_rv"))
+    exact = keyed.join(norm.where(F.col("rule_kind") == "email"), F.col("_em") == F.col("_rv")).select(
+        "order_name", "line_no", "rule_id"
+    )
+    streets = keyed.join(norm.where(F.col("rule_kind") == "shipping_street"), F.col("_st") == F.col("_rv")).select(
+        "order_name", "line_no", "rule_id"
+    )
+    frags = norm.where(F.col("rule_kind") == "email_fragment").withColumn("_len", F.length("_rv"))
     lengths = frags.select("_len").distinct()
     emails = keyed.select("_em").where(F.col("_em").isNotNull()).distinct()
     subs = (
-        emails.join(F.broadcast(lengths), F.length("_em") >= F.col("_len"))
+        emails.join(lengths, F.length("_em") >= F.col("_len"))
         .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_em") - F.col("_len") + 1)))
         .select("_em", F.expr("substring(_em, _pos, _len)").alias("_rv"))
         .distinct()
     )
-    email_rules = subs.join(frags.select("_rv", "rule_id"), "_rv").groupBy("_em").agg(F.min("rule_id").alias("rule_id"))
+    email_rules = subs.join(frags.select("_rv", "rule_id"), "_rv").groupBy("_em").agg(
+        F.min("rule_id").alias("rule_id")
+    )
     frag_hits = keyed.join(email_rules, "_em").select("order_name", "line_no", "rule_id")
-    return exact.unionByName(streets).unionByName(frag_hits)
+    return (
+        exact.unionByName(streets)
+        .unionByName(frag_hits)
+        .groupBy("order_name", "line_no")
+        .agg(F.min("rule_id").cast("bigint").alias("staff_rule"))
+    )
 
 
-def staff_lines(allocated: DataFrame, rules: DataFrame) -> DataFrame:
+def line_allocations(allocated: DataFrame) -> DataFrame:
+    """The allocation columns of ``allocate`` output, before customer filters."""
+    return allocated.select(*ALLOCATION_COLUMNS)
+
+
+def staff_lines(allocated: DataFrame) -> DataFrame:
     """Lines of internal or test accounts, each with its smallest matching rule."""
-    hits = staff_matches(allocated, rules).groupBy("order_name", "line_no").agg(F.min("rule_id").alias("rule_id"))
-    emails = allocated.select("order_name", "line_no", "email")
-    return emails.join(hits, ["order_name", "line_no"]).select("order_name", "line_no", "email", "rule_id")
+    return allocated.where(F.col("staff_rule").isNotNull()).select(
+        "order_name", "line_no", "email", F.col("staff_rule").alias("rule_id")
+    )
 
 
-def transaction_master_from(allocated: DataFrame, rules: DataFrame) -> DataFrame:
+def transaction_master_from(allocated: DataFrame) -> DataFrame:
     """Allocated lines of known, non-staff customers with their header fields.
 
     Both filters come after allocation, so shares still use the whole order.
     """
-    known = allocated.where(F.col("email").isNotNull())
-    hits = staff_matches(known, rules).select("order_name", "line_no").distinct()
-    kept = known.join(hits, ["order_name", "line_no"], "left_anti")
+    kept = allocated.where(F.col("email").isNotNull() & F.col("staff_rule").isNull())
     return kept.select(
         *[c for c in ALLOCATION_COLUMNS if c not in ("name", "share")],
         *[
@@ -313,11 +358,14 @@ def transaction_master_from(allocated: DataFrame, rules: DataFrame) -> DataFrame
     ).select(*TRANSACTION_COLUMNS)
 
 
+def transaction_master_of_current(current: DataFrame, staff_rules: DataFrame) -> DataFrame:
+    """The transaction master from already-current export rows."""
+    return transaction_master_from(allocate(current, staff_rules))
+
+
 def transaction_master(order_lines: DataFrame, staff_rules: DataFrame) -> DataFrame:
     """The transaction master from the raw export and the staff rules."""
-    current = current_order_lines(order_lines)
-    allocated = allocate(current, order_headers(current))
-    return transaction_master_from(allocated, staff_rules)
+    return transaction_master_of_current(current_order_lines(order_lines), staff_rules)
 
 
 def headerless_orders(current: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def _run(spark, source_dir, root, checkpoint, outputs, files_per_batch, query_na
 
 def _tm_of(staff_rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def build(lines: DataFrame) -> DataFrame:
-        return orders.transaction_master_from(orders.allocate(lines, orders.order_headers(lines)), staff_rules)
+        return orders.transaction_master_of_current(lines, staff_rules)
 
     return build
 
