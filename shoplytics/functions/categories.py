@@ -1,8 +1,10 @@
-"""Product hierarchy: a category (H1) from the product title, a family (H0) from the category."""
+"""Product hierarchy: a category (H1) from the product title, a family (H0) from the category.
 
-from __future__ import annotations
+The rules are written as SQL ``CASE`` expressions, so a job adds each as one
+expression, parsed and optimised on the JVM side.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,23 +41,34 @@ DEFAULT_FAMILY = "OTHER"
 CATEGORIES = ("BUNDLE", "BALM", "SCRUB", "CLEANSER", "BODYWASH", "LOTION", "MOISTURIZER", "SUNSCREEN", "OTHER")
 
 
-def category_of(title: Column, rules=CATEGORY_RULES, default: str = DEFAULT_CATEGORY) -> Column:
-    """H1 category of a product title; a null title is ``default``."""
-    lowered = F.lower(title)
-    chain = None
-    for keyword, category in rules:
-        cond = F.coalesce(lowered.contains(keyword), F.lit(False))
-        chain = F.when(cond, F.lit(category)) if chain is None else chain.when(cond, F.lit(category))
-    return chain.otherwise(F.lit(default))
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def category_sql(title: str, rules=CATEGORY_RULES, default: str = DEFAULT_CATEGORY) -> str:
+    """SQL for the H1 category of the title in column ``title``; null titles are ``default``."""
+    lowered = f"lower(`{title}`)"
+    arms = " ".join(
+        f"WHEN coalesce(contains({lowered}, {sql_literal(k)}), false) THEN {sql_literal(c)}" for k, c in rules
+    )
+    return f"CASE {arms} ELSE {sql_literal(default)} END"
 
 
-def family_of(category: Column, families=None, default: str = DEFAULT_FAMILY) -> Column:
-    """H0 family of an H1 category."""
+def family_sql(category: str, families=None, default: str = DEFAULT_FAMILY) -> str:
+    """SQL for the H0 family of the category in column ``category``."""
     families = FAMILY_OF_CATEGORY if families is None else families
-    items = list(families.items())
-    if not items:
-        return F.lit(default)
-    first, *rest = items
-    chain = F.when(category == F.lit(first[0]), F.lit(first[1]))
-    chain = reduce(lambda acc, kv: acc.when(category == F.lit(kv[0]), F.lit(kv[1])), rest, chain)
-    return chain.otherwise(F.lit(default))
+    if not families:
+        return sql_literal(default)
+    arms = " ".join(f"WHEN {sql_literal(c)} THEN {sql_literal(f)}" for c, f in families.items())
+    return f"CASE `{category}` {arms} ELSE {sql_literal(default)} END"
+
+
+def category_of(title: str, rules=CATEGORY_RULES, default: str = DEFAULT_CATEGORY) -> Column:
+    """H1 category of the product title in column ``title``."""
+    return F.expr(category_sql(title, rules, default))
+
+
+def family_of(category: str, families=None, default: str = DEFAULT_FAMILY) -> Column:
+    """H0 family of the H1 category in column ``category``."""
+    return F.expr(family_sql(category, families, default))

@@ -38,3 +38,16 @@ def half_even_ratio(num: Column, den: Column) -> Column:
 def truncated_ratio(num: Column, den: Column) -> Column:
     """``num / den`` for integer columns, truncated toward zero; null if ``den`` is zero."""
     return int_div(num, den)
+
+
+def half_even_ratio_sql(num: str, den: str) -> str:
+    """SQL for ``num / den`` of integer expressions, rounded half to even, exactly.
+
+    Null when ``den`` is zero or either side is null.
+    """
+    a = f"abs(CAST({num} AS BIGINT))"
+    b = f"abs(CAST({den} AS BIGINT))"
+    q = f"({a} div {b})"
+    r = f"({a} - {q} * {b})"
+    rounded = f"(CASE WHEN {r} * 2 > {b} OR ({r} * 2 = {b} AND {q} % 2 = 1) THEN {q} + 1 ELSE {q} END)"
+    return f"(CASE WHEN {den} <> 0 THEN CASE WHEN ({num} < 0) <> ({den} < 0) THEN -{rounded} ELSE {rounded} END END)"

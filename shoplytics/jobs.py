@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.plans import attribution, baskets, campaigns, customers, orders, products, promotions, quality, timeseries
 from shoplytics.sources.sinks import fresh_folder, write_table
 from shoplytics.sources.tables import ShopTables
@@ -48,18 +49,22 @@ class Shop:
         return orders.transaction_master_from(self.allocated)
 
     # --- products -----------------------------------------------------
+    # Dimension tables (products, campaign schedule, scope and calendars) are
+    # bounded by the catalogue and the campaign sheet. Each is size-checked
+    # and kept once per job, so the many joins that use it neither recompute
+    # it nor shuffle the fact tables it is joined to.
     @cached_property
     def products(self) -> DataFrame:
-        return products.product_master(self.current)
+        return bounded_broadcast(products.product_master(self.current))
 
     # --- campaigns ----------------------------------------------------
     @cached_property
     def schedule(self) -> DataFrame:
-        return campaigns.campaign_schedule(self.tables.campaigns)
+        return bounded_broadcast(campaigns.campaign_schedule(self.tables.campaigns))
 
     @cached_property
     def days(self) -> DataFrame:
-        return campaigns.campaign_days(self.schedule)
+        return bounded_broadcast(campaigns.campaign_days(self.schedule))
 
     @cached_property
     def audience(self) -> DataFrame:
@@ -67,15 +72,15 @@ class Shop:
 
     @cached_property
     def scope(self) -> DataFrame:
-        return campaigns.campaign_scope(self.tables.campaign_products, self.products)
+        return bounded_broadcast(campaigns.campaign_scope(self.tables.campaign_products, self.products))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return campaigns.campaign_calendar(self.schedule, self.days, self.scope, self.audience)
+        return bounded_broadcast(campaigns.campaign_calendar(self.schedule, self.days, self.scope, self.audience))
 
     @cached_property
     def day_campaigns(self) -> DataFrame:
-        return campaigns.sku_day_campaigns(self.calendar)
+        return bounded_broadcast(campaigns.sku_day_campaigns(self.calendar))
 
     @cached_property
     def tagged(self) -> DataFrame:

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that a job broadcasts to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+_CHECKED = "_shoplytics_rows"
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    Dimension-like sides (campaign calendars, product masters, rule lists) are
-    small in practice but grow with the catalogue or the sheet. Their size is
-    checked with a bounded count first; a larger side is returned unmarked so
-    that the join falls back to a shuffle join, where adaptive execution can
-    still split skewed keys.
+    Dimension-like sides (campaign calendars, product masters, rule lists)
+    are small in practice but grow with the catalogue or the sheet, so their
+    size is checked before they are broadcast. The side is persisted and
+    counted once; the broadcast then reads the persisted rows, so the check
+    does not compute the side a second time. A side over the limit is
+    released and returned unmarked, and the join falls back to a shuffle
+    join, where adaptive execution can still split skewed keys. A side that
+    was already checked is returned as it is.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if getattr(df, _CHECKED, None) is not None:
+        return df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    if n > max_rows:
+        kept.unpersist()
+        setattr(df, _CHECKED, n)
+        return df
+    small = F.broadcast(kept)
+    setattr(small, _CHECKED, n)
+    return small

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def latest_version(df: DataFrame, key: str, version: str, row_key: str) -> DataFrame:
@@ -19,8 +18,11 @@ def latest_version(df: DataFrame, key: str, version: str, row_key: str) -> DataF
     same version and row key. The input is shuffled and sorted once, and the
     result keeps that partitioning and order for later windows by ``key``.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc(), F.col(row_key))
-    newest = F.first(version).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    copy = (F.lag(version).over(w) == F.col(version)) & (F.lag(row_key).over(w) == F.col(row_key))
-    marked = df.select("*", newest.alias("_newest"), F.coalesce(copy, F.lit(False)).alias("_copy"))
-    return marked.where((F.col(version) == F.col("_newest")) & ~F.col("_copy")).drop("_newest", "_copy")
+    w = f"PARTITION BY `{key}` ORDER BY `{version}` DESC, `{row_key}`"
+    marked = df.selectExpr(
+        "*",
+        f"first(`{version}`) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _newest",
+        f"coalesce(lag(`{version}`) OVER ({w}) = `{version}` AND lag(`{row_key}`) OVER ({w}) = `{row_key}`, false)"
+        " AS _copy",
+    )
+    return marked.where(f"`{version}` = _newest AND NOT _copy").drop("_newest", "_copy")

@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.exact import cents, half_even_ratio
+from shoplytics.functions.categories import sql_literal
+from shoplytics.functions.exact import half_even_ratio_sql
 from shoplytics.operators.latest import latest_version
 
 # Fee the shop pays per order shipped with the free-shipping method, and that method's label.
@@ -122,27 +123,28 @@ def _with_order_fields(current: DataFrame) -> DataFrame:
     Both are whole-order window aggregates on the partitioning and order that
     ``current_order_lines`` produced, so they need no shuffle or sort.
     """
-    w = Window.partitionBy("order_name")
-    header = F.min_by(
-        F.struct(F.col("line_no").alias("line_no"), *[F.col(c) for c in HEADER_COLUMNS if c != "order_name"]),
-        F.when(is_header(F.col("subtotal")), F.col("line_no")),
-    ).over(w)
-    gross = (F.col("lineitem_quantity") * F.col("lineitem_price")).cast("decimal(38,2)")
-    order_gross = F.sum(F.when(F.col("lineitem_price") >= 0, gross)).over(w)
-    return current.select("*", header.alias("_h"), order_gross.alias("_order_gross"))
-
-
-def _header_value(c: str) -> Column:
-    # Defaults apply to orders that have a header; orders without one keep nulls.
-    v = F.col(f"_h.{c}")
-    defaults = {
-        "discount_code": F.lit(NO_CODE),
-        "shipping_method": F.lit(NO_METHOD),
-        "discount_amount": F.lit(0).cast("decimal(18,2)"),
-    }
-    if c in defaults:
-        return F.when(F.col("_h").isNotNull(), F.coalesce(v, defaults[c]))
-    return v
+    fields = ", ".join(f"'{c}', `{c}`" for c in ("line_no", *HEADER_COLUMNS[1:]))
+    return current.selectExpr(
+        "*",
+        f"min_by(named_struct({fields}), CASE WHEN coalesce(subtotal > 0, false) THEN line_no END) "
+        "OVER (PARTITION BY order_name) AS _h",
+        "sum(CASE WHEN lineitem_price >= 0 THEN CAST(lineitem_quantity * lineitem_price AS DECIMAL(38,2)) END) "
+        "OVER (PARTITION BY order_name) AS _order_gross",
+    )
+
+
+# Defaults for header fields of orders that have a header; orders without one keep nulls.
+_HEADER_DEFAULTS = {
+    "discount_code": sql_literal(NO_CODE),
+    "shipping_method": sql_literal(NO_METHOD),
+    "discount_amount": "CAST(0 AS DECIMAL(18,2))",
+}
+
+
+def _header_sql(c: str) -> str:
+    if c in _HEADER_DEFAULTS:
+        return f"CASE WHEN _h IS NOT NULL THEN coalesce(_h.`{c}`, {_HEADER_DEFAULTS[c]}) END"
+    return f"_h.`{c}`"
 
 
 def order_headers(current: DataFrame) -> DataFrame:
@@ -152,11 +154,14 @@ def order_headers(current: DataFrame) -> DataFrame:
     ``UNKNOWN`` and a missing discount 0; taxes keep their nulls. Orders
     without a header row give no row.
     """
-    fields = _with_order_fields(current)
-    top = fields.where(F.col("line_no") == F.col("_h.line_no"))
-    return top.select(
-        "order_name", *[_header_value(c).alias(c) for c in HEADER_COLUMNS if c != "order_name"]
-    )
+    top = _with_order_fields(current).where("line_no = _h.line_no")
+    return top.selectExpr("order_name", *[f"{_header_sql(c)} AS `{c}`" for c in HEADER_COLUMNS[1:]])
+
+
+# 1 when the product title mentions wholesale in any case, else 0.
+WHOLESALE_SQL = "CASE WHEN coalesce(contains(lower(lineitem_name), 'wholesale'), false) THEN 1 ELSE 0 END"
+# 1 for a gift line priced at less than a cent, else 0.
+FREE_SQL = "CASE WHEN lineitem_price >= 0 AND lineitem_price < 0.01 THEN 1 ELSE 0 END"
 
 
 def wholesale_flag(name: Column) -> Column:
@@ -170,10 +175,14 @@ def free_flag(price: Column) -> Column:
 
 
 def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES):
-    """The staff rules as (rule_id, kind, trimmed lower-cased value), or None if too many."""
+    """The staff rules as (rule_id, kind, trimmed lower-cased value), or None if too many.
+
+    The list is small and of fixed size by nature; its length is checked
+    before it is turned into an expression.
+    """
     rows = (
-        rules.select("rule_id", "rule_kind", F.lower(F.trim(F.col("value"))).alias("v"))
-        .where(F.col("v").isNotNull())
+        rules.selectExpr("rule_id", "rule_kind", "lower(trim(value)) AS v")
+        .where("v IS NOT NULL")
         .limit(max_rules + 1)
         .collect()
     )
@@ -182,29 +191,30 @@ def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES):
     return [(int(r["rule_id"]), r["rule_kind"], r["v"]) for r in rows]
 
 
-def staff_rule_column(rule_list, email: Column, street: Column) -> Column:
-    """Smallest rule_id of the rules a line matches, null if none.
+def staff_rule_sql(rule_list, email: str, street: str) -> str:
+    """SQL for the smallest rule_id of the rules a line matches, null if none.
 
     ``email_fragment``: the trimmed, lower-cased email contains the value;
     ``email``: equals it; ``shipping_street``: the order's trimmed,
     lower-cased shipping street equals it. Null text matches nothing.
     """
-    em = F.lower(F.trim(email))
-    st = F.lower(F.trim(street))
+    em = f"lower(trim({email}))"
+    st = f"lower(trim({street}))"
     hits = []
     for rule_id, kind, value in rule_list:
+        v = sql_literal(value)
         if kind == "email_fragment":
-            cond = em.contains(F.lit(value))
+            cond = f"contains({em}, {v})"
         elif kind == "email":
-            cond = em == F.lit(value)
+            cond = f"{em} = {v}"
         elif kind == "shipping_street":
-            cond = st == F.lit(value)
+            cond = f"{st} = {v}"
         else:
             continue
-        hits.append(F.when(F.coalesce(cond, F.lit(False)), F.lit(rule_id).cast("bigint")))
+        hits.append(f"CASE WHEN coalesce({cond}, false) THEN CAST({rule_id} AS BIGINT) END")
     if not hits:
-        return F.lit(None).cast("bigint")
-    return hits[0] if len(hits) == 1 else F.least(*hits)
+        return "CAST(NULL AS BIGINT)"
+    return hits[0] if len(hits) == 1 else "least(" + ", ".join(hits) + ")"
 
 
 def allocate(
@@ -224,60 +234,54 @@ def allocate(
 
     Returns the allocation columns, the header's fields prefixed ``h_`` and,
     with ``rules``, ``staff_rule``: the smallest staff rule the line matches.
+    Columns are SQL expressions projected in two steps that Catalyst
+    collapses into one.
     """
-    fields = _with_order_fields(current).where(F.col("lineitem_price") >= 0)
-    lines = fields.select(
+    fields = _with_order_fields(current).where("lineitem_price >= 0")
+    base = fields.selectExpr(
         "order_name",
         "line_no",
         "email",
         "created_at",
-        F.col("lineitem_quantity").alias("quantity"),
-        F.col("lineitem_price").alias("base_price"),
-        F.col("lineitem_sku").alias("sku"),
-        F.col("lineitem_name").alias("name"),
-        (F.col("lineitem_quantity") * F.col("lineitem_price")).cast("decimal(38,2)").alias("gross"),
-        "_order_gross",
-        *[_header_value(c).alias(f"h_{c}") for c in _CARRIED],
-    )
-    zero = F.col("gross") == 0
-    has_header = F.col("h_subtotal").isNotNull()
-    is_free_method = F.coalesce(F.col("h_shipping_method") == F.lit(free_method), F.lit(False))
-    share = F.when(
-        F.col("_order_gross") != 0, F.col("gross").cast("double") / F.col("_order_gross").cast("double")
-    )
-    out = lines.withColumn("share", share)
-    discount = F.when(zero, F.lit(0.0)).when(has_header, F.col("h_discount_amount").cast("double") * F.col("share"))
-    tax = F.when(zero, F.lit(0.0)).when(has_header, F.col("h_taxes").cast("double") * F.col("share"))
-    shipping = F.when(~zero & is_free_method, F.lit(float(shipping_fee)) * F.col("share")).otherwise(F.lit(0.0))
-    out = out.withColumn("discount", discount).withColumn("tax", tax).withColumn("shipping_cost", shipping)
-    out = out.withColumn("revenue", F.col("gross").cast("double") - F.col("discount") - F.col("shipping_cost"))
-    # Percentages of the order discount over the order gross, in cents, exactly.
-    discount_cents = cents(F.col("h_discount_amount"))
-    order_cents = cents(F.col("_order_gross"))
-    shipping_cents = F.when(is_free_method, F.lit(shipping_fee * 100)).otherwise(F.lit(0))
-    nominal = half_even_ratio(discount_cents * 100, order_cents)
-    actual = half_even_ratio((discount_cents + shipping_cents) * 100, order_cents)
-    known = F.col("discount").isNotNull()
-    out = out.withColumn("nominal_pct", F.when(zero, F.lit(0)).when(known, nominal).cast("int"))
-    out = out.withColumn("actual_pct", F.when(zero, F.lit(0)).when(known, actual).cast("int"))
-    out = out.withColumn("wholesale", wholesale_flag(F.col("name"))).withColumn(
-        "free", free_flag(F.col("base_price"))
+        "lineitem_quantity AS quantity",
+        "lineitem_price AS base_price",
+        "lineitem_sku AS sku",
+        "lineitem_name AS name",
+        f"{WHOLESALE_SQL} AS wholesale",
+        f"{FREE_SQL} AS free",
+        "CAST(lineitem_quantity * lineitem_price AS DECIMAL(38,2)) AS gross",
+        "CASE WHEN _order_gross <> 0 THEN CAST(lineitem_quantity * lineitem_price AS DOUBLE) "
+        "/ CAST(_order_gross AS DOUBLE) END AS share",
+        "_h IS NOT NULL AS _has_header",
+        f"CAST(_order_gross * 100 AS BIGINT) AS _order_cents",
+        *[f"{_header_sql(c)} AS h_{c}" for c in _CARRIED],
     )
-    out = out.drop("_order_gross")
-    if rules is not None:
-        out = with_staff_rule(out, rules)
-    return out
-
-
-def with_staff_rule(allocated: DataFrame, rules: DataFrame) -> DataFrame:
-    """``allocated`` with ``staff_rule``, the smallest staff rule each line matches."""
-    rule_list = staff_rule_list(rules)
+    free_method_sql = f"coalesce(h_shipping_method = {sql_literal(free_method)}, false)"
+    discount = "CASE WHEN gross = 0 THEN 0.0D WHEN _has_header THEN CAST(h_discount_amount AS DOUBLE) * share END"
+    shipping = f"CASE WHEN gross <> 0 AND {free_method_sql} THEN {float(shipping_fee)}D * share ELSE 0.0D END"
+    discount_cents = "CAST(h_discount_amount * 100 AS BIGINT)"
+    shipping_cents = f"CASE WHEN {free_method_sql} THEN {int(shipping_fee) * 100} ELSE 0 END"
+    nominal = half_even_ratio_sql(f"({discount_cents}) * 100", "_order_cents")
+    actual = half_even_ratio_sql(f"(({discount_cents}) + ({shipping_cents})) * 100", "_order_cents")
+    known = f"({discount}) IS NOT NULL"
+    columns = [
+        *ALLOCATION_COLUMNS[:11],
+        "share",
+        f"{discount} AS discount",
+        "CASE WHEN gross = 0 THEN 0.0D WHEN _has_header THEN CAST(h_taxes AS DOUBLE) * share END AS tax",
+        f"{shipping} AS shipping_cost",
+        f"CAST(gross AS DOUBLE) - ({discount}) - ({shipping}) AS revenue",
+        f"CAST(CASE WHEN gross = 0 THEN 0 WHEN {known} THEN {nominal} END AS INT) AS nominal_pct",
+        f"CAST(CASE WHEN gross = 0 THEN 0 WHEN {known} THEN {actual} END AS INT) AS actual_pct",
+        *[f"h_{c}" for c in _CARRIED],
+    ]
+    rule_list = staff_rule_list(rules) if rules is not None else None
     if rule_list is not None:
-        return allocated.withColumn(
-            "staff_rule", staff_rule_column(rule_list, F.col("email"), F.col("h_shipping_street"))
-        )
-    hits = _staff_matches_by_join(allocated, rules)
-    return allocated.join(hits, ["order_name", "line_no"], "left")
+        columns.append(f"{staff_rule_sql(rule_list, 'email', 'h_shipping_street')} AS staff_rule")
+    out = base.selectExpr(*columns)
+    if rules is not None and rule_list is None:
+        out = out.join(_staff_matches_by_join(out, rules), ["order_name", "line_no"], "left")
+    return out
 
 
 def _staff_matches_by_join(allocated: DataFrame, rules: DataFrame) -> DataFrame:
@@ -340,22 +344,11 @@ def transaction_master_from(allocated: DataFrame) -> DataFrame:
 
     Both filters come after allocation, so shares still use the whole order.
     """
-    kept = allocated.where(F.col("email").isNotNull() & F.col("staff_rule").isNull())
-    return kept.select(
-        *[c for c in ALLOCATION_COLUMNS if c not in ("name", "share")],
-        *[
-            F.col(f"h_{c}").alias(c)
-            for c in (
-                "financial_status",
-                "paid_at",
-                "fulfillment_status",
-                "currency",
-                "discount_code",
-                "source",
-                "shipping_method",
-            )
-        ],
-    ).select(*TRANSACTION_COLUMNS)
+    kept = allocated.where("email IS NOT NULL AND staff_rule IS NULL")
+    header = ("financial_status", "paid_at", "fulfillment_status", "currency", "discount_code", "source", "shipping_method")
+    return kept.selectExpr(
+        *[c if c not in header else f"h_{c} AS {c}" for c in TRANSACTION_COLUMNS]
+    )
 
 
 def transaction_master_of_current(current: DataFrame, staff_rules: DataFrame) -> DataFrame:

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.categories import category_of, family_of
+from shoplytics.functions.categories import category_sql, family_sql
+
+
+def _with_categories(df: DataFrame, name: str = "name") -> DataFrame:
+    categorised = df.selectExpr("*", f"{category_sql(name)} AS h1")
+    return categorised.selectExpr("*", f"{family_sql('h1')} AS h0")
 
 
 def line_name_categories(order_lines: DataFrame) -> DataFrame:
     """Category (H1) and family (H0) of every distinct product title."""
     names = order_lines.select(F.col("lineitem_name").alias("name")).where(F.col("name").isNotNull()).distinct()
-    h1 = category_of(F.col("name"))
-    return names.select("name", h1.alias("h1")).withColumn("h0", family_of(F.col("h1")))
+    return _with_categories(names)
 
 
 def product_master(current: DataFrame) -> DataFrame:
@@ -22,18 +26,21 @@ def product_master(current: DataFrame) -> DataFrame:
     a non-null title; a SKU never sold with a title gets a null name and
     OTHER/OTHER. Renamed SKUs appear once.
     """
-    order_key = F.struct("created_at", "order_name", "line_no")
-    skus = current.where(F.col("lineitem_sku").isNotNull() & (F.col("lineitem_sku") != ""))
-    first = skus.groupBy(F.col("lineitem_sku").alias("sku")).agg(
-        F.min_by(F.col("lineitem_name"), F.when(F.col("lineitem_name").isNotNull(), order_key)).alias("name")
+    first = current.where("lineitem_sku IS NOT NULL AND lineitem_sku <> ''").groupBy(
+        F.col("lineitem_sku").alias("sku")
+    ).agg(
+        F.expr(
+            "min_by(lineitem_name, CASE WHEN lineitem_name IS NOT NULL "
+            "THEN struct(created_at, order_name, line_no) END)"
+        ).alias("name")
     )
-    return first.withColumn("h1", category_of(F.col("name"))).withColumn("h0", family_of(F.col("h1")))
+    return _with_categories(first)
 
 
 def sku_name_conflicts(current: DataFrame) -> DataFrame:
     """SKUs sold under two or more distinct titles, with those titles."""
     titled = current.where(
-        F.col("lineitem_sku").isNotNull() & (F.col("lineitem_sku") != "") & F.col("lineitem_name").isNotNull()
+        "lineitem_sku IS NOT NULL AND lineitem_sku <> '' AND lineitem_name IS NOT NULL"
     )
     per_name = titled.groupBy(F.col("lineitem_sku").alias("sku"), F.col("lineitem_name").alias("name")).agg(
         F.count(F.lit(1)).alias("_n")
