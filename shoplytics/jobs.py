@@ -25,28 +25,50 @@ UPSERT_CUT = "2023-07-01 00:00:00"
 
 
 class Shop:
-    """Derived tables of one shop, built lazily from its input tables."""
+    """Derived tables of one shop, built lazily from its input tables.
+
+    With ``store_tm``, the transaction master is written once to a fresh
+    folder under the session's checkpoint folder and read back. Jobs that
+    read it several times (with different column sets, so Spark cannot reuse
+    one exchange) then scan a stored table instead of re-shuffling the
+    export for every use, and a lost executor re-reads files instead of
+    recomputing the export's window.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, store_tm: bool = False):
         self.spark = spark
         self.tables = ShopTables(spark, tables_dir)
+        self.store_tm = store_tm
 
     # --- orders -------------------------------------------------------
+    @cached_property
+    def hot(self) -> DataFrame | None:
+        return orders.hot_orders(self.tables.order_lines)
+
     @cached_property
     def current(self) -> DataFrame:
-        return orders.current_order_lines(self.tables.order_lines)
+        return orders.current_order_lines(self.tables.order_lines, self.hot)
+
+    @cached_property
+    def fields(self) -> DataFrame:
+        return orders.order_fields(self.current, self.hot)
 
     @cached_property
     def headers(self) -> DataFrame:
-        return orders.order_headers(self.current)
+        return orders.order_headers(self.fields)
 
     @cached_property
     def allocated(self) -> DataFrame:
-        return orders.allocate(self.current, self.tables.staff_rules)
+        return orders.allocate(self.fields, self.tables.staff_rules)
 
     @cached_property
     def tm(self) -> DataFrame:
-        return orders.transaction_master_from(self.allocated)
+        tm = orders.transaction_master_from(self.allocated)
+        if not self.store_tm:
+            return tm
+        path = fresh_folder(self.spark, "transaction-master")
+        write_table(tm, path)
+        return self.spark.read.parquet(path)
 
     # --- products -----------------------------------------------------
     # Dimension tables (products, campaign schedule, scope and calendars) are
@@ -279,7 +301,7 @@ def converted_lines(spark, tables_dir):
 
 def campaign_scorecard(spark, tables_dir):
     """One line per campaign with reach and conversions."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, store_tm=True)
     return attribution.campaign_scorecard(shop.schedule, shop.calendar, shop.audience, shop.conversions, shop.converted)
 
 
@@ -297,7 +319,7 @@ def campaign_live_sales(spark, tables_dir):
 
 def recipient_uplift(spark, tables_dir):
     """Purchase rate of recipients versus other customers."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, store_tm=True)
     return attribution.recipient_uplift(shop.tm, shop.calendar, shop.audience)
 
 
@@ -320,12 +342,12 @@ def period_bounds(spark, tables_dir):
 
 def period_sales(spark, tables_dir):
     """Sales, discount depth and overlaps per campaign, SKU and period."""
-    return Shop(spark, tables_dir).period_sales()
+    return Shop(spark, tables_dir, store_tm=True).period_sales()
 
 
 def discount_depth(spark, tables_dir):
     """Exact 90th-percentile discount depth per SKU."""
-    return promotions.discount_depth(Shop(spark, tables_dir).tm)
+    return promotions.discount_depth(Shop(spark, tables_dir, store_tm=True).tm)
 
 
 def approx_discount_depth(spark, tables_dir):
@@ -340,20 +362,20 @@ def sku_daily_sales(spark, tables_dir):
 
 def promo_lift(spark, tables_dir):
     """Promotion lift per campaign and SKU."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, store_tm=True)
     return promotions.promo_lift(shop.period_sales(), shop.schedule)
 
 
 def promo_lift_reference(spark, tables_dir):
     """Promotion lift with eight-day baselines over seven and whole-history discount depth."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, store_tm=True)
     ps = shop.period_sales(days=REFERENCE_BASELINE_DAYS, discount_scope="history")
     return promotions.promo_lift(ps, shop.schedule, baseline_divisor=promotions.BASELINE_DAYS)
 
 
 def promo_lift_by_category(spark, tables_dir):
     """Promotion lift per campaign and category."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, store_tm=True)
     return promotions.promo_lift_by_category(shop.period_sales(), shop.products, shop.schedule)
 
 
@@ -365,7 +387,7 @@ def customer_stats(spark, tables_dir):
 
 def customer_master(spark, tables_dir):
     """The customer master."""
-    return Shop(spark, tables_dir).customer_master
+    return Shop(spark, tables_dir, store_tm=True).customer_master
 
 
 def identity_conflicts(spark, tables_dir):
@@ -408,12 +430,12 @@ def strong_rules(spark, tables_dir):
 
 def cross_sell_gaps(spark, tables_dir):
     """Cross-sell offers."""
-    return Shop(spark, tables_dir).gaps
+    return Shop(spark, tables_dir, store_tm=True).gaps
 
 
 def offers_by_province(spark, tables_dir):
     """Cross-sell offers per province and offered category."""
-    return baskets.offers_by_province(Shop(spark, tables_dir).gaps)
+    return baskets.offers_by_province(Shop(spark, tables_dir, store_tm=True).gaps)
 
 
 def frequent_category_sets(spark, tables_dir):
@@ -425,7 +447,7 @@ def frequent_category_sets(spark, tables_dir):
 # --- series jobs ----------------------------------------------------------
 def daily_sales_series(spark, tables_dir):
     """Gap-free daily revenue with live campaign counts."""
-    return timeseries.daily_sales_series(Shop(spark, tables_dir).tagged)
+    return timeseries.daily_sales_series(Shop(spark, tables_dir, store_tm=True).tagged)
 
 
 def tagged_revenue_share(spark, tables_dir):
@@ -454,7 +476,7 @@ def master_tables_refresh(spark, tables_dir, out_root: str | None = None):
     """
     from shoplytics.plans.refresh import refresh_master_tables
 
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, store_tm=True)
     root = out_root or fresh_folder(spark, "master-tables")
     return refresh_master_tables(
         spark,

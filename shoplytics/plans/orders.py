@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import sql_literal
 from shoplytics.functions.exact import half_even_ratio_sql
+from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.operators.latest import latest_version
 
 # Fee the shop pays per order shipped with the free-shipping method, and that method's label.
@@ -35,6 +36,8 @@ NO_CODE = "NONE"
 NO_METHOD = "UNKNOWN"
 # Longest staff rule list matched by an inline expression; longer lists are joined.
 MAX_INLINE_RULES = 200
+# Export rows above which an order is processed by aggregation instead of a window.
+HOT_ORDER_ROWS = 1_000_000
 
 HEADER_COLUMNS = (
     "order_name",
@@ -108,29 +111,71 @@ def is_header(subtotal: Column) -> Column:
     return F.coalesce(subtotal > 0, F.lit(False))
 
 
-def current_order_lines(order_lines: DataFrame) -> DataFrame:
+def hot_orders(order_lines: DataFrame, min_rows: int = HOT_ORDER_ROWS) -> DataFrame | None:
+    """Orders with more than ``min_rows`` export rows, broadcast; None when there are none.
+
+    Windows by order put all of an order's rows in one task. An order that
+    holds a large share of the export would make that task the whole job, so
+    such orders are found with a partial aggregate over the order column and
+    processed by aggregation instead (``current_order_lines``,
+    ``order_fields``). There are at most rows / ``min_rows`` of them, so the
+    set is small by construction.
+    """
+    sizes = order_lines.groupBy("order_name").agg(F.count(F.lit(1)).alias("_rows"))
+    hot = bounded_broadcast(sizes.where(F.col("_rows") > min_rows).select("order_name"))
+    return None if getattr(hot, "_shoplytics_rows", 1) == 0 else hot
+
+
+def current_order_lines(order_lines: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Rows of each order's latest export, each distinct row once.
 
     Rows of older exports are superseded even when the newer export has fewer
     lines. Within one export, rows equal in (order_name, line_no) are copies.
+    Orders in ``hot`` (see ``hot_orders``) go through a partial aggregate of
+    their newest export time, a broadcast join and a de-duplication keyed by
+    (order, line), which spreads each hot order over many tasks.
     """
-    return latest_version(order_lines, "order_name", "exported_at", "line_no")
+    if hot is None:
+        return latest_version(order_lines, "order_name", "exported_at", "line_no")
+    normal = latest_version(order_lines.join(hot, "order_name", "left_anti"), "order_name", "exported_at", "line_no")
+    rows = order_lines.join(hot, "order_name", "left_semi")
+    newest = rows.groupBy("order_name").agg(F.max("exported_at").alias("_newest"))
+    big = (
+        rows.join(F.broadcast(newest), "order_name")
+        .where("exported_at = _newest")
+        .drop("_newest")
+        .dropDuplicates(["order_name", "line_no"])
+    )
+    return normal.unionByName(big)
+
 
+_HEADER_STRUCT = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in ("line_no", *HEADER_COLUMNS[1:])) + ")"
+_HEADER_AGG = f"min_by({_HEADER_STRUCT}, CASE WHEN coalesce(subtotal > 0, false) THEN line_no END)"
+_GROSS_AGG = "sum(CASE WHEN lineitem_price >= 0 THEN CAST(lineitem_quantity * lineitem_price AS DECIMAL(38,2)) END)"
 
-def _with_order_fields(current: DataFrame) -> DataFrame:
+
+def order_fields(current: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Current rows with the order's header (``_h``) and gross over priced lines.
 
-    Both are whole-order window aggregates on the partitioning and order that
-    ``current_order_lines`` produced, so they need no shuffle or sort.
+    Both are whole-order window aggregates on the partitioning and sort order
+    that ``current_order_lines`` produced, so they need no shuffle or sort.
+    Orders in ``hot`` take the same figures from a partial aggregate joined
+    back by broadcast.
     """
-    fields = ", ".join(f"'{c}', `{c}`" for c in ("line_no", *HEADER_COLUMNS[1:]))
-    return current.selectExpr(
-        "*",
-        f"min_by(named_struct({fields}), CASE WHEN coalesce(subtotal > 0, false) THEN line_no END) "
-        "OVER (PARTITION BY order_name) AS _h",
-        "sum(CASE WHEN lineitem_price >= 0 THEN CAST(lineitem_quantity * lineitem_price AS DECIMAL(38,2)) END) "
-        "OVER (PARTITION BY order_name) AS _order_gross",
-    )
+    if "_h" in current.columns:
+        return current
+
+    def windowed(df: DataFrame) -> DataFrame:
+        w = "OVER (PARTITION BY order_name)"
+        return df.selectExpr("*", f"{_HEADER_AGG} {w} AS _h", f"{_GROSS_AGG} {w} AS _order_gross")
+
+    if hot is None:
+        return windowed(current)
+    normal = windowed(current.join(hot, "order_name", "left_anti"))
+    rows = current.join(hot, "order_name", "left_semi")
+    summary = rows.groupBy("order_name").agg(F.expr(_HEADER_AGG).alias("_h"), F.expr(_GROSS_AGG).alias("_order_gross"))
+    return normal.unionByName(rows.join(F.broadcast(summary), "order_name").select(*normal.columns))
+
 
 
 # Defaults for header fields of orders that have a header; orders without one keep nulls.
@@ -154,7 +199,7 @@ def order_headers(current: DataFrame) -> DataFrame:
     ``UNKNOWN`` and a missing discount 0; taxes keep their nulls. Orders
     without a header row give no row.
     """
-    top = _with_order_fields(current).where("line_no = _h.line_no")
+    top = order_fields(current).where("line_no = _h.line_no")
     return top.selectExpr("order_name", *[f"{_header_sql(c)} AS `{c}`" for c in HEADER_COLUMNS[1:]])
 
 
@@ -237,7 +282,7 @@ def allocate(
     Columns are SQL expressions projected in two steps that Catalyst
     collapses into one.
     """
-    fields = _with_order_fields(current).where("lineitem_price >= 0")
+    fields = order_fields(current).where("lineitem_price >= 0")
     base = fields.selectExpr(
         "order_name",
         "line_no",
@@ -353,12 +398,14 @@ def transaction_master_from(allocated: DataFrame) -> DataFrame:
 
 def transaction_master_of_current(current: DataFrame, staff_rules: DataFrame) -> DataFrame:
     """The transaction master from already-current export rows."""
-    return transaction_master_from(allocate(current, staff_rules))
+    return transaction_master_from(allocate(order_fields(current, hot_orders(current)), staff_rules))
 
 
-def transaction_master(order_lines: DataFrame, staff_rules: DataFrame) -> DataFrame:
+def transaction_master(order_lines: DataFrame, staff_rules: DataFrame, hot_rows: int = HOT_ORDER_ROWS) -> DataFrame:
     """The transaction master from the raw export and the staff rules."""
-    return transaction_master_of_current(current_order_lines(order_lines), staff_rules)
+    hot = hot_orders(order_lines, hot_rows)
+    current = current_order_lines(order_lines, hot)
+    return transaction_master_from(allocate(order_fields(current, hot), staff_rules))
 
 
 def headerless_orders(current: DataFrame) -> DataFrame:

@@ -94,3 +94,16 @@ def test_shares_add_up_before_customer_filters(spark, tables_dir):
         .count()
     )
     assert bad == 0
+
+
+def test_hot_orders_take_the_aggregation_path(spark, small_tables_dir):
+    from shoplytics.sources.tables import ShopTables
+
+    lines = ShopTables(spark, small_tables_dir).order_lines
+    rules = ShopTables(spark, small_tables_dir).staff_rules
+    hot = orders.hot_orders(lines, min_rows=2)
+    assert hot is not None and hot.count() > 0
+    split = orders.transaction_master(lines, rules, hot_rows=2)
+    plain = orders.transaction_master_from(orders.allocate(orders.current_order_lines(lines), rules))
+    assert split.count() == plain.count()
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
