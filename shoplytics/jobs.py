@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,9 @@ class Shop:
 
     @cached_property
     def audience(self) -> DataFrame:
-        return campaigns.campaign_audience_long(self.tables.campaign_audience)
+        # Used by the calendar's counts, conversions and response figures in
+        # one job; kept (memory, then disk) so the lists are exploded once.
+        return campaigns.campaign_audience_long(self.tables.campaign_audience).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def scope(self) -> DataFrame:
@@ -488,3 +491,8 @@ def master_tables_refresh(spark, tables_dir, out_root: str | None = None):
         },
         root,
     )
+
+
+def customer_cohorts(spark, tables_dir):
+    """Monthly retention of customers grouped by the month of their first order."""
+    return customers.customer_cohorts(Shop(spark, tables_dir).tm)

@@ -6,8 +6,10 @@ within each key, which emits all pairs of a hot key, the graph is kept
 bipartite (entity - key) and labels are propagated in rounds: each key takes
 the smallest label of its members, each entity the smallest label of its
 keys, then every label jumps to its own label's label. Each round is two
-partial aggregations and a join. State is checkpointed every round so the
-lineage stays short and a lost executor recomputes one round only.
+partial aggregations and two joins, and a key shared by a third of all
+entities is just one large group of a partial aggregate. Labels are
+checkpointed every round, so the lineage stays one round long and a lost
+executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.sources.sinks import ensure_checkpoint_dir
+
 MAX_ROUNDS = 200
 
 
@@ -27,10 +31,11 @@ def connected_components(
     a key of its own (for example its own value) so that it appears.
     Returns ``entity`` and ``component`` (the smallest entity of its component).
     """
-    spark = memberships.sparkSession
-    edges = memberships.select(F.col(entity).alias("e"), F.col(key).alias("k")).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
+    ensure_checkpoint_dir(memberships.sparkSession)
+    edges = memberships.select(F.col(entity).alias("e"), F.col(key).alias("k")).distinct().checkpoint()
+    # first round folded into the start: every entity starts at the smallest member of its keys
+    key_min = edges.groupBy("k").agg(F.min("e").alias("kl"))
+    labels = edges.join(key_min, "k").groupBy("e").agg(F.min("kl").alias("label")).checkpoint()
     for _ in range(max_rounds):
         key_min = edges.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = (
@@ -44,15 +49,15 @@ def connected_components(
         jumped = (
             proposed.alias("p")
             .join(proposed.alias("q"), F.col("p.label") == F.col("q.e"), "left")
-            .select(F.col("p.e").alias("e"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
+            .select(
+                F.col("p.e").alias("e"),
+                F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"),
+            )
         ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "e").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "e").where("label <> old").limit(1).count()
         labels = jumped
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    del spark
     return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))

@@ -111,3 +111,37 @@ def identity_clusters(current: DataFrame) -> DataFrame:
     comp = connected_components(members, "email", "key")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     return comp.join(sizes, "component").select("email", F.col("component").alias("cluster"), "cluster_size")
+
+
+def customer_cohorts(tm: DataFrame) -> DataFrame:
+    """Retention by cohort: customers grouped by the month of their first order.
+
+    For each cohort month and each later month offset (0 for the first
+    month), ``customers`` = cohort members with an order in that month,
+    ``cohort_size`` = members of the cohort and ``retention`` = their ratio.
+    Emails are compared exactly. Orders are reduced to one row per (email,
+    order) and then per (email, month) before any join, so a customer with
+    many orders adds at most one row per active month.
+    """
+    orders = (
+        tm.where("email IS NOT NULL")
+        .groupBy("email", "order_name")
+        .agg(F.min("created_at").alias("_at"))
+        .select("email", F.trunc(F.to_date("_at"), "month").alias("month"))
+    )
+    active = orders.distinct()
+    first = active.groupBy("email").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
+    offsets = active.join(first, "email").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "email",
+    )
+    counts = offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_size",
+        (F.col("customers").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
+    )

@@ -180,3 +180,23 @@ ORACLE_SQL = {
     "daily_sales_series": DAILY_SALES_SERIES_SQL,
     "tagged_revenue_share": TAGGED_REVENUE_SHARE_SQL,
 }
+
+CUSTOMER_COHORTS_SQL = (
+    "WITH "
+    + ",".join(TM_BASE)
+    + """,
+per_order AS (
+    SELECT email, CAST(date_trunc('month', min(created_at)) AS DATE) AS month
+    FROM tm WHERE email IS NOT NULL GROUP BY email, order_name
+),
+active AS (SELECT DISTINCT email, month FROM per_order),
+firsts AS (SELECT email, min(month) AS cohort_month FROM active GROUP BY email),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT f.cohort_month,
+       CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since,
+       count(*) AS customers, any_value(s.cohort_size) AS cohort_size,
+       CAST(count(*) AS DOUBLE) / CAST(any_value(s.cohort_size) AS DOUBLE) AS retention
+FROM active a JOIN firsts f USING (email) JOIN sizes s USING (cohort_month)
+GROUP BY f.cohort_month, months_since"""
+)
+ORACLE_SQL["customer_cohorts"] = CUSTOMER_COHORTS_SQL

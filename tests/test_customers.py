@@ -54,3 +54,26 @@ def test_name_conflicts_count_distinct_names(spark):
     current = orders.current_order_lines(lines_df(spark, rows))
     got = sorted((r["email"], r["billing_name"], r["name_count"], r["row_count"]) for r in customers.identity_conflicts(current).collect())
     assert got == [("q@example.test", "Q. Quinn", 2, 2), ("q@example.test", "Quinn", 2, 2)]
+
+
+def test_customer_cohorts_match_brute_force(spark, small_tables_dir):
+    from shoplytics import jobs
+
+    shop = jobs.Shop(spark, small_tables_dir)
+    got = {(r["cohort_month"], r["months_since"]): (r["customers"], r["cohort_size"]) for r in customers.customer_cohorts(shop.tm).collect()}
+    first_at = {}
+    for r in shop.tm.where("email IS NOT NULL").select("email", "order_name", "created_at").collect():
+        key = (r["email"], r["order_name"])
+        first_at[key] = min(first_at.get(key, r["created_at"]), r["created_at"])
+    months = {}
+    for (email, _), at in first_at.items():
+        months.setdefault(email, set()).add((at.year, at.month))
+    want = {}
+    sizes = {}
+    for email, ms in months.items():
+        c = min(ms)
+        sizes[c] = sizes.get(c, 0) + 1
+        for y, m in ms:
+            k = (c, (y - c[0]) * 12 + (m - c[1]))
+            want[k] = want.get(k, 0) + 1
+    assert {((k[0].year, k[0].month), k[1]): v for k, v in got.items()} == {k: (v, sizes[k[0]]) for k, v in want.items()}
