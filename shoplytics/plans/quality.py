@@ -30,9 +30,11 @@ def is_late(hours: int = LATE_AFTER_HOURS):
 def export_quality_report(order_lines: DataFrame, late_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Rows meeting each data-quality check, all checks present.
 
-    One shuffle by order: rows are grouped into copies of one (order, line,
-    export), the order's latest export is found with a window on the same
-    partitioning, and every check is a conditional sum over the result.
+    Three levels of partial aggregates and no window: rows are grouped into
+    copies of one (order, line, export), copies into exports of an order,
+    and exports into orders, where the newest export's figures are picked
+    with ``max_by``. Every level combines map-side, so an order holding a
+    large share of the export never gathers its rows in one task.
     """
     copies = order_lines.groupBy("order_name", "line_no", "exported_at").agg(
         F.count(F.lit(1)).alias("_copies"),
@@ -42,17 +44,34 @@ def export_quality_report(order_lines: DataFrame, late_hours: int = LATE_AFTER_H
         F.max(F.col("email").isNull()).alias("_noemail"),
         F.max(is_header(F.col("subtotal"))).alias("_header"),
     )
-    newest = F.max("exported_at").over(Window.partitionBy("order_name"))
-    marked = copies.withColumn("_current", F.col("exported_at") == newest)
-    per_order = marked.groupBy("order_name").agg(
+
+    def flag_sum(c):
+        return F.sum(F.when(F.col(c), 1).otherwise(0))
+
+    exports = copies.groupBy("order_name", "exported_at").agg(
         F.sum("_copies").alias("rows"),
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-        F.sum(F.when(~F.col("_current"), F.col("_copies")).otherwise(0)).alias("superseded_rows"),
-        F.sum(F.when(F.col("_late"), F.col("_copies")).otherwise(0)).alias("late_rows"),
-        F.when(F.max(F.col("_current") & F.col("_header")), 0).otherwise(1).alias("headerless_orders"),
-        F.sum(F.when(F.col("_current") & F.col("_neg"), 1).otherwise(0)).alias("negative_price_lines"),
-        F.sum(F.when(F.col("_current") & F.col("_blank"), 1).otherwise(0)).alias("blank_sku_lines"),
-        F.sum(F.when(F.col("_current") & F.col("_noemail"), 1).otherwise(0)).alias("missing_email_lines"),
+        F.sum(F.col("_copies") - 1).alias("repeated"),
+        F.sum(F.when(F.col("_late"), F.col("_copies")).otherwise(0)).alias("late"),
+        flag_sum("_neg").alias("neg"),
+        flag_sum("_blank").alias("blank"),
+        flag_sum("_noemail").alias("noemail"),
+        F.max("_header").alias("header"),
+    )
+    newest = F.struct("rows", "neg", "blank", "noemail", "header")
+    per_order = exports.groupBy("order_name").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("repeated").alias("repeated_rows"),
+        F.sum("late").alias("late_rows"),
+        F.max_by(newest, F.col("exported_at")).alias("cur"),
+    ).select(
+        "rows",
+        "repeated_rows",
+        (F.col("rows") - F.col("cur.rows")).alias("superseded_rows"),
+        "late_rows",
+        F.when(F.col("cur.header"), 0).otherwise(1).alias("headerless_orders"),
+        F.col("cur.neg").alias("negative_price_lines"),
+        F.col("cur.blank").alias("blank_sku_lines"),
+        F.col("cur.noemail").alias("missing_email_lines"),
     )
     totals = per_order.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS])
     stacked = F.array(
