@@ -16,6 +16,10 @@ export and drops copies, and a second window on the same partitioning and
 sort order attaches the header and the order's gross to every line, so no
 join is needed. The staff rules are a small, fixed list that is turned into
 one column expression; a long list falls back to joins.
+
+Orders with more rows than ``HOT_ORDER_ROWS`` would put all their rows in
+one window task; ``hot_orders`` finds them with a partial aggregate, and they
+take an aggregate-and-broadcast path that spreads their rows over many tasks.
 """
 
 from __future__ import annotations
