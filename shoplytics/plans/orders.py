@@ -24,7 +24,7 @@ take an aggregate-and-broadcast path that spreads their rows over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import sql_literal

@@ -5,7 +5,6 @@ from shoplytics.plans.campaigns_sql import (
     FULL_BASE,
     PARSE_DATE,
     PROMO_BASE,
-    SCHEDULE_CTE,
     _period_sales_cte,
 )
 from shoplytics.plans.customers_sql import TAGGED_CTE
