@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import CATEGORIES
@@ -70,14 +70,15 @@ def _name_checks(current: DataFrame, key: str, value: str, count_name: str) -> D
         .groupBy(key, value)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    w = Window.partitionBy(key)
-    flagged = pairs.select(
-        key,
-        value,
-        F.count(F.lit(1)).over(w).cast("bigint").alias(count_name),
-        F.sum("_rows").over(w).cast("bigint").alias("row_count"),
+    # Per-key totals by partial aggregation, joined back: a key shared by a
+    # large share of the pairs is combined map-side, and the join's skewed
+    # partition is split by adaptive execution, where a window would hold
+    # the whole key in one task.
+    totals = pairs.groupBy(key).agg(
+        F.count(F.lit(1)).cast("bigint").alias(count_name), F.sum("_rows").cast("bigint").alias("row_count")
     )
-    return flagged.where(F.col(count_name) > 1)
+    flagged = pairs.join(totals.where(F.col(count_name) > 1), key)
+    return flagged.select(key, value, count_name, "row_count")
 
 
 def identity_conflicts(current: DataFrame) -> DataFrame:
