@@ -112,6 +112,10 @@ def merge_batch_rows(spark: SparkSession, root: str, batch: DataFrame) -> DataFr
     decided = decided.withColumn("_append", F.coalesce(F.col("_incoming") == F.col("_held"), F.lit(False)))
     fresh = batch.join(decided.select("order_name", F.col("_incoming").alias("exported_at")), ["order_name", "exported_at"])
     appended = decided.where(F.col("_append")).select("order_name")
+    # The stored rows are read only when an export continues from an earlier
+    # micro-batch (a batch loaded twice, an export split over files).
+    if appended.isEmpty():
+        return orders.current_order_lines(fresh)
     prior = current_rows(spark, root, LINES, ORDER_LINES_SCHEMA).join(appended, "order_name", "left_semi")
     return orders.current_order_lines(fresh.unionByName(prior))
 

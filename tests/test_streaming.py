@@ -31,9 +31,15 @@ def _exports():
         order_line("#3", 1, 1, 7.00, subtotal=7, exported=D2),
         order_line("#3", 1, 1, 7.00, subtotal=7, exported=D2),
     ]
-    # an old export of #1 arrives late and must change nothing; #2 is updated
-    third = first[:2] + [order_line("#2", 1, 3, 5.00, subtotal=15, exported=D3)]
-    return [first, second, third]
+    # an old export of #1 arrives late and must change nothing; #2 is updated;
+    # order #4's export is split over this file and the next
+    third = first[:2] + [
+        order_line("#2", 1, 3, 5.00, subtotal=15, exported=D3),
+        order_line("#4", 1, 1, 9.00, subtotal=18, exported=D3),
+    ]
+    # the rest of #4's export, and a second delivery of #2's
+    fourth = [order_line("#4", 2, 1, 9.00, exported=D3), order_line("#2", 1, 3, 5.00, subtotal=15, exported=D3)]
+    return [first, second, third, fourth]
 
 
 def _write(spark, rows, folder):
@@ -53,13 +59,14 @@ def test_transaction_master_stream_survives_restart(spark):
     run_transaction_master_stream(spark, f"{source}/*/*.parquet", rules, state, checkpoint)
     # stop, a new file arrives, restart on the same checkpoint and state
     _write(spark, exports[2], f"{source}/e2")
+    _write(spark, exports[3], f"{source}/e3")
     got = run_transaction_master_stream(spark, f"{source}/*/*.parquet", rules, state, checkpoint)
     everything = lines_df(spark, [r for e in exports for r in e])
     want = orders.transaction_master(everything, rules)
-    assert got.count() == want.count() == 3
+    assert got.count() == want.count() == 5
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     lines = sorted((r["order_name"], r["line_no"], r["quantity"]) for r in got.collect())
-    assert lines == [("#1", 1, 2), ("#2", 1, 3), ("#3", 1, 1)]
+    assert lines == [("#1", 1, 2), ("#2", 1, 3), ("#3", 1, 1), ("#4", 1, 1), ("#4", 2, 1)]
 
 
 def test_daily_orders_stream_sets_late_rows_aside(spark):
