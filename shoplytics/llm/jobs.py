@@ -6,10 +6,10 @@ digests from them, one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontamination, lines, mixing, quality, simhash
+from shoplytics.llm import decontamination, language, lines, mixing, passages, quality, simhash, substrings, toxicity
 from shoplytics.sources.tables import table_path
 
 
@@ -61,3 +61,48 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("found.n_hit") > 0).alias("contaminated"),
         "found.spans",
     )
+
+
+def _fold(id_col: str, folds: int) -> Column:
+    """A fixed fold for each id, so that models are judged on documents that they never saw."""
+    return F.crc32(F.col(id_col).cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document by a model that learns from two of three folds."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    seen = labels.where(_fold("doc_id", 3) != 1).select(F.col("doc_id").alias("id"), (F.col("toxic") == 1).alias("toxic"))
+    model = toxicity.train(docs.select(F.col("doc_id").alias("id"), "text"), seen)
+    found = toxicity.scored(docs.select("doc_id", "text"), model)
+    return found.select(
+        "doc_id",
+        (_fold("doc_id", 3) == 1).alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"),
+        "toxicity.spans",
+    )
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by a model that learns from three of four folds."""
+    docs = _table(spark, tables_dir, "documents")
+    seen = docs.where(_fold("doc_id", 4) != 2).select(F.col("doc_id").alias("id"), "text", "lang")
+    found = language.predicted(docs.select("doc_id", "text"), language.train(seen))
+    return found.select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def shared_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, perhaps slightly changed, with an earlier one."""
+    found = passages.shared_passages(_table(spark, tables_dir, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other_id": "other_doc_id"})
+
+
+def repeated_string_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that strings of 200 bytes occurring elsewhere cover, and a digest of the rest."""
+    left = substrings.without_repeated_strings(_table(spark, tables_dir, "documents"), length=200)
+    size = F.expr("aggregate(removed, 0L, (n, x) -> n + x.end - x.start)")
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
