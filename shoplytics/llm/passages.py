@@ -28,6 +28,7 @@ SKIP_COST = 0.02
 MARGIN = 2 * STRETCH
 WORDS_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 500
+CUTS_AT_ONCE = 200
 
 
 def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +161,9 @@ def shared_passages(
         chained.select(F.col(of).alias("of"), F.struct(name, F.lit(field).alias("side"), (edge(0, field) - MARGIN).alias("start"), (F.element_at("chain", -1)[field] + SEED + MARGIN).alias("end")).alias("cut"))
         for of, field in (("id", "place"), ("other_id", "other"))
     ]
-    cuts = sides[0].union(sides[1]).groupBy("of").agg(F.collect_list("cut").alias("cuts"))
+    # The first of many copies has a cut for each of them: its cuts are dealt out in lots of bounded size.
+    lots = sides[0].union(sides[1]).withColumn("lot", F.expr(f"monotonically_increasing_id() div {CUTS_AT_ONCE}"))
+    cuts = lots.groupBy("of", "lot").agg(F.collect_list("cut").alias("cuts"))
 
     @F.pandas_udf("array<string>")
     def cut_out(column: pd.Series, wanted: pd.Series) -> pd.Series:

@@ -98,8 +98,9 @@ def _shares() -> Column:
     return F.array(*[F.struct(F.lit(name).alias("rule"), F.expr(share).alias("share")) for name, share in RULES.items()])
 
 
-def binomial_tail(n: str, k: str, p: float) -> str:
-    """SQL for the chance of at most ``k`` hits in ``n`` draws of chance ``p``; 1 where ``k`` is not below the mean."""
+def binomial_tail(n: str, k: str, chance: float) -> str:
+    """SQL for the chance of at most ``k`` hits in ``n`` draws, each a hit with ``chance``; 1 where ``k`` is not below the mean."""
+    p = f"{chance}D"
     step = f"s.term + ln(({n} - j) / (j + 1)) + ln({p} / (1 - {p}))"
     total = f"aggregate(sequence(0L, {k}), named_struct('term', {n} * ln(1 - {p}), 'sum', 0D), (s, j) -> named_struct('term', if(j < {n}, {step}, s.term), 'sum', s.sum + exp(s.term)), s -> s.sum)"
     return f"if({k} >= {n} * {p}, 1D, {total})"
