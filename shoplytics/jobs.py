@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.plans import attribution, baskets, campaigns, customers, orders, products, promotions, quality, timeseries
 from shoplytics.sources.sinks import fresh_folder, write_table
 from shoplytics.sources.tables import ShopTables
@@ -72,40 +70,36 @@ class Shop:
         return self.spark.read.parquet(path)
 
     # --- products -----------------------------------------------------
-    # Dimension tables (products, campaign schedule, scope and calendars) are
-    # bounded by the catalogue and the campaign sheet. Each is size-checked
-    # and kept once per job, so the many joins that use it neither recompute
-    # it nor shuffle the fact tables it is joined to.
+    # Dimension tables are plain plans over the current files; Spark chooses
+    # how to join them from their real sizes.
     @cached_property
     def products(self) -> DataFrame:
-        return bounded_broadcast(products.product_master(self.current))
+        return products.product_master(self.current)
 
     # --- campaigns ----------------------------------------------------
     @cached_property
     def schedule(self) -> DataFrame:
-        return bounded_broadcast(campaigns.campaign_schedule(self.tables.campaigns))
+        return campaigns.campaign_schedule(self.tables.campaigns)
 
     @cached_property
     def days(self) -> DataFrame:
-        return bounded_broadcast(campaigns.campaign_days(self.schedule))
+        return campaigns.campaign_days(self.schedule)
 
     @cached_property
     def audience(self) -> DataFrame:
-        # Used by the calendar's counts, conversions and response figures in
-        # one job; kept (memory, then disk) so the lists are exploded once.
-        return campaigns.campaign_audience_long(self.tables.campaign_audience).persist(StorageLevel.MEMORY_AND_DISK)
+        return campaigns.campaign_audience_long(self.tables.campaign_audience)
 
     @cached_property
     def scope(self) -> DataFrame:
-        return bounded_broadcast(campaigns.campaign_scope(self.tables.campaign_products, self.products))
+        return campaigns.campaign_scope(self.tables.campaign_products, self.products)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return bounded_broadcast(campaigns.campaign_calendar(self.schedule, self.days, self.scope, self.audience))
+        return campaigns.campaign_calendar(self.schedule, self.days, self.scope, self.audience)
 
     @cached_property
     def day_campaigns(self) -> DataFrame:
-        return bounded_broadcast(campaigns.sku_day_campaigns(self.calendar))
+        return campaigns.sku_day_campaigns(self.calendar)
 
     @cached_property
     def tagged(self) -> DataFrame:

@@ -5,14 +5,12 @@ from shoplytics.operators.cooccurrence import association_rules, basket_sets, pa
 from shoplytics.operators.firsts import first_non_null_by
 from shoplytics.operators.intervals import date_spine, explode_days, gap_fill
 from shoplytics.operators.itemsets import frequent_itemsets
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.operators.latest import latest_version
 from shoplytics.operators.percentiles import exact_percentile, value_histogram
 
 __all__ = [
     "association_rules",
     "basket_sets",
-    "bounded_broadcast",
     "connected_components",
     "date_spine",
     "exact_percentile",

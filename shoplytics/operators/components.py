@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 from shoplytics.sources.sinks import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def connected_components(
-    memberships: DataFrame, entity: str = "entity", key: str = "key", max_rounds: int = MAX_ROUNDS
+    memberships: DataFrame, entity: str = "entity", key: str = "key"
 ) -> DataFrame:
     """Component of each entity, labelled by its smallest member.
 
@@ -36,7 +34,7 @@ def connected_components(
     # first round folded into the start: every entity starts at the smallest member of its keys
     key_min = edges.groupBy("k").agg(F.min("e").alias("kl"))
     labels = edges.join(key_min, "k").groupBy("e").agg(F.min("kl").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = (
             edges.join(key_min, "k")
@@ -58,6 +56,4 @@ def connected_components(
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.operators.joins import bounded_broadcast
 
 
 def with_day(tm: DataFrame) -> DataFrame:
@@ -29,7 +28,7 @@ def tag_sales(tm: DataFrame, day_campaigns: DataFrame) -> DataFrame:
     (sku, day). Lines without a live campaign get an empty list.
     """
     lines = with_day(tm).select("order_name", "line_no", "email", "sku", "quantity", "revenue", "day")
-    lists = bounded_broadcast(day_campaigns.select("sku", "day", "campaigns"))
+    lists = day_campaigns.select("sku", "day", "campaigns")
     tagged = lines.join(lists, ["sku", "day"], "left")
     campaigns = F.coalesce(F.col("campaigns"), F.array().cast("array<string>"))
     return tagged.select(
@@ -47,7 +46,7 @@ def tag_sales(tm: DataFrame, day_campaigns: DataFrame) -> DataFrame:
 
 def live_line_campaigns(tm: DataFrame, calendar: DataFrame) -> DataFrame:
     """(line, campaign) for every campaign live for the line's SKU on its day."""
-    cal = bounded_broadcast(calendar.select("campaign", "sku", "day", "code").distinct())
+    cal = calendar.select("campaign", "sku", "day", "code").distinct()
     lines = with_day(tm).select("order_name", "line_no", "email", "sku", "quantity", "revenue", "day")
     return lines.join(cal, ["sku", "day"])
 
@@ -191,7 +190,7 @@ def code_redemptions(headers: DataFrame, schedule: DataFrame) -> DataFrame:
         "discount_amount",
         F.upper(F.trim(F.col("discount_code"))).alias("_code"),
     )
-    used = orders.join(bounded_broadcast(coded), "_code")
+    used = orders.join(coded, "_code")
     live = (F.col("_day") >= F.col("start_date")) & (F.col("_day") <= F.col("end_date"))
     live = F.coalesce(live, F.lit(False))
     g = used.groupBy("campaign").agg(

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators.cooccurrence import association_rules, basket_sets
 from shoplytics.operators.itemsets import frequent_itemsets
-from shoplytics.operators.joins import bounded_broadcast
 
 # Thresholds for a rule to drive offers: joint orders and confidence, both strict.
 MIN_CROSS = 5
@@ -20,7 +19,7 @@ def retail_baskets(tm: DataFrame, products: DataFrame, level: str = "h1") -> Dat
     """(order_name, item) for paid retail lines at hierarchy ``level`` (sku, h1 or h0)."""
     retail = tm.where((F.col("wholesale") == 0) & (F.col("free") == 0)).select("order_name", "sku")
     cols = ["sku"] if level == "sku" else ["sku", level]
-    dim = bounded_broadcast(products.select(*cols))
+    dim = products.select(*cols)
     return retail.join(dim, "sku").select("order_name", F.col(level).alias("item"))
 
 
@@ -46,7 +45,7 @@ def frequent_category_sets(tm: DataFrame, products: DataFrame, min_support=MIN_S
 
 def owned_items(tm: DataFrame, products: DataFrame, level: str = "h1") -> DataFrame:
     """Distinct (email, item) a customer has bought, free and wholesale lines included."""
-    dim = bounded_broadcast(products.select("sku", level))
+    dim = products.select("sku", level)
     return tm.join(dim, "sku").select("email", F.col(level).alias("item")).distinct()
 
 
@@ -65,7 +64,7 @@ def cross_sell_gaps(
     a customer with many orders contributes at most one row per item.
     """
     owned = owned_items(tm, products, level)
-    rules = bounded_broadcast(strong)
+    rules = strong
     candidates = owned.join(rules, F.col("item") == F.col("ind_item")).drop("item")
     gaps = candidates.join(
         owned.select("email", F.col("item").alias("dep_item")), ["email", "dep_item"], "left_anti"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.dates import lenient_date
 from shoplytics.operators.intervals import explode_days
-from shoplytics.operators.joins import bounded_broadcast
 
 # Default campaign length when the end date is missing or unreadable: start + 7 days.
 DEFAULT_EXTRA_DAYS = 7
@@ -129,7 +128,7 @@ def campaign_scope(products_sheet: DataFrame, product_master: DataFrame) -> Data
     explicit = rows.where(F.col("sku") != ALL_SKUS)
     wildcard = rows.where(F.col("sku") == ALL_SKUS).select("campaign", F.col("sku").alias("_token"))
     every_sku = product_master.select("sku", F.lit(ALL_SKUS).alias("_token"))
-    expanded = every_sku.join(bounded_broadcast(wildcard), "_token").select("campaign", "sku")
+    expanded = every_sku.join(wildcard, "_token").select("campaign", "sku")
     return explicit.unionByName(expanded).distinct()
 
 
@@ -178,7 +177,7 @@ def campaign_targets(
         .join(schedule.select("campaign", "code", "content"), "campaign")
         .select("campaign", "day", "day_index", "sku", "code", "content")
     )
-    small = bounded_broadcast(day_sku)
+    small = day_sku
     with_people = audience_long.join(small, "campaign").select(
         "campaign", "day", "day_index", "email", "sku", "code", "content"
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shoplytics.functions.categories import CATEGORIES
 from shoplytics.operators.components import connected_components
 from shoplytics.operators.firsts import first_non_null_by
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.sources.schemas import ADDRESS_COLUMNS
 
 
@@ -24,7 +23,7 @@ def customer_stats(tm: DataFrame, products: DataFrame, categories=CATEGORIES) ->
     category, so each distinct-order count becomes a plain sum and a customer
     holding many orders is combined map-side.
     """
-    lines = tm.join(bounded_broadcast(products.select("sku", "h1")), "sku")
+    lines = tm.join(products.select("sku", "h1"), "sku")
     per_order = lines.groupBy("email", "order_name").agg(
         F.max("created_at").alias("_last"),
         *[F.max(F.when(F.col("h1") == c, 1).otherwise(0)).alias(category_column(c)) for c in categories],

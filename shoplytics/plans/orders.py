@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import sql_literal
 from shoplytics.functions.exact import half_even_ratio_sql
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.operators.latest import latest_version
 
 # Fee the shop pays per order shipped with the free-shipping method, and that method's label.
@@ -126,7 +125,7 @@ def hot_orders(order_lines: DataFrame, min_rows: int = HOT_ORDER_ROWS) -> DataFr
     set is small by construction.
     """
     sizes = order_lines.groupBy("order_name").agg(F.count(F.lit(1)).alias("_rows"))
-    hot = bounded_broadcast(sizes.where(F.col("_rows") > min_rows).select("order_name"))
+    hot = sizes.where(F.col("_rows") > min_rows).select("order_name")
     return None if getattr(hot, "_shoplytics_rows", 1) == 0 else hot
 
 

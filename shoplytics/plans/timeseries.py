@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.operators.intervals import date_spine
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.plans.attribution import with_day
 
 
@@ -59,7 +58,7 @@ def approx_daily_buyers(tm: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def monthly_category_revenue(tm: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly units, gross, discount, shipping cost and revenue per family and category."""
-    lines = tm.join(bounded_broadcast(products.select("sku", "h0", "h1")), "sku").withColumn(
+    lines = tm.join(products.select("sku", "h0", "h1"), "sku").withColumn(
         "month", F.trunc(F.to_date(F.col("created_at")), "month")
     )
     return lines.groupBy("month", "h0", "h1").agg(

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.plans.orders import transaction_master
 from shoplytics.sources.sinks import write_table
 
@@ -24,7 +23,7 @@ def merged_transaction_master(stored: DataFrame, batch_lines: DataFrame, staff_r
     without a shuffle. Merging the same batch again gives the same table.
     """
     batch_orders = batch_lines.select("order_name").distinct()
-    kept = stored.join(bounded_broadcast(batch_orders), "order_name", "left_anti")
+    kept = stored.join(batch_orders, "order_name", "left_anti")
     fresh = transaction_master(batch_lines, staff_rules)
     return kept.unionByName(fresh.select(*stored.columns))
 

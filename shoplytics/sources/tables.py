@@ -30,12 +30,13 @@ def read_csv_table(
     path: str,
     schema: T.StructType,
     encoding: str = "UTF-8",
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a quoted CSV export with a header row into ``schema``.
 
     Every column is read as text and converted with ``try_cast``; array columns
     are expected as JSON arrays. Empty cells become nulls.
+    Set ``multi_line`` if cells may hold line breaks; each file is then one task.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (

@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplytics.operators.joins import bounded_broadcast
 from shoplytics.plans import attribution, orders
 from shoplytics.sources.schemas import ORDER_LINES_SCHEMA
 
@@ -75,37 +74,46 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _read_deltas(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+def _read_deltas(
+    spark: SparkSession, root: str, table: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """All deltas of ``table``, or those of batches before ``before``.
+
+    A batch that runs again after a stop must not see what it wrote the first time.
+    """
     path = f"{root.rstrip('/')}/{table}"
     full = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
     if not _exists(spark, path):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    deltas = spark.read.schema(full).parquet(path)
+    return deltas if before is None else deltas.where(F.col("batch_id") < before)
 
 
-def recorded_versions(spark: SparkSession, root: str) -> DataFrame:
+def recorded_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """Per order, the export time and batch of its newest recorded rows."""
-    versions = _read_deltas(spark, root, VERSIONS, _VERSION_SCHEMA)
+    versions = _read_deltas(spark, root, VERSIONS, _VERSION_SCHEMA, before)
     return versions.groupBy("order_name").agg(
         F.max_by(F.struct("exported_at", "batch_id"), F.struct("batch_id")).alias("v")
     ).select("order_name", "v.exported_at", "v.batch_id")
 
 
-def current_rows(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+def current_rows(
+    spark: SparkSession, root: str, table: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
     """Rows of ``table`` from each order's newest recorded delta."""
-    newest = recorded_versions(spark, root).select("order_name", "batch_id")
-    rows = _read_deltas(spark, root, table, schema)
+    newest = recorded_versions(spark, root, before).select("order_name", "batch_id")
+    rows = _read_deltas(spark, root, table, schema, before)
     return rows.join(newest, ["order_name", "batch_id"]).select(*schema.fieldNames())
 
 
-def merge_batch_rows(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+def merge_batch_rows(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Current export rows of the orders a micro-batch changes, with their export time.
 
     Older exports than the recorded one are ignored; a newer export replaces
     the order; rows of the recorded export are added to the stored rows.
     """
     incoming = batch.groupBy("order_name").agg(F.max("exported_at").alias("_incoming"))
-    known = recorded_versions(spark, root).select("order_name", F.col("exported_at").alias("_held"))
+    known = recorded_versions(spark, root, batch_id).select("order_name", F.col("exported_at").alias("_held"))
     decided = incoming.join(known, "order_name", "left").where(
         F.col("_held").isNull() | (F.col("_incoming") >= F.col("_held"))
     )
@@ -116,7 +124,7 @@ def merge_batch_rows(spark: SparkSession, root: str, batch: DataFrame) -> DataFr
     # micro-batch (a batch loaded twice, an export split over files).
     if appended.isEmpty():
         return orders.current_order_lines(fresh)
-    prior = current_rows(spark, root, LINES, ORDER_LINES_SCHEMA).join(appended, "order_name", "left_semi")
+    prior = current_rows(spark, root, LINES, ORDER_LINES_SCHEMA, batch_id).join(appended, "order_name", "left_semi")
     return orders.current_order_lines(fresh.unionByName(prior))
 
 
@@ -124,7 +132,7 @@ def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     """Write the changed orders' rows, each output's delta and, last, their versions."""
     batch = batch.persist()
     try:
-        lines = merge_batch_rows(spark, root, batch).persist()
+        lines = merge_batch_rows(spark, root, batch, batch_id).persist()
         stamp = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
         _write_delta(lines.select("*", stamp), root, LINES, batch_id)
         for table, build in outputs.items():
@@ -172,7 +180,7 @@ def run_transaction_master_stream(
     files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Process every export file now in ``source_dir``; return the current transaction master."""
-    staff = bounded_broadcast(staff_rules)
+    staff = staff_rules
     build = _tm_of(staff)
     _run(spark, source_dir, state_root, checkpoint, {"transaction_master": build}, files_per_batch, "tm_stream")
     return current_rows(spark, state_root, "transaction_master", _schema_of(spark, build))
@@ -273,7 +281,7 @@ def run_daily_orders_stream(
                 "order_name", "exported_at", "line_no", F.to_date("created_at").alias("day"), "subtotal"
             )
             best = _best_header(heads)
-            held = _best_header(_read_deltas(spark, base, "order_headers", _HEADER_SCHEMA).drop("batch_id"))
+            held = _best_header(_read_deltas(spark, base, "order_headers", _HEADER_SCHEMA, batch_id).drop("batch_id"))
             better = best.join(
                 held.select("order_name", F.col("exported_at").alias("_at"), F.col("line_no").alias("_ln")),
                 "order_name",

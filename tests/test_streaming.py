@@ -84,3 +84,16 @@ def test_daily_orders_stream_sets_late_rows_aside(spark):
     rows = daily.collect()
     assert [(r["day"], r["orders"], float(r["subtotal"])) for r in rows] == [(dt.date(2023, 1, 10), 1, 40.0)]
     assert late_rows.where(F.col("order_name") == "#9").count() == 1
+
+
+def test_daily_orders_survive_a_stop_before_the_commit(spark):
+    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    source = os.path.join(root, "in")
+    _write(spark, _exports()[0], f"{source}/1")
+    places = (os.path.join(root, "state"), os.path.join(root, "checkpoint"))
+    before = run_daily_orders_stream(spark, f"{source}/*/*.parquet", *places)[0].collect()
+    # the batch's files are written, but the stop comes before its commit is logged
+    for name in os.listdir(os.path.join(places[1], "commits")):
+        os.remove(os.path.join(places[1], "commits", name))
+    after = run_daily_orders_stream(spark, f"{source}/*/*.parquet", *places)[0].collect()
+    assert before and sorted(after) == sorted(before)
