@@ -126,7 +126,7 @@ def hot_orders(order_lines: DataFrame, min_rows: int = HOT_ORDER_ROWS) -> DataFr
     """
     sizes = order_lines.groupBy("order_name").agg(F.count(F.lit(1)).alias("_rows"))
     hot = sizes.where(F.col("_rows") > min_rows).select("order_name")
-    return None if getattr(hot, "_shoplytics_rows", 1) == 0 else hot
+    return None if hot.isEmpty() else F.broadcast(hot)
 
 
 def current_order_lines(order_lines: DataFrame, hot: DataFrame | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ def test_quoted_csv_round_trip(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     out = os.path.join(tempfile.mkdtemp(prefix="shoplytics-io-"), "t")
     write_table(df, out, fmt="csv")
-    back = read_csv_table(spark, out, SCHEMA)
+    back = read_csv_table(spark, out, SCHEMA, multi_line=True)
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
