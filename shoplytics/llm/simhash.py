@@ -12,8 +12,8 @@ Such a group holds one row per distinct fingerprint and at most as many as a
 ball has values (2,081 for a distance of 4), however many documents are copies.
 
 A ball is large, so fingerprints without any possible partner are set aside
-first. Cut into ``max_distance + 3`` blocks, two linked fingerprints have at
-least three blocks in common; one that shares no three blocks with another
+first. Cut into ``max_distance + 4`` blocks, two linked fingerprints have at
+least four blocks in common; one that shares no four blocks with another
 fingerprint has no link.
 """
 
@@ -32,7 +32,7 @@ from shoplytics.llm.components import components
 from shoplytics.llm.storage import stored
 
 BITS = 64
-SHARED_BLOCKS = 3
+SHARED_BLOCKS = 4
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
@@ -99,7 +99,8 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     keyed = prints.select("fingerprint", F.explode(F.expr(_block_keys(max_distance))).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
     partnered = stored(keyed.join(shared.select("key"), "key", "left_semi").select("fingerprint").distinct(), "simhash")
-    variants = partnered.select("fingerprint", F.explode(F.expr(_ball(max_distance // 2))).alias("mask")).select(
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows make many: they need as many tasks
+    variants = partnered.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.expr(_ball(max_distance // 2))).alias("mask")).select(
         "fingerprint", F.expr("fingerprint ^ mask").alias("variant")
     )
     before = F.lag("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
