@@ -5,9 +5,10 @@ deleted or replaced to turn one into the other. Cut into one segment more than
 that, a line has at least one segment that no edit touches, and which its near
 line holds at almost the same place. So each line is filed under its own
 segments and looked up under those substrings of itself that could be a segment
-of a near line of the same or a smaller length. Only lines that meet this way
-are compared, with an edit distance whose band of diagonals is held in the bits
-of one number for each count of edits.
+of a near line of the same or a smaller length. Many variants of one line meet
+this way without being near, so the join also compares how often each kind of
+character occurs. The lines that remain are compared with an edit distance whose
+band of diagonals is held in the bits of one number for each count of edits.
 """
 
 from __future__ import annotations
@@ -15,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.storage import broadcast_if_small, stored
-
-BROADCAST_ROWS = 1_000_000
+from shoplytics.llm.storage import stored
 
 
 def _segment(length: str, k: int, edits: int) -> tuple[str, str]:
@@ -80,17 +79,41 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     ).withColumn("key", F.xxhash64("line"))
 
 
+def _profile(line: str) -> str:
+    """SQL for how often each kind of character occurs in ``line``, in four bits for each of 16 kinds.
+
+    Characters are of one kind if their codes end in the same hexadecimal digit.
+    The codes for 0 to 7 occurrences (then again from 0) form a ring in which
+    neighbours differ in one bit. An edit changes two counts by one at most, so
+    lines that are ``n`` edits apart differ in no more than ``2 * n`` bits.
+    """
+    ring = "array(0L, 1L, 3L, 7L, 15L, 14L, 12L, 8L)"
+    parts = []
+    for kind in range(16):
+        others = "".join(f"\\\\x{code:02X}" for code in range(32, 256) if code % 16 == kind)
+        parts.append(f"shiftleft(get({ring}, length(regexp_replace({line}, '[^{others}]+', '')) % 8), {4 * kind})")
+    return " | ".join(parts)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """``key``, ``line``, ``length``, ``profile``, ``first`` place and number of ``times`` of each different line."""
+    found = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.min("line").alias("line"))
+    return stored(found.withColumns({"length": F.length("line"), "profile": F.expr(_profile("line"))}), "distinct-lines")
+
+
 def near_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys of different lines at most ``max_edits`` apart, each pair once."""
-    filed = lines.select(F.col("key").alias("a"), F.explode(F.expr(_filed(max_edits))).alias("segment"), F.col("length").alias("a_length"))
-    asked = lines.select(F.col("key").alias("b"), F.explode(F.expr(_looked_up(max_edits))).alias("segment"), F.col("length").alias("b_length"))
-    met = filed.distinct().join(asked.distinct(), "segment").where("a < b or (a > b and a_length < b_length)")
+    """Pairs ``a``, ``b`` of keys of different lines at most ``max_edits`` apart, each pair once; ``lines`` are distinct."""
+
+    def under(keys: str, name: str) -> DataFrame:
+        segments = F.explode(F.array_distinct(F.expr(keys))).alias("segment")
+        return lines.select(F.col("key").alias(name), segments, *[F.col(c).alias(f"{name}_{c}") for c in ("length", "profile")])
+
+    met = under(_filed(max_edits), "a").join(under(_looked_up(max_edits), "b"), "segment").where(
+        f"(a < b or (a > b and a_length < b_length)) and bit_count(a_profile ^ b_profile) <= {2 * max_edits}"
+    )
     met = stored(met.select("a", "b").distinct(), "line-pairs")
-    involved = stored(met.select(F.col("a").alias("key")).union(met.select("b")).distinct(), "line-keys")
-    texts = lines.join(broadcast_if_small(involved, BROADCAST_ROWS), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
-    texts = stored(texts, "line-texts")
-    of_a, of_b = texts.select(F.col("key").alias("a"), F.col("line").alias("x_line")), texts.select(F.col("key").alias("b"), F.col("line").alias("y_line"))
-    return met.join(of_a, "a").join(of_b, "b").where(F.expr(within_edits("x_line", "y_line", max_edits))).select("a", "b")
+    of_a, of_b = (lines.select(F.col("key").alias(k), F.col("line").alias(f"{k}_line")) for k in "ab")
+    return met.join(of_a, "a").join(of_b, "b").where(F.expr(within_edits("a_line", "b_line", max_edits))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
@@ -102,8 +125,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) ->
     short to tell and never go. Documents without such lines have no row.
     """
     lines = _lines(docs, min_chars)
-    first = stored(lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times")), "first-lines")
-    links = stored(near_lines(lines, max_edits), "near-lines")
+    first = distinct_lines(lines)
+    links = stored(near_lines(first, max_edits), "near-lines")
     of_a, of_b = (first.select(F.col("key").alias(k), F.col("first").alias(f"{k}_first")) for k in "ab")
     later = links.join(of_a, "a").join(of_b, "b").select(F.expr("if(a_first < b_first, b, a)").alias("key")).distinct()
     late = later.withColumn("late", F.lit(True))

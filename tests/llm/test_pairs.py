@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from shoplytics.llm.components import components
-from shoplytics.llm.lines import _lines, near_lines, without_repeated_lines
+from shoplytics.llm.lines import _lines, distinct_lines, near_lines, without_repeated_lines
 from shoplytics.llm.passages import shared_passages
 from shoplytics.llm.simhash import near_duplicates
 from shoplytics.llm.substrings import without_repeated_strings
@@ -71,7 +71,7 @@ def test_near_lines_are_all_pairs_within_the_distance(spark, edits):
     base = ["".join(draw.choices("abé", k=draw.randint(4, 12))) for _ in range(40)]
     lines = sorted({x[:k] + c + x[k + d :] for x in base for k in (0, 2, 4) for c in ("", "b", "éa") for d in (0, 1)} - {""})
     lines = [x for x in lines if len(x) >= 3]
-    rows = _lines(spark.createDataFrame(list(enumerate(lines)), "id long, text string"), 3)
+    rows = distinct_lines(_lines(spark.createDataFrame(list(enumerate(lines)), "id long, text string"), 3))
     name = {r.key: r.line for r in rows.collect()}
     got = sorted(tuple(sorted((name[r.a], name[r.b]))) for r in near_lines(rows, edits).collect())
     assert got == sorted((a, b) for k, a in enumerate(lines) for b in lines[k + 1 :] if _edits(a, b) <= edits)
