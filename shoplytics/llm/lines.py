@@ -96,24 +96,38 @@ def _profile(line: str) -> str:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """``key``, ``line``, ``length``, ``profile``, ``first`` place and number of ``times`` of each different line."""
+    """``key``, ``line``, ``length``, ``first`` place and number of ``times`` of each different line."""
     found = lines.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.min("line").alias("line"))
-    return stored(found.withColumns({"length": F.length("line"), "profile": F.expr(_profile("line"))}), "distinct-lines")
+    return stored(found.withColumn("length", F.length("line")), "distinct-lines")
 
 
 def near_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys of different lines at most ``max_edits`` apart, each pair once; ``lines`` are distinct."""
+    """Pairs ``a``, ``b`` of keys of different lines at most ``max_edits`` apart, each pair once; ``lines`` are distinct.
 
-    def under(keys: str, name: str) -> DataFrame:
-        segments = F.explode(F.array_distinct(F.expr(keys))).alias("segment")
-        return lines.select(F.col("key").alias(name), segments, *[F.col(c).alias(f"{name}_{c}") for c in ("length", "profile")])
+    Most lines share no segment with another one. They are set aside first, by
+    the smallest and largest key filed under each segment, so that only the rest
+    is profiled and paired.
+    """
 
-    met = under(_filed(max_edits), "a").join(under(_looked_up(max_edits), "b"), "segment").where(
+    def under(keys: str, name: str) -> DataFrame:
+        return lines.select(F.explode(F.array_distinct(F.expr(keys))).alias("segment"), F.col("key").alias(name))
+
+    filed = under(_filed(max_edits), "a")
+    holders = filed.groupBy("segment").agg(F.min("a").alias("least"), F.max("a").alias("most"))
+    asked = under(_looked_up(max_edits), "b").join(holders, "segment").where("least <> b or most <> b")
+    asked = stored(asked.select("segment", "b"), "line-lookups")
+    filed = stored(filed.join(asked.select("segment").distinct(), "segment", "left_semi"), "line-segments")
+    involved = asked.select(F.col("b").alias("key")).union(filed.select("a")).distinct()
+    texts = lines.join(involved, "key", "left_semi").select("key", "line", "length", F.expr(_profile("line")).alias("profile"))
+    texts = stored(texts, "line-texts")
+    of = {name: texts.select(*[F.col(c).alias(name if c == "key" else f"{name}_{c}") for c in texts.columns]) for name in "ab"}
+    profiled = [rows.join(of[name].drop(f"{name}_line"), name) for rows, name in ((filed, "a"), (asked, "b"))]
+    met = profiled[0].join(profiled[1], "segment").where(
         f"(a < b or (a > b and a_length < b_length)) and bit_count(a_profile ^ b_profile) <= {2 * max_edits}"
     )
     met = stored(met.select("a", "b").distinct(), "line-pairs")
-    of_a, of_b = (lines.select(F.col("key").alias(k), F.col("line").alias(f"{k}_line")) for k in "ab")
-    return met.join(of_a, "a").join(of_b, "b").where(F.expr(within_edits("a_line", "b_line", max_edits))).select("a", "b")
+    near = F.expr(within_edits("a_line", "b_line", max_edits))
+    return met.join(of["a"], "a").join(of["b"], "b").where(near).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
