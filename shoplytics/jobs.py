@@ -3,7 +3,9 @@
 ``Shop`` wires the plans together once per job, so a derived table used in
 several places (the transaction master, the campaign calendar) is one
 DataFrame and Spark reuses its exchanges within a plan. Every job function
-has the signature ``(spark, tables_dir) -> DataFrame``.
+has the signature ``(spark, tables_dir) -> DataFrame``. Jobs that make a master
+table also publish it in the session's catalog, under the job's name unless
+they say otherwise, and return the published rows.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.plans import attribution, baskets, campaigns, customers, orders, products, promotions, quality, timeseries
-from shoplytics.sources.sinks import fresh_folder, write_table
+from shoplytics.sources.sinks import fresh_folder, publish_table, write_table
 from shoplytics.sources.tables import ShopTables
 
 # Fixed parameters of the standard reports.
@@ -147,8 +149,8 @@ class Shop:
 
 # --- order jobs -----------------------------------------------------------
 def order_export_ingest(spark, tables_dir):
-    """Each order's latest export, each distinct row once, all 43 columns."""
-    return Shop(spark, tables_dir).current
+    """Each order's latest export, each distinct row once, all 43 columns; published as ``current_order_lines``."""
+    return publish_table(Shop(spark, tables_dir).current, "current_order_lines")
 
 
 def order_headers(spark, tables_dir):
@@ -168,7 +170,7 @@ def staff_lines(spark, tables_dir):
 
 def transaction_master(spark, tables_dir):
     """The transaction master."""
-    return Shop(spark, tables_dir).tm
+    return publish_table(Shop(spark, tables_dir).tm, "transaction_master")
 
 
 def headerless_orders(spark, tables_dir):
@@ -219,7 +221,7 @@ def line_name_categories(spark, tables_dir):
 
 def product_master(spark, tables_dir):
     """The product master."""
-    return Shop(spark, tables_dir).products
+    return publish_table(Shop(spark, tables_dir).products, "product_master")
 
 
 def sku_name_conflicts(spark, tables_dir):
@@ -257,12 +259,12 @@ def campaign_scope(spark, tables_dir):
 def campaign_targets(spark, tables_dir):
     """The verbose campaign master: day x recipient x SKU."""
     shop = Shop(spark, tables_dir)
-    return campaigns.campaign_targets(shop.schedule, shop.days, shop.scope, shop.audience)
+    return publish_table(campaigns.campaign_targets(shop.schedule, shop.days, shop.scope, shop.audience), "campaign_targets")
 
 
 def campaign_calendar(spark, tables_dir):
     """The concise campaign master: day x SKU with recipient count."""
-    return Shop(spark, tables_dir).calendar
+    return publish_table(Shop(spark, tables_dir).calendar, "campaign_calendar")
 
 
 def sku_day_campaigns(spark, tables_dir):
@@ -283,12 +285,12 @@ def campaign_overlaps(spark, tables_dir):
 # --- attribution jobs -----------------------------------------------------
 def tag_sales(spark, tables_dir):
     """Every sale tagged with its live campaigns."""
-    return Shop(spark, tables_dir).tagged
+    return publish_table(Shop(spark, tables_dir).tagged, "tag_sales")
 
 
 def campaign_conversions(spark, tables_dir):
     """Units bought by recipients per campaign, code and SKU."""
-    return Shop(spark, tables_dir).conversions
+    return publish_table(Shop(spark, tables_dir).conversions, "campaign_conversions")
 
 
 def converted_lines(spark, tables_dir):
@@ -360,7 +362,7 @@ def sku_daily_sales(spark, tables_dir):
 def promo_lift(spark, tables_dir):
     """Promotion lift per campaign and SKU."""
     shop = Shop(spark, tables_dir, store_tm=True)
-    return promotions.promo_lift(shop.period_sales(), shop.schedule)
+    return publish_table(promotions.promo_lift(shop.period_sales(), shop.schedule), "promo_lift")
 
 
 def promo_lift_reference(spark, tables_dir):
@@ -384,7 +386,7 @@ def customer_stats(spark, tables_dir):
 
 def customer_master(spark, tables_dir):
     """The customer master."""
-    return Shop(spark, tables_dir, store_tm=True).customer_master
+    return publish_table(Shop(spark, tables_dir, store_tm=True).customer_master, "customer_master")
 
 
 def identity_conflicts(spark, tables_dir):
@@ -405,7 +407,7 @@ def identity_clusters(spark, tables_dir):
 # --- basket jobs ----------------------------------------------------------
 def basket_rules(spark, tables_dir):
     """Co-purchase rules between categories."""
-    return Shop(spark, tables_dir).rules
+    return publish_table(Shop(spark, tables_dir).rules, "basket_rules")
 
 
 def basket_rules_family(spark, tables_dir):
@@ -426,8 +428,10 @@ def strong_rules(spark, tables_dir):
 
 
 def cross_sell_gaps(spark, tables_dir):
-    """Cross-sell offers."""
-    return Shop(spark, tables_dir, store_tm=True).gaps
+    """Cross-sell offers; the category rules behind them are published as ``basket_rules``."""
+    shop = Shop(spark, tables_dir, store_tm=True)
+    shop.rules = publish_table(shop.rules, "basket_rules")
+    return publish_table(shop.gaps, "cross_sell_gaps")
 
 
 def offers_by_province(spark, tables_dir):
@@ -444,7 +448,7 @@ def frequent_category_sets(spark, tables_dir):
 # --- series jobs ----------------------------------------------------------
 def daily_sales_series(spark, tables_dir):
     """Gap-free daily revenue with live campaign counts."""
-    return timeseries.daily_sales_series(Shop(spark, tables_dir, store_tm=True).tagged)
+    return publish_table(timeseries.daily_sales_series(Shop(spark, tables_dir, store_tm=True).tagged), "daily_sales_series")
 
 
 def tagged_revenue_share(spark, tables_dir):
@@ -464,27 +468,22 @@ def monthly_category_revenue(spark, tables_dir):
 
 
 # --- master tables --------------------------------------------------------
-def master_tables_refresh(spark, tables_dir, out_root: str | None = None):
-    """Write the transaction master, concise calendar, tagged sales and conversions.
+def master_tables_refresh(spark, tables_dir):
+    """Publish the transaction master, concise calendar, tagged sales and conversions.
 
-    Tables go to ``out_root`` (a fresh folder under the scratch root by
-    default), each replacing its earlier version. Returns one row per table
-    with its row count, read back from what was written.
+    Each replaces its earlier version. Returns one row per table with its row
+    count, read back from what was written.
     """
     from shoplytics.plans.refresh import refresh_master_tables
 
     shop = Shop(spark, tables_dir, store_tm=True)
-    root = out_root or fresh_folder(spark, "master-tables")
-    return refresh_master_tables(
-        spark,
-        {
-            "transaction_master": shop.tm,
-            "campaign_calendar": shop.calendar,
-            "tag_sales": shop.tagged,
-            "campaign_conversions": shop.conversions,
-        },
-        root,
-    )
+    tables = {
+        "transaction_master": shop.tm,
+        "campaign_calendar": shop.calendar,
+        "tag_sales": shop.tagged,
+        "campaign_conversions": shop.conversions,
+    }
+    return refresh_master_tables(spark, tables)
 
 
 def customer_cohorts(spark, tables_dir):

@@ -178,8 +178,7 @@ def recipient_uplift(tm: DataFrame, calendar: DataFrame, audience_long: DataFram
 def code_redemptions(headers: DataFrame, schedule: DataFrame) -> DataFrame:
     """Orders using each campaign's promo code inside and outside its live days.
 
-    Codes match trimmed and upper-cased. The schedule is the small, fixed-size
-    side and is broadcast after a size check.
+    Codes match trimmed and upper-cased. A campaign without a name is reported too.
     """
     coded = schedule.where(F.col("code") != "UNKNOWN").select(
         "campaign", "code", "start_date", "end_date", F.upper(F.trim(F.col("code"))).alias("_code")
@@ -193,13 +192,13 @@ def code_redemptions(headers: DataFrame, schedule: DataFrame) -> DataFrame:
     used = orders.join(coded, "_code")
     live = (F.col("_day") >= F.col("start_date")) & (F.col("_day") <= F.col("end_date"))
     live = F.coalesce(live, F.lit(False))
-    g = used.groupBy("campaign").agg(
+    g = used.groupBy(F.col("campaign").alias("_of")).agg(
         F.sum(F.when(live, 1).otherwise(0)).alias("orders_live"),
         F.sum(F.when(live, 0).otherwise(1)).alias("orders_outside"),
         F.sum(F.when(live, F.col("discount_amount"))).alias("discount_live"),
         F.sum(F.when(~live, F.col("discount_amount"))).alias("discount_outside"),
     )
-    out = coded.select("campaign", "code").join(g, "campaign", "left")
+    out = coded.select("campaign", "code").join(g, F.col("campaign").eqNullSafe(F.col("_of")), "left")
     zero_money = F.lit(0).cast("decimal(38,2)")
     return out.select(
         "campaign",

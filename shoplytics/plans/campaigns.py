@@ -54,13 +54,12 @@ def campaign_schedule(campaigns: DataFrame, default_days: int = DEFAULT_EXTRA_DA
 
     Rows whose start does not parse are dropped; a missing or unreadable end
     is start + ``default_days``. A name entered twice keeps the row with the
-    smallest (start, end, code), nulls last. ``audience_size`` is the trimmed
+    smallest (start, end, code), nulls last; campaigns without a name count as
+    one name. ``audience_size`` is the trimmed
     text when it is only digits, else -1. ``span_days`` = end - start;
     ``live_days`` = span + 1, or 0 for a reversed range.
     """
-    parsed = _parsed_campaigns(campaigns, default_days).where(
-        F.col("_start").isNotNull() & F.col("campaign").isNotNull() & (F.col("campaign") != "")
-    )
+    parsed = _parsed_campaigns(campaigns, default_days).where("_start is not null")
     size_text = F.trim(F.col("audience_size"))
     audience = F.when(size_text.rlike("^[0-9]+$"), size_text.try_cast("bigint"))
     rows = parsed.select(

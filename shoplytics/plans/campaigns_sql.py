@@ -17,7 +17,7 @@ sched_parsed AS (
 sched_rows AS (
     SELECT campaign, s AS start_date, coalesce(e, s + 7) AS end_date, code, content,
            CASE WHEN regexp_full_match(trim(audience_size), '[0-9]+') THEN try_cast(trim(audience_size) AS BIGINT) END AS _aud
-    FROM sched_parsed WHERE s IS NOT NULL AND campaign IS NOT NULL AND campaign <> ''
+    FROM sched_parsed WHERE s IS NOT NULL
 ),
 schedule AS (
     SELECT campaign, start_date, end_date, coalesce(code, 'UNKNOWN') AS code, coalesce(content, 'UNKNOWN') AS content,

@@ -5,22 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shoplytics.sources.sinks import write_table
+from shoplytics.sources.sinks import publish_table
 
 REFRESH_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
 )
 
 
-def refresh_master_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each table under ``root``, replacing earlier versions; return row counts.
+def refresh_master_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Publish each table under its name, replacing earlier versions; return row counts.
 
     Counts are taken from the written files, so they describe exactly what a
     reader of the tables will see.
     """
-    counts = []
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_table(df, path)
-        counts.append((name, spark.read.parquet(path).count()))
+    counts = [(name, publish_table(df, name).count()) for name, df in tables.items()]
     return spark.createDataFrame(counts, REFRESH_SCHEMA)

@@ -64,3 +64,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
         writer.option("header", True).option("escape", '"').csv(path)
     else:
         writer.format(fmt).save(path)
+
+
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the current version of the catalog table ``name``; return what was written.
+
+    Each version gets its own folder below ``spark.sql.warehouse.dir``, and the
+    table is pointed at it once it is complete. So readers never see half a
+    table, a failed run leaves the last version in place, and results read
+    earlier stay valid. Older versions are kept until their owner removes them.
+    """
+    spark = df.sparkSession
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}_versions/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.read.parquet(path)

@@ -19,10 +19,11 @@ def test_schedule_and_days_hand_worked(spark):
             ("C", "2021-03-10", "2021-03-08", "c1", "sms", " 40 "),
             ("D ", "2021-04-01", "2021-04-03", "d2", "sms", "7"),
             ("D", "2021-04-01", "2021-04-02", "d1", "sms", "7"),
+            (None, "2021-05-01", "2021-05-01", "n1", "sms", "7"),
         ],
     )
     sched = {r["campaign"]: r for r in campaigns.campaign_schedule(sheet).collect()}
-    assert sorted(sched) == ["A", "C", "D"]
+    assert set(sched) == {"A", "C", "D", None} and sched[None]["code"] == "n1"
     assert sched["A"]["end_date"] == dt.date(2021, 3, 8) and sched["A"]["live_days"] == 8
     assert sched["A"]["audience_size"] == -1 and sched["C"]["audience_size"] == 40
     assert sched["C"]["live_days"] == 0 and sched["C"]["span_days"] == -2

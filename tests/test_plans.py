@@ -21,7 +21,7 @@ def test_no_python_and_no_cartesian(spark, tables_dir, name):
 
 
 def test_transaction_master_shuffles_export_once(spark, tables_dir):
-    plan = _plan(jobs.transaction_master(spark, tables_dir))
+    plan = _plan(jobs.Shop(spark, tables_dir).tm)
     assert plan.count("Exchange hashpartitioning(order_name") == 1
     assert "SortMergeJoin" not in plan
 
