@@ -12,9 +12,10 @@ Such a group holds one row per distinct fingerprint and at most as many as a
 ball has values (2,081 for a distance of 4), however many documents are copies.
 
 A ball is large, so fingerprints without any possible partner are set aside
-first. Cut into ``max_distance + 4`` blocks, two linked fingerprints have at
-least four blocks in common; one that shares no four blocks with another
-fingerprint has no link.
+first. Cut into ``max_distance + n`` blocks, two linked fingerprints have at
+least ``n`` blocks in common. Only fingerprints that agree with another one in
+three blocks of neighbouring bits, and with one of these also in two blocks of
+bits spread over the whole, emit their ball.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from shoplytics.llm.components import components
 from shoplytics.llm.storage import stored
 
 BITS = 64
-SHARED_BLOCKS = 4
+NEIGHBOURING_SHARED = 3
+SPREAD_SHARED = 2
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
@@ -67,24 +69,40 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     return docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
-def _block_keys(max_distance: int) -> str:
-    """SQL array with one hash for each choice of shared blocks."""
-    count = max_distance + SHARED_BLOCKS
-    edges = [BITS * k // count for k in range(count + 1)]
-    masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:], strict=False)]
-    keys = []
-    for k, chosen in enumerate(combinations(masks, SHARED_BLOCKS)):
-        mask = sum(chosen)
-        signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
-        keys.append(f"xxhash64({k}, fingerprint & {signed}L)")
-    return f"array({', '.join(keys)})"
+def _cuts(max_distance: int) -> list[list[int]]:
+    """Masks of the blocks of neighbouring bits, and of those of bits spread over the whole fingerprint."""
+    near, spread = max_distance + NEIGHBOURING_SHARED, max_distance + SPREAD_SHARED
+    return [
+        [sum(1 << bit for bit in range(BITS) if bit * near // BITS == k) for k in range(near)],
+        [sum(1 << bit for bit in range(k, BITS, spread)) for k in range(spread)],
+    ]
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _agreement_keys(blocks: list[int], max_distance: int) -> str:
+    """SQL array with a hash of ``key`` and the chosen bits for each choice of blocks in which linked fingerprints can agree."""
+    masks = map(sum, combinations(blocks, len(blocks) - max_distance))
+    return f"array({', '.join(f'xxhash64(key, {k}, fingerprint & {_signed(mask)}L)' for k, mask in enumerate(masks))})"
+
+
+def with_possible_partner(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The distinct fingerprints that may have another one within ``max_distance`` bits; none that has one is missing."""
+    keyed = prints.select("fingerprint", F.lit(0).cast("long").alias("key"))
+    for blocks in _cuts(max_distance):
+        keyed = keyed.select("fingerprint", F.explode(F.expr(_agreement_keys(blocks, max_distance))).alias("key"))
+        shared = keyed.groupBy("key").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
+        keyed = stored(keyed.join(stored(shared.select("key"), "shared-blocks"), "key", "left_semi"), "partnered")
+    return keyed.select("fingerprint").distinct()
 
 
 def _ball(radius: int) -> str:
     """SQL array with every mask of at most ``radius`` set bits, as signed longs."""
     masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(BITS), n)]
     lowest = -(1 << (BITS - 1))
-    signed = [m + 2 * lowest if m >> (BITS - 1) else m for m in masks]
+    signed = map(_signed, masks)
     return f"array({', '.join(f'{m + 1}L - 1L' if m == lowest else f'{m}L' for m in signed)})"
 
 
@@ -96,9 +114,7 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     if max_distance not in (2, 4):
         raise ValueError("max_distance must be 2 or 4: an even ball keeps all its members within the distance")
-    keyed = prints.select("fingerprint", F.explode(F.expr(_block_keys(max_distance))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
-    partnered = stored(keyed.join(shared.select("key"), "key", "left_semi").select("fingerprint").distinct(), "simhash")
+    partnered = stored(with_possible_partner(prints, max_distance), "simhash")
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows make many: they need as many tasks
     variants = partnered.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.expr(_ball(max_distance // 2))).alias("mask")).select(
         "fingerprint", F.expr("fingerprint ^ mask").alias("variant")
