@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.plans import attribution, baskets, campaigns, customers, orders, products, promotions, quality, timeseries
+from shoplytics.plans import attribution, baskets, campaigns, customers, orders, prices, products, promotions, quality, refunds, timeseries
 from shoplytics.sources.sinks import fresh_folder, publish_table, write_table
 from shoplytics.sources.tables import ShopTables
 
@@ -489,3 +489,42 @@ def master_tables_refresh(spark, tables_dir):
 def customer_cohorts(spark, tables_dir):
     """Monthly retention of customers grouped by the month of their first order."""
     return customers.customer_cohorts(Shop(spark, tables_dir).tm)
+
+
+def order_status_history(spark, tables_dir):
+    """When each order's payment and fulfilment status changed."""
+    return orders.order_status_history(ShopTables(spark, tables_dir).order_lines)
+
+
+def staff_rule_impact(spark, tables_dir):
+    """Lines, orders and revenue that each staff rule takes out."""
+    shop = Shop(spark, tables_dir)
+    path = fresh_folder(spark, "lines")
+    write_table(orders.allocate(shop.fields).select("order_name", "line_no", "email", "h_shipping_street", "revenue"), path)
+    return orders.staff_rule_impact(spark.read.parquet(path), shop.tables.staff_rules)
+
+
+def sales_after_refunds(spark, tables_dir):
+    """Sales net of refunds; refunds of no known sale are published as ``refunds_without_sale``."""
+    shop = Shop(spark, tables_dir, store_tm=True)
+    publish_table(refunds.refunds_without_sale(shop.tm, shop.tables.refunds), "refunds_without_sale")
+    return refunds.sales_after_refunds(shop.tm, shop.tables.refunds)
+
+
+def sku_price_changes(spark, tables_dir):
+    """Sales in the week before and after each list price change."""
+    shop = Shop(spark, tables_dir)
+    return prices.sku_price_changes(shop.tables.price_list, shop.sku_daily, shop.day_campaigns)
+
+
+def campaign_code_leakage(spark, tables_dir):
+    """Orders that use a campaign's code without being on its recipient list."""
+    shop = Shop(spark, tables_dir)
+    return attribution.campaign_code_leakage(shop.headers, orders.header_emails(shop.fields), shop.schedule, shop.audience)
+
+
+def campaign_return_on_spend(spark, tables_dir):
+    """Revenue that each campaign brought for what it cost."""
+    shop = Shop(spark, tables_dir, store_tm=True)
+    lift = promotions.promo_lift(shop.period_sales(), shop.schedule)
+    return attribution.campaign_return_on_spend(shop.tables.campaign_costs, shop.schedule, shop.converted, lift)

@@ -208,3 +208,63 @@ def code_redemptions(headers: DataFrame, schedule: DataFrame) -> DataFrame:
         F.coalesce(F.col("discount_live").cast("decimal(38,2)"), zero_money).alias("discount_live"),
         F.coalesce(F.col("discount_outside").cast("decimal(38,2)"), zero_money).alias("discount_outside"),
     )
+
+
+def campaign_code_leakage(headers: DataFrame, emails: DataFrame, schedule: DataFrame, audience_long: DataFrame) -> DataFrame:
+    """Orders that use a campaign's code from accounts that are not on its recipient list.
+
+    ``emails`` has the email on each order's header row. Emails are compared
+    trimmed and lower-cased, codes trimmed and upper-cased. Campaigns without a
+    code or without recipients have no row.
+    """
+    recipients = audience_long.select("campaign", F.lower(F.trim("email")).alias("account"), F.lit(True).alias("listed")).distinct()
+    coded = schedule.where("code <> 'UNKNOWN'").select("campaign", "code").join(recipients.select("campaign"), "campaign", "left_semi")
+    accounts = emails.select("order_name", F.expr("nullif(lower(trim(email)), '')").alias("account"))
+    orders = headers.select("order_name", "discount_amount", F.upper(F.trim("discount_code")).alias("used")).join(accounts, "order_name")
+    used = orders.join(coded.withColumn("used", F.upper(F.trim("code"))), "used").join(recipients, ["campaign", "account"], "left")
+    leaked = F.expr("account IS NOT NULL AND listed IS NULL")
+    per_account = used.groupBy("campaign", "account").agg(
+        F.count("*").alias("n"),
+        F.count_if(leaked).alias("leaked"),
+        F.sum(F.when(leaked, F.col("discount_amount"))).alias("discount"),
+    )
+    found = per_account.groupBy("campaign").agg(
+        F.sum("n").alias("orders"),
+        F.sum(F.when(F.col("account").isNull(), F.col("n"))).alias("guest_orders"),
+        F.sum("leaked").alias("leaked_orders"),
+        F.count_if(F.col("leaked") > 0).alias("leaked_accounts"),
+        F.sum("discount").alias("leaked_discount"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders", "guest_orders", "leaked_orders", "leaked_accounts")]
+    discount = F.coalesce("leaked_discount", F.lit(0)).cast("decimal(38,2)").alias("leaked_discount")
+    return coded.join(found, "campaign", "left").select("campaign", "code", *counts, discount)
+
+
+def campaign_return_on_spend(costs: DataFrame, schedule: DataFrame, conv_lines: DataFrame, lift: DataFrame) -> DataFrame:
+    """What each campaign cost, and the revenue of its recipients' purchases and of its promotion for each unit spent.
+
+    Campaigns without costs and costs without a known campaign are listed, too.
+    Returns are null where nothing was spent. A line that converts for several
+    campaigns counts fully for each.
+    """
+    spent = costs.groupBy(F.trim("campaign").alias("campaign")).agg(F.sum("amount").alias("spend"))
+    names = spent.select("campaign").union(schedule.select(F.trim("campaign"))).where("campaign IS NOT NULL").distinct()
+    converted = (
+        conv_lines.select(F.explode("campaigns").alias("campaign"), "revenue").groupBy("campaign").agg(F.sum("revenue").alias("converted_revenue"))
+    )
+    added = (
+        lift.select("campaign", F.expr("during_daily_rev - (pre_daily_rev + post_daily_rev) / 2").alias("a_day"))
+        .join(schedule.select("campaign", "live_days"), "campaign")
+        .groupBy("campaign")
+        .agg(F.sum(F.col("live_days") * F.col("a_day")).alias("added_revenue"))
+    )
+    found = names
+    for part in (spent, converted, added):
+        found = found.join(part, "campaign", "left")
+    found = found.select(
+        "campaign",
+        F.coalesce("spend", F.lit(0)).cast("decimal(38,2)").alias("spend"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("converted_revenue", "added_revenue")],
+    )
+    on_spend = lambda revenue: F.when(F.col("spend") > 0, F.col(revenue) / F.col("spend").cast("double"))
+    return found.select("*", on_spend("converted_revenue").alias("conversion_return"), on_spend("added_revenue").alias("lift_return"))

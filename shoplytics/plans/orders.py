@@ -24,7 +24,7 @@ take an aggregate-and-broadcast path that spreads their rows over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.categories import sql_literal
@@ -222,14 +222,19 @@ def free_flag(price: Column) -> Column:
     return F.when(F.coalesce((price >= 0) & (price < F.lit(0.01)), F.lit(False)), 1).otherwise(0)
 
 
-def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES):
-    """The staff rules as (rule_id, kind, trimmed lower-cased value), or None if too many.
+def _compared(text: str, case_sensitive: bool) -> str:
+    """SQL for a text as staff rules compare it: trimmed and, unless case matters, lower-cased."""
+    return f"trim({text})" if case_sensitive else f"lower(trim({text}))"
+
+
+def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES, case_sensitive: bool = False):
+    """The staff rules as (rule_id, kind, value to compare with), or None if too many.
 
     The list is small and of fixed size by nature; its length is checked
     before it is turned into an expression.
     """
     rows = (
-        rules.selectExpr("rule_id", "rule_kind", "lower(trim(value)) AS v")
+        rules.selectExpr("rule_id", "rule_kind", f"{_compared('value', case_sensitive)} AS v")
         .where("v IS NOT NULL")
         .limit(max_rules + 1)
         .collect()
@@ -239,15 +244,14 @@ def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES):
     return [(int(r["rule_id"]), r["rule_kind"], r["v"]) for r in rows]
 
 
-def staff_rule_sql(rule_list, email: str, street: str) -> str:
+def staff_rule_sql(rule_list, email: str, street: str, case_sensitive: bool = False) -> str:
     """SQL for the smallest rule_id of the rules a line matches, null if none.
 
     ``email_fragment``: the trimmed, lower-cased email contains the value;
     ``email``: equals it; ``shipping_street``: the order's trimmed,
     lower-cased shipping street equals it. Null text matches nothing.
     """
-    em = f"lower(trim({email}))"
-    st = f"lower(trim({street}))"
+    em, st = _compared(email, case_sensitive), _compared(street, case_sensitive)
     hits = []
     for rule_id, kind, value in rule_list:
         v = sql_literal(value)
@@ -270,6 +274,7 @@ def allocate(
     rules: DataFrame | None = None,
     shipping_fee: int = FREE_SHIPPING_FEE,
     free_method: str = FREE_SHIPPING_METHOD,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Lines priced at zero or more with their order's header fields and allocations.
 
@@ -281,7 +286,8 @@ def allocate(
     of gross, computed exactly from cents and rounded half to even.
 
     Returns the allocation columns, the header's fields prefixed ``h_`` and,
-    with ``rules``, ``staff_rule``: the smallest staff rule the line matches.
+    with ``rules``, ``staff_rule``: the smallest staff rule the line matches,
+    with ``case_sensitive`` only where case agrees, too.
     Columns are SQL expressions projected in two steps that Catalyst
     collapses into one.
     """
@@ -323,55 +329,66 @@ def allocate(
         f"CAST(CASE WHEN gross = 0 THEN 0 WHEN {known} THEN {actual} END AS INT) AS actual_pct",
         *[f"h_{c}" for c in _CARRIED],
     ]
-    rule_list = staff_rule_list(rules) if rules is not None else None
+    rule_list = staff_rule_list(rules, case_sensitive=case_sensitive) if rules is not None else None
     if rule_list is not None:
-        columns.append(f"{staff_rule_sql(rule_list, 'email', 'h_shipping_street')} AS staff_rule")
+        columns.append(f"{staff_rule_sql(rule_list, 'email', 'h_shipping_street', case_sensitive)} AS staff_rule")
     out = base.selectExpr(*columns)
     if rules is not None and rule_list is None:
-        out = out.join(_staff_matches_by_join(out, rules), ["order_name", "line_no"], "left")
+        smallest = staff_matches(out, rules, case_sensitive).groupBy("order_name", "line_no").agg(F.min("rule_id").alias("staff_rule"))
+        out = out.join(smallest, ["order_name", "line_no"], "left")
     return out
 
 
-def _staff_matches_by_join(allocated: DataFrame, rules: DataFrame) -> DataFrame:
-    """(order_name, line_no, staff_rule) by equi-joins, for rule lists too long to inline.
+def staff_matches(allocated: DataFrame, rules: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """Every (order_name, line_no, rule_id) where a line matches a staff rule.
 
-    Exact email and street rules join on the normalised value. Fragments join
-    every substring of each distinct email whose length is a fragment length,
-    so the work is bounded by email length, not by the number of rules.
+    Texts are trimmed and, unless ``case_sensitive``, lower-cased. Exact email
+    and street rules join on the text. Fragments join every substring of each
+    distinct email whose length is a fragment length, so the work is bounded by
+    email length, not by the number of rules.
     """
-    norm = rules.select("rule_id", "rule_kind", F.lower(F.trim(F.col("value"))).alias("_rv")).where(
-        F.col("_rv").isNotNull()
-    )
-    keyed = allocated.select(
-        "order_name",
-        "line_no",
-        F.lower(F.trim(F.col("email"))).alias("_em"),
-        F.lower(F.trim(F.col("h_shipping_street"))).alias("_st"),
-    )
-    exact = keyed.join(norm.where(F.col("rule_kind") == "email"), F.col("_em") == F.col("_rv")).select(
-        "order_name", "line_no", "rule_id"
-    )
-    streets = keyed.join(norm.where(F.col("rule_kind") == "shipping_street"), F.col("_st") == F.col("_rv")).select(
-        "order_name", "line_no", "rule_id"
-    )
-    frags = norm.where(F.col("rule_kind") == "email_fragment").withColumn("_len", F.length("_rv"))
-    lengths = frags.select("_len").distinct()
-    emails = keyed.select("_em").where(F.col("_em").isNotNull()).distinct()
+    text = F.trim if case_sensitive else lambda c: F.lower(F.trim(c))
+    norm = rules.select("rule_id", "rule_kind", text("value").alias("_rv")).where("_rv IS NOT NULL")
+    keyed = allocated.select("order_name", "line_no", text("email").alias("_em"), text("h_shipping_street").alias("_st"))
+    hit = ["order_name", "line_no", "rule_id"]
+    exact = keyed.join(norm.where("rule_kind = 'email'"), F.col("_em") == F.col("_rv")).select(*hit)
+    streets = keyed.join(norm.where("rule_kind = 'shipping_street'"), F.col("_st") == F.col("_rv")).select(*hit)
+    frags = norm.where("rule_kind = 'email_fragment'").withColumn("_len", F.length("_rv"))
     subs = (
-        emails.join(lengths, F.length("_em") >= F.col("_len"))
-        .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_em") - F.col("_len") + 1)))
-        .select("_em", F.expr("substring(_em, _pos, _len)").alias("_rv"))
+        keyed.select("_em")
         .distinct()
+        .join(frags.select("_len").distinct(), F.length("_em") >= F.col("_len"))
+        .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_em") - F.col("_len") + 1)))
+        .selectExpr("_em", "substring(_em, _pos, _len) AS _rv")
     )
-    email_rules = subs.join(frags.select("_rv", "rule_id"), "_rv").groupBy("_em").agg(
-        F.min("rule_id").alias("rule_id")
+    email_rules = subs.join(frags.select("_rv", "rule_id"), "_rv").select("_em", "rule_id").distinct()
+    return exact.unionByName(streets).unionByName(keyed.join(email_rules, "_em").select(*hit))
+
+
+def staff_rule_impact(allocated: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each staff rule takes out of the customer figures, also if that is nothing.
+
+    A line counts for every rule that it matches. ``only_lines`` would return
+    without the rule; ``exact_case_lines`` match when case matters.
+    """
+    lines = allocated.where("email IS NOT NULL")
+    hits = staff_matches(lines, rules)
+    taken = (
+        hits.join(lines.select("order_name", "line_no", "revenue"), ["order_name", "line_no"])
+        .groupBy("rule_id", "order_name")
+        .agg(F.count("*").alias("n"), F.sum("revenue").alias("revenue"))
+        .groupBy("rule_id")
+        .agg(F.sum("n").alias("lines"), F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
     )
-    frag_hits = keyed.join(email_rules, "_em").select("order_name", "line_no", "rule_id")
-    return (
-        exact.unionByName(streets)
-        .unionByName(frag_hits)
-        .groupBy("order_name", "line_no")
-        .agg(F.min("rule_id").cast("bigint").alias("staff_rule"))
+    alone = hits.groupBy("order_name", "line_no").agg(F.count("*").alias("n"), F.min("rule_id").alias("rule_id")).where("n = 1")
+    only = alone.groupBy("rule_id").agg(F.count("*").alias("only_lines"))
+    exact = staff_matches(lines, rules, case_sensitive=True).groupBy("rule_id").agg(F.count("*").alias("exact_case_lines"))
+    found = rules.select("rule_id", "rule_kind", "value")
+    for part in (taken, only, exact):
+        found = found.join(part, "rule_id", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return found.select(
+        "rule_id", "rule_kind", "value", count("lines"), count("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"), count("only_lines"), count("exact_case_lines")
     )
 
 
@@ -444,3 +461,29 @@ def sku_net_revenue(tm: DataFrame) -> DataFrame:
             F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
         )
     )
+
+
+def header_emails(fields: DataFrame) -> DataFrame:
+    """The email on each order's header row."""
+    return fields.where("line_no = _h.line_no").select("order_name", "email")
+
+
+def order_status_history(order_lines: DataFrame) -> DataFrame:
+    """Periods of unchanged payment and fulfilment status per order, over all its exports.
+
+    The lowest line of an export carries the order's status. A status that comes
+    back later starts a new period; the last one has no end.
+    """
+    exports = order_lines.groupBy("order_name", "exported_at").agg(
+        F.min_by(F.struct("financial_status", "fulfillment_status"), "line_no").alias("state")
+    )
+    in_time = Window.partitionBy("order_name").orderBy("exported_at")
+    changed = F.lag("state").over(in_time).eqNullSafe(F.col("state"))
+    periods = (
+        exports.withColumn("starts", F.when(changed, 0).otherwise(1))
+        .withColumn("period", F.sum("starts").over(in_time))
+        .groupBy("order_name", "period")
+        .agg(F.min("exported_at").alias("valid_from"), F.first("state").alias("state"), F.count("*").alias("exports"))
+    )
+    ends = F.lead("valid_from").over(Window.partitionBy("order_name").orderBy("valid_from"))
+    return periods.select("order_name", "valid_from", ends.alias("valid_to"), "state.financial_status", "state.fulfillment_status", "exports")

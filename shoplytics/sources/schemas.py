@@ -102,10 +102,47 @@ STAFF_RULES_SCHEMA = T.StructType(
     ]
 )
 
+# The refund export: one row per refund of an order line.
+REFUNDS_SCHEMA = T.StructType(
+    [
+        _field("refund_id", T.LongType()),
+        _field("order_name", T.StringType()),
+        _field("line_no", T.IntegerType()),
+        _field("quantity", T.LongType()),
+        _field("amount", T.DecimalType(18, 2)),
+        _field("refunded_at", T.TimestampNTZType()),
+        _field("reason", T.StringType()),
+    ]
+)
+
+# Booked marketing costs in the shop's home currency.
+CAMPAIGN_COSTS_SCHEMA = T.StructType(
+    [
+        _field("cost_id", T.LongType()),
+        _field("campaign", T.StringType()),
+        _field("booked_on", T.DateType()),
+        _field("kind", T.StringType()),
+        _field("amount", T.DecimalType(18, 2)),
+    ]
+)
+
+# List prices: each holds from its first day until the SKU's next one.
+PRICE_LIST_SCHEMA = T.StructType(
+    [
+        _field("sku", T.StringType()),
+        _field("valid_from", T.DateType()),
+        _field("unit_price", T.DecimalType(18, 2)),
+        _field("entered_at", T.TimestampNTZType()),
+    ]
+)
+
 SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "campaigns": CAMPAIGNS_SCHEMA,
     "campaign_audience": CAMPAIGN_AUDIENCE_SCHEMA,
     "campaign_products": CAMPAIGN_PRODUCTS_SCHEMA,
     "staff_rules": STAFF_RULES_SCHEMA,
+    "refunds": REFUNDS_SCHEMA,
+    "campaign_costs": CAMPAIGN_COSTS_SCHEMA,
+    "price_list": PRICE_LIST_SCHEMA,
 }

@@ -91,3 +91,15 @@ class ShopTables:
     @property
     def staff_rules(self) -> DataFrame:
         return self._get("staff_rules")
+
+    @property
+    def refunds(self) -> DataFrame:
+        return self._get("refunds")
+
+    @property
+    def campaign_costs(self) -> DataFrame:
+        return self._get("campaign_costs")
+
+    @property
+    def price_list(self) -> DataFrame:
+        return self._get("price_list")
