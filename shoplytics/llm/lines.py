@@ -71,11 +71,11 @@ def within_edits(a: str, b: str, edits: int) -> str:
     return f"(abs(length({a}) - length({b})) <= {edits} and transform(array(split({a}, '')), x -> {fold})[0])"
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``place`` (id and number from 0), ``line``, ``length`` and ``key`` of every line of at least ``min_chars`` characters."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``place`` (id and number from 0), ``line``, ``length`` and ``key`` of every line that is not blank."""
     split = docs.select("id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return split.select(F.struct("id", "number").alias("place"), "line", F.length("line").alias("length")).where(
-        F.col("length") >= min_chars
+        F.col("line").rlike(r"\S")
     ).withColumn("key", F.xxhash64("line"))
 
 
@@ -136,11 +136,12 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) ->
     ``docs`` has ``id`` and ``text``. Documents are in the order of their ids.
     A line goes if the same line stands earlier, or if a near line first stands
     earlier than its own first occurrence. Lines under ``min_chars`` are too
-    short to tell and never go. Documents without such lines have no row.
+    short for a near line to say the same, so only exact repeats of them go.
+    Blank lines stay. Documents without repeated lines have no row.
     """
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     first = distinct_lines(lines)
-    links = stored(near_lines(first, max_edits), "near-lines")
+    links = stored(near_lines(first.where(F.col("length") >= min_chars), max_edits), "near-lines")
     of_a, of_b = (first.select(F.col("key").alias(k), F.col("first").alias(f"{k}_first")) for k in "ab")
     later = links.join(of_a, "a").join(of_b, "b").select(F.expr("if(a_first < b_first, b, a)").alias("key")).distinct()
     late = later.withColumn("late", F.lit(True))

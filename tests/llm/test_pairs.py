@@ -71,7 +71,7 @@ def test_near_lines_are_all_pairs_within_the_distance(spark, edits):
     base = ["".join(draw.choices("abé", k=draw.randint(4, 12))) for _ in range(40)]
     lines = sorted({x[:k] + c + x[k + d :] for x in base for k in (0, 2, 4) for c in ("", "b", "éa") for d in (0, 1)} - {""})
     lines = [x for x in lines if len(x) >= 3]
-    rows = distinct_lines(_lines(spark.createDataFrame(list(enumerate(lines)), "id long, text string"), 3))
+    rows = distinct_lines(_lines(spark.createDataFrame(list(enumerate(lines)), "id long, text string")))
     name = {r.key: r.line for r in rows.collect()}
     got = sorted(tuple(sorted((name[r.a], name[r.b]))) for r in near_lines(rows, edits).collect())
     assert got == sorted((a, b) for k, a in enumerate(lines) for b in lines[k + 1 :] if _edits(a, b) <= edits)
@@ -82,7 +82,7 @@ def test_first_line_stays_and_repeats_go(spark):
     texts = [f"{line}\nshort\nshort", f"own words that no other text has at all\n{line}", f"{line}!", None, ""]
     got = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(_table(spark, texts)).collect()}
     assert got == {
-        0: (texts[0], 0),
+        0: (f"{line}\nshort", 1),
         1: ("own words that no other text has at all", 1),
         2: ("", 1),
         3: (None, 0),
@@ -90,6 +90,12 @@ def test_first_line_stays_and_repeats_go(spark):
     }
 
 
+def test_short_lines_go_only_as_exact_repeats_and_blank_lines_stay(spark):
+    texts = ["All rights reserved.\n\n \nx", "\nAll rights reserved.\n\n \nAll rights reserved!\nx"]
+    got = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(_table(spark, texts)).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\n\n \nAll rights reserved!", 2)}
+
+
 def test_repeated_strings_match_a_count_of_all_windows(spark):
     texts = [x.encode() if x else b"" for x in _texts(3, 30, 60)]
     seen: dict[bytes, int] = {}
