@@ -1,12 +1,17 @@
-"""Passages that documents share, word for word or with small changes.
-
-Runs of ``SEED`` words are hashed, and the smallest hash of every stretch of
-``STRETCH`` runs is a seed, so that equal passages choose equal seeds. Each seed
-joins a document to the first one that has it, never all documents to each
-other. Seeds of two documents that follow in the same order form a chain; a chain
-pays for the words that it skips, and a Fenwick tree over places in the second
-document finds the best one to continue. Chains are then aligned with the words
-themselves and extended while these agree.
+"""Passages that documents share, word for word or with changed words.
+
+Every run of ``SEED`` words is a seed. A passage with enough agreement leaves a
+known number of seeds whole, so a stretch with fewer seeds that also stand
+elsewhere holds no passage, and of those in a stretch the most frequent ones,
+one fewer than that number, need no look-up: two such stretches also share a
+rarer one. This leaves out common short lines without losing a passage.
+
+Each seed first joins a document to the first one that has it. Places that no
+passage covers after that are looked up in all earlier documents. Seeds of two
+documents that follow in the same order form a chain; a chain pays for the words
+that it skips, and a Fenwick tree over places in the second document finds the
+best one to continue. Along a chain the words themselves are aligned, and the
+stretches that agree best are the passages.
 """
 
 from __future__ import annotations
@@ -22,39 +27,59 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.storage import stored
 
-SEED = 6
-STRETCH = 20
+SEED = 3
+#: Short hashes take less room in shuffles. Unequal runs that meet are told apart when their words are aligned.
+SEED_BITS = 40
 SKIP_COST = 0.02
-MARGIN = 2 * STRETCH
-WORDS_AT_ONCE = 1 << 20
+MARGIN = 100
+ANCHORS_APART = 16
 TEXTS_AT_ONCE = 500
 CUTS_AT_ONCE = 200
 
 
 def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's seeds and the word numbers at which they start."""
+    """Hashes of a text's runs of words and the word numbers at which they start."""
     words = (text or b"").lower().split()
     if len(words) < SEED:
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    digest = xxhash.xxh64_intdigest
-    one = np.fromiter(map(digest, words), np.uint64, len(words))
+    one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     runs = np.zeros(len(words) - SEED + 1, np.uint64)
     for k in range(SEED):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + one[k : k + len(runs)]
-    runs ^= runs >> np.uint64(29)
-    width = min(STRETCH, len(runs))
-    chosen = []
-    for k in range(0, len(runs) - width + 1, WORDS_AT_ONCE):
-        part = np.lib.stride_tricks.sliding_window_view(runs[k : k + WORDS_AT_ONCE + width - 1], width)
-        chosen.append(np.unique(part.argmin(axis=1) + np.arange(len(part))) + k)
-    at = np.unique(np.concatenate(chosen))
-    return runs[at].view(np.int64), at.astype(np.int32)
+    return (runs >> np.uint64(64 - SEED_BITS)).view(np.int64), np.arange(len(runs), dtype=np.int32)
+
+
+def needed(places: np.ndarray, ranks: np.ndarray, width: int, common: int) -> np.ndarray:
+    """Whether some ``width`` neighbouring places hold, besides each place, ``common - 1`` others of the same or a higher rank.
+
+    ``places`` ascend and ``ranks`` are above 0.
+    """
+    if len(places) < common:
+        return np.zeros(len(places), bool)
+    line = np.zeros(int(places[-1] - places[0]) + 2 * width, np.int64)
+    at = places - places[0] + width
+    line[at] = ranks
+    higher = lambda offset: (line[at + offset] >= ranks).astype(np.int16)
+    count = sum(higher(k) for k in range(1 - width, 1))
+    most = count.copy()
+    for k in range(1, width):
+        count += higher(k) - higher(k - width)
+        np.maximum(most, count, out=most)
+    return most >= common
+
+
+def anchors(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """The ends of each row of seeds that follow one another in both texts, and some between them."""
+    pairs = pairs[np.lexsort((pairs[:, 0], pairs[:, 0] - pairs[:, 1]))]
+    new = np.concatenate([[True], (np.diff(pairs, axis=0) != 1).any(axis=1)])
+    last = np.concatenate([new[1:], [True]])
+    return list(map(tuple, pairs[new | last | (pairs[:, 0] % ANCHORS_APART == 0)].tolist()))
 
 
 def chains(pairs: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Best chains of seeds (place in the first text, place in the second), each seed in one chain at most.
 
-    Equal passages have a seed in every stretch, so a chain is cut where two seeds lie further apart than ``MARGIN``.
+    A chain is cut where two seeds lie further apart than ``MARGIN``.
     """
     pairs = sorted(set(pairs))
     ranks = sorted({b for _, b in pairs})
@@ -92,48 +117,97 @@ def chains(pairs: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return found
 
 
-def _common(a: list, b: list) -> int:
-    """Length of the longest common subsequence of two short lists."""
-    row = [0] * (len(b) + 1)
-    for x in a:
-        last = 0
-        for j, y in enumerate(b, 1):
-            last, row[j] = row[j], last + 1 if x == y else max(row[j], row[j - 1])
-    return row[-1]
-
+def _common(a: list, b: list) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence of two short lists."""
+    both = set(a) & set(b)
+    xs, ys = ([k for k, x in enumerate(of) if x in both] for of in (a, b))
+    rows = [[0] * (len(ys) + 1)]
+    for i in xs:
+        row = [0]
+        for n, j in enumerate(ys):
+            row.append(rows[-1][n] + 1 if a[i] == b[j] else max(row[n], rows[-1][n + 1]))
+        rows.append(row)
+    found, m, n = [], len(xs), len(ys)
+    while m and n:
+        if a[xs[m - 1]] == b[ys[n - 1]]:
+            m, n = m - 1, n - 1
+            found.append((xs[m], ys[n]))
+        elif rows[m - 1][n] >= rows[m][n - 1]:
+            m -= 1
+        else:
+            n -= 1
+    return found[::-1]
 
-def align(a: list, b: list, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Start and end of the passage in each list of words, and how many words agree in order.
 
-    ``chain`` has places in ``a`` and ``b``. Words between its seeds are aligned;
-    before the first and after the last seed the passage grows while words agree.
-    """
-    (i, j), same = chain[0], 0
-    while i and j and a[i - 1] == b[j - 1]:
-        i, j = i - 1, j - 1
-    start_a, start_b = i, j
+def matches(a: list, b: list, chain: list[tuple[int, int]]) -> np.ndarray:
+    """Places of the words that agree in order along ``chain``, and up to ``MARGIN`` words before and after it."""
+    i, j = (max(0, x - MARGIN) for x in chain[0])
+    found = []
     for x, y in [*chain, (None, None)]:
+        if x is None:
+            x, y = min(len(a), i + MARGIN), min(len(b), j + MARGIN)
+        if x < i or y < j:
+            continue
+        back = 0
+        while x - back > i and y - back > j and a[x - back - 1] == b[y - back - 1]:
+            back += 1
+        found += [(i + m, j + n) for m, n in _common(a[i : x - back], b[j : y - back])]
+        found += [(x - k, y - k) for k in range(back, 0, -1)]
+        i, j = x, y
         while i < len(a) and j < len(b) and a[i] == b[j]:
-            i, j, same = i + 1, j + 1, same + 1
-        if x is not None and x >= i and y >= j:
-            same += _common(a[i:x], b[j:y])
-            i, j = x, y
-    return start_a, i, start_b, j, same
+            found.append((i, j))
+            i, j = i + 1, j + 1
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+def agreeing(found: np.ndarray, min_words: int, min_agreement: float) -> list[tuple[int, int, int, int, float]]:
+    """Start and end in each text, and agreement, of the passages in a list of matching places.
+
+    Passages begin and end with words that agree. Of all stretches of enough
+    words, the one with most agreeing words beyond the share asked for is taken
+    first, then those on both sides of it.
+    """
+    result, waiting = [], [found]
+    while waiting:
+        part = waiting.pop()
+        if len(part) < min_words * min_agreement - 1e-9:
+            continue
+        steps = np.concatenate([[0], np.cumsum(np.diff(part, axis=0).max(axis=1))])
+        for along in (steps, part[:, 0], part[:, 1]):
+            gain = np.arange(len(part)) - min_agreement * along
+            least = np.minimum.accumulate(gain)
+            upto = np.searchsorted(part[:, 0], part[:, 0] - min_words + 1, "right") - 1
+            if upto[-1] < 0:
+                break
+            end = int(np.where(upto >= 0, gain - least[upto], -np.inf).argmax())
+            start = int(gain[: upto[end] + 1].argmin())
+            (a, b), (c, d) = part[start].tolist(), (part[end] + 1).tolist()
+            agreement = (end - start + 1) / max(c - a, d - b)
+            if agreement >= min_agreement - 1e-9:
+                result.append((a, c, b, d, agreement))
+                waiting += [part[:start], part[end + 1 :]]
+                break
+    return sorted(result)
 
 
 def shared_passages(
     docs: DataFrame, min_words: int = 50, min_agreement: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row for each passage that a document shares with the first document that has its seeds.
+    """Passages that a document shares with earlier ones, the order being that of their ids.
 
     Columns: ``id``, ``other_id`` (smaller), ``start``, ``end``, ``other_start``,
     ``other_end`` (word numbers from 0, ends excluded) and ``agreement``, the
     share of words that agree in order. Passages have at least ``min_words``
-    words. Null, empty and shorter texts share nothing; rows with a null id are
-    left out, as a pair needs two names; rows that repeat an id count as one
-    document. Other columns are not read.
+    words. A passage that stands in many documents is reported with one earlier
+    document at least, not with each. Null, empty and shorter texts share
+    nothing; rows with a null id are left out, as a pair needs two names; rows
+    that repeat an id count as one document. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
+    id_type = texts.schema["id"].dataType.simpleString()
+    # A longer passage has a part of under twice the least length that agrees as well.
+    width = 2 * min_words - 1
+    common = max(1, min(n - SEED + 1 - SEED * int(n * (1 - min_agreement) + 1e-9) for n in range(min_words, width + 1)))
 
     def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -143,15 +217,40 @@ def shared_passages(
                 ids = np.repeat(some.id.to_numpy(), [len(x) for x in places])
                 yield pd.DataFrame({"id": ids, "seed": np.concatenate(hashes), "place": np.concatenate(places)})
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    found = stored(texts.mapInPandas(find_seeds, f"id {id_type}, seed long, place int"), "seeds")
+    # Hashing twice is cheaper than storing a row for each word.
+    every = texts.mapInPandas(find_seeds, f"id {id_type}, seed long, place int")
+    again = every.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1")
+    listed = every.join(again, "seed").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "seed", "times"))).alias("seeds"))
+
+    @F.pandas_udf("array<struct<place: int, seed: long>>")
+    def choose(column: pd.Series) -> pd.Series:
+        out = []
+        for some in column:
+            place, seed, times = (np.array([x[c] for x in some], np.int64) for c in ("place", "seed", "times"))
+            rank = (np.minimum(times, (1 << 38) - 1) << 24) | (seed & 0xFFFFFF)
+            keep = needed(place, rank, width - SEED + 1, common)
+            out.append([{"place": a, "seed": b} for a, b in zip(place[keep].tolist(), seed[keep].tolist(), strict=True)])
+        return pd.Series(out)
+
+    found = stored(listed.select("id", F.explode(choose("seeds")).alias("x")).select("id", "x.seed", "x.place"), "needed-seeds")
     first = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    met = found.join(first.select("seed", "first"), "seed").where("id <> first.id")
-    pairs = met.groupBy("id", F.col("first.id").alias("other_id")).agg(F.collect_list(F.struct("place", F.col("first.place").alias("other"))).alias("seeds"))
+    later = stored(found.join(first.select("seed", "first"), "seed").where("id <> first.id"), "later-seeds")
+    result = stored(_passages(texts, later.select("id", "place", F.col("first.id").alias("other_id"), F.col("first.place").alias("other")), min_words, min_agreement), "passages")
+    covered = result.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    bare = later.join(covered, "id", "left").where("spans is null or not exists(spans, s -> place >= s.start and place < s.end)")
+    others = found.select("seed", F.col("id").alias("other_id"), F.col("place").alias("other"))
+    rest = bare.join(others, "seed").where("other_id < id and other_id <> first.id").select("id", "place", "other_id", "other")
+    return result.union(_passages(texts, rest, min_words, min_agreement)).distinct()
+
+
+def _passages(texts: DataFrame, met: DataFrame, min_words: int, min_agreement: float) -> DataFrame:
+    """Passages of pairs of documents that ``met`` at a ``place`` of ``id`` and a place ``other`` of ``other_id``."""
+    pairs = met.groupBy("id", "other_id").agg(F.collect_list(F.struct("place", "other")).alias("seeds"))
 
     @F.pandas_udf("array<array<struct<place: int, other: int>>>")
     def find_chains(column: pd.Series) -> pd.Series:
-        return pd.Series([[[{"place": a, "other": b} for a, b in c] for c in chains([(s["place"], s["other"]) for s in x])] for x in column])
+        lists = (anchors(np.array([(s["place"], s["other"]) for s in x], np.int64)) for x in column)
+        return pd.Series([[[{"place": a, "other": b} for a, b in c] for c in chains(x)] for x in lists])
 
     chained = pairs.select("id", "other_id", F.posexplode(find_chains("seeds")).alias("number", "chain"))
     chained = stored(chained, "chains")
@@ -177,15 +276,16 @@ def shared_passages(
     piece = pieces.select("piece.cuts.name", "piece.cuts.side", F.struct(F.greatest(F.lit(0), "piece.cuts.start").alias("start"), "piece.words").alias("text"))
     both = piece.groupBy("name").agg(*[F.first(F.when(F.col("side") == s, F.col("text")), ignorenulls=True).alias(s) for s in ("place", "other")])
 
-    @F.pandas_udf("start int, end int, other_start int, other_end int, agreement double")
-    def aligned(batches: Iterator[tuple[pd.DataFrame, pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<start: int, end: int, other_start: int, other_end: int, agreement: double>>")
+    def aligned(batches: Iterator[tuple[pd.DataFrame, pd.DataFrame, pd.Series]]) -> Iterator[pd.Series]:
+        fields = ("start", "end", "other_start", "other_end", "agreement")
         for mine, others, chain in batches:
             rows = []
             for a, wa, b, wb, c in zip(mine["start"], mine["words"], others["start"], others["words"], chain, strict=True):
-                s, e, os, oe, same = align(wa.split(" "), wb.split(" "), [(x["place"] - a, x["other"] - b) for x in c])
-                rows.append((s + a, e + a, os + b, oe + b, same / max(e - s, oe - os, 1)))
-            yield pd.DataFrame(rows, columns=["start", "end", "other_start", "other_end", "agreement"])
+                same = matches(wa.split(" "), wb.split(" "), [(x["place"] - a, x["other"] - b) for x in c])
+                spans = agreeing(same + [a, b], min_words, min_agreement)
+                rows.append([dict(zip(fields, x, strict=True)) for x in spans])
+            yield pd.Series(rows)
 
     ready = both.join(chained.select(name, "chain"), "name")
-    result = ready.select("name.id", "name.other_id", aligned("place", "other", "chain").alias("passage")).select("id", "other_id", "passage.*")
-    return result.where((F.col("end") - F.col("start") >= min_words) & (F.col("agreement") >= min_agreement))
+    return ready.select("name.id", "name.other_id", F.explode(aligned("place", "other", "chain")).alias("passage")).select("id", "other_id", "passage.*").distinct()

@@ -121,6 +121,31 @@ def test_planted_passages_are_found_with_their_changes(spark):
     assert found[0].agreement == pytest.approx(69 / 70)
 
 
+@pytest.mark.parametrize("agreement", [0.8, 0.85, 0.9, 0.96, 1.0])
+def test_passages_are_found_however_their_changes_lie(spark, agreement):
+    draw = random.Random(agreement)
+    own = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    texts, wanted = [], set()
+    for k in range(40):
+        passage = own(draw.randint(50, 130))
+        changes = int(len(passage) * (1 - agreement) + 1e-9)
+        places = [5 * n + 2 for n in range(changes)] if k % 2 else draw.sample(range(1, len(passage) - 1), changes)
+        changed = [own(1)[0] if n in places else x for n, x in enumerate(passage)]
+        texts += [own(30) + passage + own(9), own(12) + changed + own(40)]
+        wanted.add((2 * k + 1, 2 * k))
+    found = shared_passages(_table(spark, [" ".join(x) for x in texts])).collect()
+    assert {(r.id, r.other_id) for r in found} == wanted
+    assert all(r.end - r.start >= 50 and r.agreement >= 0.8 - 1e-9 for r in found)
+
+
+def test_earlier_short_quotes_do_not_hide_a_longer_passage(spark):
+    own = lambda name, n: [f"{name}{k}" for k in range(n)]
+    passage = own("p", 66)
+    texts = [own("a", 60) + passage[:45], passage[21:] + own("b", 60), own("c", 9) + passage, passage + own("d", 9)]
+    found = shared_passages(_table(spark, [" ".join(x) for x in texts])).collect()
+    assert [(r.id, r.other_id, r.start, r.end, r.other_start, r.other_end) for r in found] == [(3, 2, 0, 66, 9, 75)]
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).isEmpty()
