@@ -11,6 +11,10 @@ to one with a count. In what remains, each task sorts the suffixes at which a
 string starts: multikey quicksort, eight bytes at a time, to a shallow depth, then
 a blind trie for each group that still agrees. Suffixes that meet in a leaf of
 a trie agree over the whole length.
+
+A short line with other surroundings in each document puts very many different
+blocks under one piece. Such blocks are not sorted in one task: each string gets
+a hash of its own, and equal hashes are counted across all tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ SHALLOW = 32
 STARTS_AT_ONCE = 60_000
 TEXTS_AT_ONCE = 500
 BROADCAST_ROWS = 200_000
+BYTES_AT_ONCE = 4 << 20
+SORTED_TOGETHER = 5_000
 FACTOR = 0xD6E8FEB86659FD93
 
 
@@ -156,31 +162,63 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     candidates = stored(cuts.join(again, "piece"), "text-blocks")
     distinct = candidates.groupBy("piece", "whole").agg(F.count("*").alias("times"), F.min(F.struct("id", "first", "last")).alias("at"))
     distinct = stored(distinct, "distinct-blocks")
-    varied = distinct.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1").select("piece")
-    wanted = distinct.join(varied, "piece").groupBy("at.id").agg(F.collect_list(F.struct("piece", "whole", "at.first", "at.last")).alias("cuts"))
+    varied = distinct.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    varied = varied.select("piece", (F.col("kinds") > SORTED_TOGETHER).alias("crowded"))
+    wanted = distinct.join(varied, "piece").groupBy("at.id").agg(F.collect_list(F.struct("piece", "whole", "at.first", "at.last", "crowded")).alias("cuts"))
     wanted = stored(wanted.withColumnRenamed("id", "of"), "wanted-blocks")
 
     @F.pandas_udf("array<binary>")
     def cut_out(column: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([[x[c["first"] : c["last"] + length] for c in some] for x, some in zip(column, cuts, strict=True)])
 
-    hinted = broadcast_if_small(wanted, BROADCAST_ROWS)
-    pieces = texts.join(hinted, texts.id == hinted.of).select(F.explode(F.arrays_zip("cuts", cut_out("text", "cuts").alias("bytes"))).alias("x"))
-    pieces = pieces.select("x.cuts.piece", "x.cuts.whole", "x.bytes")
+    def pieces(which: str) -> DataFrame:
+        some = wanted.withColumn("cuts", F.expr(f"filter(cuts, c -> {which})")).where("size(cuts) > 0")
+        hinted = broadcast_if_small(some, BROADCAST_ROWS)
+        found = texts.join(hinted, texts.id == hinted.of).select(F.explode(F.arrays_zip("cuts", cut_out("text", "cuts").alias("bytes"))).alias("x"))
+        return found.select("x.cuts.piece", "x.cuts.whole", "x.bytes")
 
-    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches) or [pd.DataFrame({"whole": [], "bytes": []})])
-        if rows.empty:
-            return
+    def sort_some(rows: pd.DataFrame) -> pd.DataFrame:
         sizes = rows.bytes.map(len).to_numpy()
         offsets = np.cumsum(sizes) - sizes
         counts = sizes - length + 1
         starts = np.repeat(offsets - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         flags = np.split(repeated_starts(b"".join(rows.bytes), starts, length), np.cumsum(counts)[:-1])
-        yield pd.DataFrame({"piece": rows.piece, "whole": rows.whole, "runs": [_runs(x) for x in flags]})
+        return pd.DataFrame({"piece": rows.piece.to_numpy(), "whole": rows.whole.to_numpy(), "runs": [_runs(x) for x in flags]})
+
+    def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for rows in batches:
+            if rows.empty:
+                continue
+            waiting.append(rows)
+            size += int(rows.bytes.map(len).sum())
+            if size >= BYTES_AT_ONCE:
+                rows = pd.concat(waiting)
+                unfinished = rows.piece == rows.piece.iloc[-1]
+                if not unfinished.all():
+                    yield sort_some(rows[~unfinished])
+                waiting = [rows[unfinished]]
+                size = int(waiting[0].bytes.map(len).sum())
+        if waiting:
+            yield sort_some(pd.concat(waiting))
+
+    def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for k in range(0, len(rows), TEXTS_AT_ONCE):
+                some = rows.iloc[k : k + TEXTS_AT_ONCE]
+                counts = some.bytes.map(len).to_numpy() - length + 1
+                hashes = [xxhash.xxh64_intdigest(x[s : s + length]) - (1 << 63) for x, n in zip(some.bytes, counts, strict=True) for s in range(n)]
+                starts = np.concatenate([np.arange(n) for n in counts])
+                yield pd.DataFrame({"piece": np.repeat(some.piece.to_numpy(), counts), "whole": np.repeat(some.whole.to_numpy(), counts), "start": starts, "string": np.array(hashes, np.int64)})
 
     runs = "array<struct<first: long, last: long>>"
-    ordered = stored(pieces.repartition(tasks, "piece").mapInPandas(sort, f"piece long, whole long, runs {runs}"), "sorted-blocks")
+    dealt = pieces("not c.crowded").repartition(tasks, "piece").sortWithinPartitions("piece")
+    ordered = stored(dealt.mapInPandas(sort, f"piece long, whole long, runs {runs}"), "sorted-blocks")
+    if not wanted.where("exists(cuts, c -> c.crowded)").isEmpty():
+        strings = stored(pieces("c.crowded").mapInPandas(hash_strings, "piece long, whole long, start long, string long"), "block-strings")
+        twice = strings.groupBy("piece", "string").agg(F.count("*").alias("times")).where("times > 1").select("piece", "string")
+        met = strings.join(twice, ["piece", "string"]).groupBy("piece", "whole")
+        ordered = ordered.union(met.agg(F.collect_list(F.struct(F.col("start").alias("first"), F.col("start").alias("last"))).alias("runs")))
     every = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("at.last") - F.col("at.first")).alias("last")))
     verdicts = distinct.join(ordered, ["piece", "whole"], "left").select("piece", "whole", F.when(F.col("times") > 1, every).otherwise(F.col("runs")).alias("runs"))
     hits = candidates.join(verdicts.where("size(runs) > 0"), ["piece", "whole"]).select("id", "first", F.explode("runs").alias("run"))

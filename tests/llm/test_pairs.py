@@ -9,10 +9,12 @@ import re
 import pytest
 import xxhash
 
+from shoplytics.llm import substrings
 from shoplytics.llm.components import components
 from shoplytics.llm.lines import _lines, distinct_lines, near_lines, without_repeated_lines
 from shoplytics.llm.passages import shared_passages
 from shoplytics.llm.simhash import near_duplicates
+from shoplytics.llm.storage import stored
 from shoplytics.llm.substrings import without_repeated_strings
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan yew Été Über 12 #".split()
@@ -96,7 +98,10 @@ def test_short_lines_go_only_as_exact_repeats_and_blank_lines_stay(spark):
     assert got == {0: (texts[0], 0), 1: ("\n\n \nAll rights reserved!", 2)}
 
 
-def test_repeated_strings_match_a_count_of_all_windows(spark):
+@pytest.mark.parametrize(("together", "at_once"), [(5_000, 4 << 20), (5_000, 1), (2, 1)])
+def test_repeated_strings_match_a_count_of_all_windows(spark, monkeypatch, together, at_once):
+    monkeypatch.setattr(substrings, "SORTED_TOGETHER", together)
+    monkeypatch.setattr(substrings, "BYTES_AT_ONCE", at_once)
     texts = [x.encode() if x else b"" for x in _texts(3, 30, 60)]
     seen: dict[bytes, int] = {}
     for x in texts:
@@ -121,6 +126,17 @@ def test_planted_passages_are_found_with_their_changes(spark):
     assert found[0].agreement == pytest.approx(69 / 70)
 
 
+def test_blocks_around_a_common_line_are_not_sorted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SORTED_TOGETHER", 10)
+    most = []
+    monkeypatch.setattr(substrings, "stored", lambda df, purpose: most.append((purpose, kept := stored(df, purpose))) or kept)
+    line = "the same line of forty-five bytes in each text"
+    texts = [f"{hashlib.sha512(b'%d' % k).hexdigest()}{line}{hashlib.sha512(b'-%d' % k).hexdigest()}" for k in range(40)]
+    assert not any(r.removed for r in without_repeated_strings(_table(spark, texts), length=60).collect())
+    sorted_blocks = next(df for purpose, df in most if purpose == "sorted-blocks")
+    assert all(r["count"] <= 10 for r in sorted_blocks.groupBy("piece").count().collect())
+
+
 @pytest.mark.parametrize("agreement", [0.8, 0.85, 0.9, 0.96, 1.0])
 def test_passages_are_found_however_their_changes_lie(spark, agreement):
     draw = random.Random(agreement)
