@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontamination, language, lines, mixing, passages, quality, simhash, substrings, toxicity
+from shoplytics.llm import decontamination, language, lines, mixing, negatives, passages, prefixes, quality, sharding, simhash, substrings, toxicity
 from shoplytics.sources.tables import table_path
 
 
@@ -106,3 +106,35 @@ def repeated_string_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select(
         F.col("id").alias("doc_id"), "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def shard_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in 24 shuffled shards of equal row counts, with its size and checksum."""
+    docs = _table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    sizes = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffled_shards(sizes, shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every 50th vector: three rows of other labels for each of its five best positives."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0, positives=5, negatives=3, low=50, high=95)
+
+
+def shared_prefix_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of common conversation beginnings, with a digest of the conversations that end at each node."""
+    blocks = prefixes.conversation_blocks(turns, conversations)
+    tree = prefixes.prefix_tree(blocks)
+    ends = prefixes.digests_of_endings(prefixes.ending_conversations(blocks))
+    return tree.join(ends, ["x", "y"], "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
