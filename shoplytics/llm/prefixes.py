@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.running import running_sums, running_xors
+from shoplytics.llm.running import in_pieces, running_sums, running_xors
 from shoplytics.llm.storage import stored
 
 WIDTH = 4  # turns of a block
@@ -32,44 +32,39 @@ def conversation_blocks(turns: DataFrame, conversations: DataFrame | None = None
     """A stored table with a row for each conversation and ``WIDTH`` turns: what the other functions here work on.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; more columns are
-    ignored. Turns are ordered by ``turn``, null first, and equal numbers by role
-    and text hashes. A null role or text is an empty one. Rows without
+    ignored. Turns are ordered by ``turn``, null first, and equal numbers by
+    hashes of role and text. A null role or text is an empty one. Rows without
     ``conv_id`` are left out; repeated rows are repeated turns. ``conversations``
-    may name further ids (``conv_id``), of conversations without turns.
+    may name ids (``conv_id``) of conversations that perhaps have no turns.
 
     A turn's id is made of two 64-bit hashes of its place, role and text. A
     node's key is the exclusive or of its turns' ids.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    hashed = turns.where("conv_id is not null").select(
+    hashed = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        F.coalesce(F.col("turn").isNotNull(), F.lit(False)).alias("numbered"),
+        F.col("turn").isNotNull().cast("int").alias("kind"),
         F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn"),
         F.xxhash64(role, text).alias("x"),
         F.xxhash64(F.lit(1), text, role).alias("y"),
         F.octet_length(text).cast("long").alias("bytes"),
         F.lit(1).cast("long").alias("one"),
     )
-    placed = running_sums(stored(hashed, "turns"), ["conv_id"], ["numbered", "turn", "x", "y"], {"place": "one", "upto": "bytes"})
-    turn = F.struct(F.xxhash64("place", "x", "y").alias("x"), F.xxhash64("y", "x", "place").alias("y"), "bytes")
+    if conversations is not None:  # a row that is no turn, before all turns
+        start = {f.name: F.lit(-1 if f.name == "kind" else 0).cast(f.dataType).alias(f.name) for f in hashed.schema}
+        hashed = hashed.union(conversations.select(F.col("conv_id").cast("long"), *[c for n, c in start.items() if n != "conv_id"]))
+    by = ["conv_id"], ["kind", "turn", "x", "y"]
+    placed = running_sums(in_pieces(stored(hashed.where("conv_id is not null"), "turns"), *by), *by, {"place": "one", "upto": "bytes"})
+    ids = {"x": F.when(F.col("one") == 1, F.xxhash64("place", "x", "y")).otherwise(0), "y": F.when(F.col("one") == 1, F.xxhash64("y", "x", "place")).otherwise(0)}
+    keyed = running_xors(placed.withColumns(ids), ["conv_id"], ["kind", "place"], {"end_x": "x", "end_y": "y"})
+
     at = (F.col("place") - 1) % WIDTH
-    blocks = placed.groupBy("conv_id", F.expr(f"(place - 1) div {WIDTH}").alias("block")).agg(
-        *[F.max(F.when(at == i, turn)).alias(t) for i, t in enumerate(TURNS)],
-        F.max("place").alias("n_turns"),
-        F.min(F.col("upto") - F.col("bytes")).alias("bytes_before"),
+    last = F.max_by(F.struct("end_x", "end_y", F.col("upto").alias("end_bytes")), "place")
+    first = F.min_by(F.struct((F.col("end_x").bitwiseXOR(F.col("x"))).alias("above_x"), (F.col("end_y").bitwiseXOR(F.col("y"))).alias("above_y"), (F.col("upto") - F.col("bytes")).alias("bytes_before")), "place")
+    blocks = keyed.groupBy("conv_id", F.expr(f"(place - 1) div {WIDTH}").alias("block")).agg(
+        *[F.max(F.when(at == i, F.struct("x", "y", "bytes"))).alias(t) for i, t in enumerate(TURNS)], first.alias("first"), last.alias("last")
     )
-    for part in "xy":
-        blocks = blocks.withColumn(f"own_{part}", F.expr(" ^ ".join(f"coalesce({t}.{part}, 0)" for t in TURNS)))
-    keyed = running_xors(blocks, ["conv_id"], ["block"], {"end_x": "own_x", "end_y": "own_y"})
-    for part in "xy":
-        keyed = keyed.withColumn(f"above_{part}", F.col(f"end_{part}").bitwiseXOR(F.col(f"own_{part}")))
-    keyed = keyed.drop("own_x", "own_y")
-    if conversations is not None:
-        ids = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-        silent = ids.join(keyed.select("conv_id").distinct(), "conv_id", "left_anti")
-        nothing = {f.name: F.lit(None if f.name in TURNS else 0).cast(f.dataType) for f in keyed.schema if f.name != "conv_id"}
-        keyed = keyed.unionByName(silent.withColumns(nothing))
-    return stored(keyed, "conversation-blocks")
+    return stored(blocks.select("conv_id", "block", *TURNS, "first.*", "last.*"), "conversation-blocks")
 
 
 def _rolled_up(blocks: DataFrame, aggregates: str) -> DataFrame:
@@ -113,26 +108,24 @@ def prefix_tree(blocks: DataFrame) -> DataFrame:
         ),
         "nodes",
     )
-    below_root = nodes.where("depth > 0")
-    children = below_root.groupBy(F.col("up_x").alias("x"), F.col("up_y").alias("y")).agg(F.count("*").alias("n_children"))
+    children = nodes.where("depth > 0").groupBy(F.col("up_x").alias("x"), F.col("up_y").alias("y")).agg(F.count("*").alias("n_children"))
     parents = nodes.select(F.col("x").alias("up_x"), F.col("y").alias("up_y"), F.col("conv_id").alias("parent_conv_id"))
-    linked = below_root.join(parents, ["up_x", "up_y"]).unionByName(nodes.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long")))
-    linked = stored(linked.join(children, ["x", "y"], "left").fillna(0, ["n_children"]).drop("up_x", "up_y"), "linked-nodes")
-
-    owners = stored(
-        linked.groupBy("conv_id").agg(
-            F.min("path_bytes").alias("owns_from"), F.sum("bytes").alias("owned"), F.max((F.col("n_children") == 0).cast("long")).alias("owned_leaves")
-        ),
-        "owners",
+    linked = nodes.join(children, ["x", "y"], "left").join(parents, ["up_x", "up_y"])
+    linked = stored(
+        linked.select(*nodes.columns[:7], F.when(F.col("depth") > 0, F.col("parent_conv_id")).alias("parent_conv_id"), F.coalesce("n_children", F.lit(0)).alias("n_children")),
+        "linked-nodes",
     )
-    ends = blocks.groupBy("conv_id").agg(F.max(F.expr(" + ".join(["bytes_before", *[f"coalesce({t}.bytes, 0)" for t in TURNS]]))).alias("total"))
-    members = stored(ends.join(owners, "conv_id", "left").fillna(0), "members")
-    sums = "sum(total) AS total, sum(owned) AS owned, sum(owned_leaves) AS n_leaves"
-    summed = _rolled_up(blocks.join(members, "conv_id"), sums).select("x", "y", "total", "owned", "n_leaves")
-    tree = linked.join(summed, ["x", "y"]).join(owners.select("conv_id", "owns_from"), "conv_id")
+
+    # For each conversation its bytes, and of the nodes that it owns the bytes, the leaves and where they begin.
+    nothing = F.lit(0).cast("long")
+    length = blocks.select("conv_id", F.col("end_bytes").alias("total"), nothing.alias("owned"), nothing.alias("leaves"), F.lit(None).cast("long").alias("owns_from"))
+    own = linked.select("conv_id", nothing, F.col("bytes"), (F.col("n_children") == 0).cast("long"), "path_bytes")
+    members = length.union(own).groupBy("conv_id").agg(F.max("total").alias("total"), F.sum("owned").alias("owned"), F.sum("leaves").alias("leaves"), F.min("owns_from").alias("owns_from"))
+    sums = "sum(total) AS total, sum(owned) AS owned, sum(leaves) AS n_leaves, min(struct(conv_id, owns_from)).owns_from AS owns_from"
+    summed = _rolled_up(blocks.join(stored(members, "members"), "conv_id"), sums).select("x", "y", "total", "owned", "n_leaves", "owns_from")
     read = F.col("total") - F.col("n_convs") * F.col("path_bytes")
     needed = F.col("owned") - (F.col("path_bytes") - F.col("owns_from"))
-    return tree.select(
+    return linked.join(summed, ["x", "y"]).select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", (read - needed).alias("saved_bytes"), "x", "y"
     )
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.running import running_sums
+from shoplytics.llm.running import in_pieces, running_sums
 from shoplytics.llm.storage import stored
 
 
@@ -72,5 +72,6 @@ def shuffled_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         F.xxhash64(F.lit(seed), F.lit("second"), "at").alias("draw"),
         F.lit(1).cast("long").alias("one"),
     )
-    placed = running_sums(dealt, ["shard"], ["draw", "at"], {"upto": "one"})
+    by = ["shard"], ["draw", "at"]
+    placed = running_sums(in_pieces(dealt, *by), *by, {"upto": "one"})
     return placed.select(*[F.col("row")[c].alias(c) for c in columns], "shard", (F.col("upto") - 1).alias("slot"))

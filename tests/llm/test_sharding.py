@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.llm.running import running_sums, running_xors
+from shoplytics.llm.running import in_pieces, running_sums, running_xors
 from shoplytics.llm.sharding import communication_matrix, shuffled_shards
 
 
@@ -57,7 +57,8 @@ def test_seeds_shuffle_anew_and_small_tables_work(spark):
 def test_running_sums_span_pieces(spark):
     # One key holds most rows, so that its rows lie in several pieces.
     rows = spark.range(0, 4000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(-1).alias("key"), "id", (F.col("id") % 7).alias("n"))
-    summed = running_sums(rows, ["key"], ["id"], {"upto": "n"}).join(running_xors(rows, ["key"], ["id"], {"mixed": "n"}).select("id", "mixed"), "id")
+    by = ["key"], ["id"]
+    summed = running_xors(running_sums(in_pieces(rows, *by), *by, {"upto": "n"}), *by, {"mixed": "n"})
     total, mixed = Counter(), Counter()
     for r in sorted(summed.collect(), key=lambda r: r.id):
         total[r.key] += r.n
