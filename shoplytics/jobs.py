@@ -10,12 +10,13 @@ they say otherwise, and return the published rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.plans import attribution, baskets, campaigns, customers, orders, prices, products, promotions, quality, refunds, timeseries
+from shoplytics.plans import attribution, baskets, campaigns, customers, forecasts, orders, prices, products, promotions, quality, refunds, timeseries
 from shoplytics.sources.sinks import fresh_folder, publish_table, write_table
 from shoplytics.sources.tables import ShopTables
 
@@ -23,6 +24,8 @@ from shoplytics.sources.tables import ShopTables
 OVERLAP_RANGE = ("2022-06-01", "2022-08-31")
 REFERENCE_BASELINE_DAYS = 8
 UPSERT_CUT = "2023-07-01 00:00:00"
+FORECAST_FROM = dt.date(2023, 12, 3)
+REPEAT_FROM = dt.date(2023, 9, 30)
 
 
 class Shop:
@@ -528,3 +531,18 @@ def campaign_return_on_spend(spark, tables_dir):
     shop = Shop(spark, tables_dir, store_tm=True)
     lift = promotions.promo_lift(shop.period_sales(), shop.schedule)
     return attribution.campaign_return_on_spend(shop.tables.campaign_costs, shop.schedule, shop.converted, lift)
+
+
+# --- forecasts --------------------------------------------------------------
+def sku_demand_forecast(spark, tables_dir, cutoff: dt.date = FORECAST_FROM):
+    """Expected and actual daily units per SKU over the four weeks after ``cutoff``."""
+    shop = Shop(spark, tables_dir, store_tm=True)
+    return forecasts.sku_demand_forecast(shop.tm, shop.days, shop.scope, cutoff)
+
+
+def repeat_purchase_scores(spark, tables_dir, cutoff: dt.date = REPEAT_FROM):
+    """Each customer's likelihood of another order in the 90 days after ``cutoff``, and whether there was one."""
+    by_order = forecasts.customer_orders(Shop(spark, tables_dir).tm)
+    path = fresh_folder(spark, "customer-orders")
+    write_table(by_order, path)
+    return forecasts.repeat_purchase_scores(spark.read.parquet(path), cutoff)

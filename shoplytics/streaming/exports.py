@@ -23,9 +23,11 @@ JVM, with ``foreachBatch``:
 
 A replayed micro-batch overwrites its own delta folders, and the streaming
 checkpoint records the offsets, so a restart neither loses nor repeats a
-batch. The current table is the newest delta of each order; deltas are
-append-only and sized by the micro-batch, and ``compact_deltas`` folds a
-table's deltas into a snapshot when they grow numerous.
+batch. The current table is the newest delta of each order.
+
+Batches look up what is stored, so their cost would grow with the number of
+deltas. Every ``compact_every`` batches the state is therefore compacted to its
+current rows, from which later batches and readers go on (``streaming.state``).
 """
 
 from __future__ import annotations
@@ -38,16 +40,11 @@ from pyspark.sql import types as T
 
 from shoplytics.plans import attribution, orders
 from shoplytics.sources.schemas import ORDER_LINES_SCHEMA
+from shoplytics.streaming.state import HEADERS, VERSIONS, StreamState, best_headers, compact_before
 
-VERSIONS = "versions"
 LINES = "lines"
-_VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("order_name", T.StringType()),
-        T.StructField("exported_at", T.TimestampNTZType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+#: Batches after which a stream compacts its state, unless told otherwise.
+COMPACT_EVERY = 30
 
 
 def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -58,62 +55,19 @@ def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
     return reader.parquet(source_dir)
 
 
-# --- delta folders ----------------------------------------------------------
-def _delta_path(root: str, table: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{table}/batch_id={int(batch_id)}"
-
-
-def _write_delta(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_delta_path(root, table, batch_id))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _read_deltas(
-    spark: SparkSession, root: str, table: str, schema: T.StructType, before: int | None = None
-) -> DataFrame:
-    """All deltas of ``table``, or those of batches before ``before``.
-
-    A batch that runs again after a stop must not see what it wrote the first time.
-    """
-    path = f"{root.rstrip('/')}/{table}"
-    full = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], full)
-    deltas = spark.read.schema(full).parquet(path)
-    return deltas if before is None else deltas.where(F.col("batch_id") < before)
-
-
-def recorded_versions(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """Per order, the export time and batch of its newest recorded rows."""
-    versions = _read_deltas(spark, root, VERSIONS, _VERSION_SCHEMA, before)
-    return versions.groupBy("order_name").agg(
-        F.max_by(F.struct("exported_at", "batch_id"), F.struct("batch_id")).alias("v")
-    ).select("order_name", "v.exported_at", "v.batch_id")
-
-
-def current_rows(
-    spark: SparkSession, root: str, table: str, schema: T.StructType, before: int | None = None
-) -> DataFrame:
-    """Rows of ``table`` from each order's newest recorded delta."""
-    newest = recorded_versions(spark, root, before).select("order_name", "batch_id")
-    rows = _read_deltas(spark, root, table, schema, before)
-    return rows.join(newest, ["order_name", "batch_id"]).select(*schema.fieldNames())
+def current_rows(state: StreamState, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``table`` from each order's newest recorded batch."""
+    return state.newest_rows(table, schema).select(*schema.fieldNames())
 
 
-def merge_batch_rows(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> DataFrame:
+def merge_batch_rows(state: StreamState, batch: DataFrame) -> DataFrame:
     """Current export rows of the orders a micro-batch changes, with their export time.
 
     Older exports than the recorded one are ignored; a newer export replaces
     the order; rows of the recorded export are added to the stored rows.
     """
     incoming = batch.groupBy("order_name").agg(F.max("exported_at").alias("_incoming"))
-    known = recorded_versions(spark, root, batch_id).select("order_name", F.col("exported_at").alias("_held"))
+    known = state.versions().select("order_name", F.col("exported_at").alias("_held"))
     decided = incoming.join(known, "order_name", "left").where(
         F.col("_held").isNull() | (F.col("_incoming") >= F.col("_held"))
     )
@@ -124,30 +78,33 @@ def merge_batch_rows(spark: SparkSession, root: str, batch: DataFrame, batch_id:
     # micro-batch (a batch loaded twice, an export split over files).
     if appended.isEmpty():
         return orders.current_order_lines(fresh)
-    prior = current_rows(spark, root, LINES, ORDER_LINES_SCHEMA, batch_id).join(appended, "order_name", "left_semi")
+    prior = current_rows(state, LINES, ORDER_LINES_SCHEMA).join(appended, "order_name", "left_semi")
     return orders.current_order_lines(fresh.unionByName(prior))
 
 
 def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, outputs) -> None:
     """Write the changed orders' rows, each output's delta and, last, their versions."""
+    state = StreamState(spark, root, batch_id)
     batch = batch.persist()
     try:
-        lines = merge_batch_rows(spark, root, batch, batch_id).persist()
-        stamp = F.lit(int(batch_id)).cast("bigint").alias("batch_id")
-        _write_delta(lines.select("*", stamp), root, LINES, batch_id)
+        lines = merge_batch_rows(state, batch).persist()
+        state.write(lines, LINES, batch_id)
         for table, build in outputs.items():
-            _write_delta(build(lines).select("*", stamp), root, table, batch_id)
+            state.write(build(lines), table, batch_id)
         versions = lines.groupBy("order_name").agg(F.max("exported_at").alias("exported_at"))
         # Versions go last: a delta counts only once its versions exist.
-        _write_delta(versions.select("*", stamp), root, VERSIONS, batch_id)
+        state.write(versions, VERSIONS, batch_id)
         lines.unpersist()
     finally:
         batch.unpersist()
 
 
-def _run(spark, source_dir, root, checkpoint, outputs, files_per_batch, query_name):
+def _run(spark, source_dir, root, checkpoint, record, files_per_batch, compact_every, query_name):
+    """Record all files now in ``source_dir``, batch by batch, compacting the state between two batches when due."""
+
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        _record_batch(spark, root, df, batch_id, outputs)
+        compact_before(spark, root, batch_id, compact_every)
+        record(df, batch_id)
 
     query = (
         export_stream(spark, source_dir, files_per_batch)
@@ -160,6 +117,11 @@ def _run(spark, source_dir, root, checkpoint, outputs, files_per_batch, query_na
     query.awaitTermination()
 
 
+def _run_by_order(spark, source_dir, root, checkpoint, outputs, files_per_batch, compact_every, query_name):
+    record = lambda df, batch_id: _record_batch(spark, root, df, batch_id, outputs)
+    _run(spark, source_dir, root, checkpoint, record, files_per_batch, compact_every, query_name)
+
+
 def _tm_of(staff_rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def build(lines: DataFrame) -> DataFrame:
         return orders.transaction_master_of_current(lines, staff_rules)
@@ -178,12 +140,17 @@ def run_transaction_master_stream(
     state_root: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process every export file now in ``source_dir``; return the current transaction master."""
-    staff = staff_rules
-    build = _tm_of(staff)
-    _run(spark, source_dir, state_root, checkpoint, {"transaction_master": build}, files_per_batch, "tm_stream")
-    return current_rows(spark, state_root, "transaction_master", _schema_of(spark, build))
+    build = _tm_of(staff_rules)
+    _run_by_order(spark, source_dir, state_root, checkpoint, {"transaction_master": build}, files_per_batch, compact_every, "tm_stream")
+    return stored_transaction_master(spark, staff_rules, state_root)
+
+
+def stored_transaction_master(spark: SparkSession, staff_rules: DataFrame, state_root: str) -> DataFrame:
+    """The transaction master as the stream's stored state has it now."""
+    return current_rows(StreamState(spark, state_root), "transaction_master", _schema_of(spark, _tm_of(staff_rules)))
 
 
 def run_campaign_conversions_stream(
@@ -195,6 +162,7 @@ def run_campaign_conversions_stream(
     state_root: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Process every export file now in ``source_dir``; return current campaign conversions.
 
@@ -211,8 +179,8 @@ def run_campaign_conversions_stream(
         conv = attribution.converting_lines(tm_of(lines), calendar, audience_long)
         return conv.groupBy("order_name", "campaign", "code", "sku").agg(F.sum("quantity").cast("bigint").alias("units"))
 
-    _run(spark, source_dir, state_root, checkpoint, {"contributions": contributions}, files_per_batch, "conv_stream")
-    current = current_rows(spark, state_root, "contributions", _schema_of(spark, contributions))
+    _run_by_order(spark, source_dir, state_root, checkpoint, {"contributions": contributions}, files_per_batch, compact_every, "conv_stream")
+    current = current_rows(StreamState(spark, state_root), "contributions", _schema_of(spark, contributions))
     return current.groupBy("campaign", "code", "sku").agg(F.sum("units").cast("bigint").alias("units"))
 
 
@@ -237,17 +205,9 @@ def is_late_row(close_after_days: int = CLOSE_AFTER_DAYS):
     return F.col("exported_at") > closes
 
 
-def _best_header(df: DataFrame) -> DataFrame:
-    """Per order, the header of its newest export, lowest line first."""
-    key = F.struct(F.col("exported_at"), (-F.col("line_no")).alias("_neg_line"))
-    return df.groupBy("order_name").agg(
-        F.max_by(F.struct("exported_at", "line_no", "day", "subtotal"), key).alias("h")
-    ).select("order_name", "h.*")
-
-
 def daily_orders_from(recorded: DataFrame) -> DataFrame:
     """Orders and subtotal per created date from the recorded order headers."""
-    best = _best_header(recorded)
+    best = best_headers(recorded)
     return best.groupBy("day").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("subtotal").cast("decimal(38,2)").alias("subtotal"),
@@ -260,6 +220,7 @@ def run_daily_orders_stream(
     state_root: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    compact_every: int = COMPACT_EVERY,
     close_after_days: int = CLOSE_AFTER_DAYS,
 ) -> tuple[DataFrame, DataFrame]:
     """Process every export file now in ``source_dir``; return (daily figures, late rows).
@@ -269,20 +230,18 @@ def run_daily_orders_stream(
     figure. Each order counts with the header of its newest on-time export;
     a micro-batch records only headers better than the order's recorded one.
     """
-    base = state_root.rstrip("/")
+    columns = [c for c in _HEADER_SCHEMA.fieldNames() if c != "batch_id"]
 
-    def each_batch(df: DataFrame, batch_id: int) -> None:
+    def record(df: DataFrame, batch_id: int) -> None:
+        state = StreamState(spark, state_root, batch_id)
         df = df.withColumn("_late", is_late_row(close_after_days)).persist()
         try:
-            df.where(F.col("_late")).drop("_late").write.mode("overwrite").parquet(
-                f"{base}/late_rows/batch_id={int(batch_id)}"
-            )
+            state.write(df.where(F.col("_late")).drop("_late"), "late_rows", batch_id)
             heads = df.where(~F.col("_late") & orders.is_header(F.col("subtotal"))).select(
                 "order_name", "exported_at", "line_no", F.to_date("created_at").alias("day"), "subtotal"
             )
-            best = _best_header(heads)
-            held = _best_header(_read_deltas(spark, base, "order_headers", _HEADER_SCHEMA, batch_id).drop("batch_id"))
-            better = best.join(
+            held = best_headers(state.read(HEADERS, _HEADER_SCHEMA))
+            better = best_headers(heads).join(
                 held.select("order_name", F.col("exported_at").alias("_at"), F.col("line_no").alias("_ln")),
                 "order_name",
                 "left",
@@ -291,28 +250,10 @@ def run_daily_orders_stream(
                 | (F.col("exported_at") > F.col("_at"))
                 | ((F.col("exported_at") == F.col("_at")) & (F.col("line_no") < F.col("_ln")))
             )
-            better.select(*[c for c in _HEADER_SCHEMA.fieldNames() if c != "batch_id"]).select(
-                "*", F.lit(int(batch_id)).cast("bigint").alias("batch_id")
-            ).write.mode("overwrite").parquet(f"{base}/order_headers/batch_id={int(batch_id)}")
+            state.write(better.select(*columns), HEADERS, batch_id)
         finally:
             df.unpersist()
 
-    query = (
-        export_stream(spark, source_dir, files_per_batch)
-        .writeStream.queryName("daily_orders_stream")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(each_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    late_rows = _read_deltas(spark, base, "late_rows", ORDER_LINES_SCHEMA).drop("batch_id")
-    recorded = _read_deltas(spark, base, "order_headers", _HEADER_SCHEMA).drop("batch_id")
-    return daily_orders_from(recorded), late_rows
-
-
-def compact_deltas(spark: SparkSession, root: str, table: str, schema: T.StructType, out_path: str) -> DataFrame:
-    """Fold the current rows of ``table`` into one snapshot written to ``out_path``."""
-    snapshot = current_rows(spark, root, table, schema)
-    snapshot.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    _run(spark, source_dir, state_root, checkpoint, record, files_per_batch, compact_every, "daily_orders_stream")
+    state = StreamState(spark, state_root)
+    return daily_orders_from(state.read(HEADERS, _HEADER_SCHEMA).select(*columns)), state.read("late_rows", ORDER_LINES_SCHEMA).drop("batch_id")

@@ -7,10 +7,18 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.plans import orders
-from shoplytics.streaming import run_daily_orders_stream, run_transaction_master_stream
+from shoplytics.streaming import (
+    StreamState,
+    compact_state,
+    run_campaign_conversions_stream,
+    run_daily_orders_stream,
+    run_transaction_master_stream,
+    stored_transaction_master,
+)
 from tests.builders import lines_df, order_line, staff_df
 
 D1 = dt.datetime(2023, 3, 2, 2, 0)
@@ -86,14 +94,56 @@ def test_daily_orders_stream_sets_late_rows_aside(spark):
     assert late_rows.where(F.col("order_name") == "#9").count() == 1
 
 
-def test_daily_orders_survive_a_stop_before_the_commit(spark):
-    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
-    source = os.path.join(root, "in")
-    _write(spark, _exports()[0], f"{source}/1")
+def _forget_last_commit(checkpoint):
+    """As if the last batch had written its files and stopped before its commit was logged."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in os.listdir(commits):
+        if name.strip(".").split(".")[0] == str(last):
+            os.remove(os.path.join(commits, name))
+
+
+def _stream(spark, kind, source, root, compact_every=30):
     places = (os.path.join(root, "state"), os.path.join(root, "checkpoint"))
-    before = run_daily_orders_stream(spark, f"{source}/*/*.parquet", *places)[0].collect()
-    # the batch's files are written, but the stop comes before its commit is logged
-    for name in os.listdir(os.path.join(places[1], "commits")):
-        os.remove(os.path.join(places[1], "commits", name))
-    after = run_daily_orders_stream(spark, f"{source}/*/*.parquet", *places)[0].collect()
-    assert before and sorted(after) == sorted(before)
+    if kind == "daily":
+        return run_daily_orders_stream(spark, source, *places, compact_every=compact_every)[0]
+    if kind == "master":
+        return run_transaction_master_stream(spark, source, staff_df(spark), *places, compact_every=compact_every)
+    # made-up buyer and campaign
+    calendar = spark.createDataFrame([("spring", "SKU-1", dt.date(2023, 3, 1), "S1")], "campaign string, sku string, day date, code string")
+    audience = spark.createDataFrame([("spring", f"buyer-{n}@example.test") for n in range(1, 4)], "campaign string, email string")
+    return run_campaign_conversions_stream(spark, source, staff_df(spark), calendar, audience, *places, compact_every=compact_every)
+
+
+@pytest.mark.parametrize("kind", ["master", "conversions", "daily"])
+def test_streams_survive_a_stop_before_the_commit_and_compaction(spark, kind):
+    folder = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    source, stopped, steady = (os.path.join(folder, n) for n in ("in", "stopped", "steady"))
+    for n, rows in enumerate(_exports()):
+        _write(spark, rows, f"{source}/{n}")
+        _stream(spark, kind, f"{source}/*/*.parquet", stopped, compact_every=2)
+        # The compaction must leave out the batch that is about to run again.
+        _forget_last_commit(os.path.join(stopped, "checkpoint"))
+        compact_state(spark, os.path.join(stopped, "state"), os.path.join(stopped, "checkpoint"))
+        again = _stream(spark, kind, f"{source}/*/*.parquet", stopped, compact_every=2)
+    want = _stream(spark, kind, f"{source}/*/*.parquet", steady).collect()
+    assert want and sorted(again.collect()) == sorted(want)
+
+
+def test_compaction_changes_no_row_and_batches_read_the_snapshot(spark):
+    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    source, state, checkpoint = (os.path.join(root, n) for n in ("in", "state", "checkpoint"))
+    # The newest export of #1 has no priced line, so that the order has none in the table.
+    gone = [order_line("#1", 1, 1, -1.00, subtotal=0, exported=D3)]
+    for n, rows in enumerate([_exports()[0], _exports()[1], gone]):
+        _write(spark, rows, f"{source}/{n}")
+    before = run_transaction_master_stream(spark, f"{source}/*/*.parquet", staff_df(spark), state, checkpoint).collect()
+    compact_state(spark, state, checkpoint)
+    after = stored_transaction_master(spark, staff_df(spark), state)
+    assert sorted(after.collect()) == sorted(before) and {r.order_name for r in before} == {"#2", "#3"}
+    assert all("/snapshots/" in f for f in StreamState(spark, state).read("transaction_master").inputFiles())
+    compact_state(spark, state, checkpoint)  # nothing new: the snapshot stays
+    assert len([n for n in os.listdir(os.path.join(state, "current")) if not n.startswith(".")]) == 1
+    _write(spark, _exports()[0] + _exports()[1], f"{source}/old")
+    last = run_transaction_master_stream(spark, f"{source}/*/*.parquet", staff_df(spark), state, checkpoint)
+    assert sorted(last.collect()) == sorted(before)
