@@ -39,10 +39,16 @@ class Shop:
     recomputing the export's window.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, store_tm: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str, store_tm: bool = False, store_lines: bool = False):
         self.spark = spark
         self.tables = ShopTables(spark, tables_dir)
         self.store_tm = store_tm
+        self.store_lines = store_lines
+
+    def _stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = fresh_folder(self.spark, purpose)
+        write_table(df, path)
+        return self.spark.read.parquet(path)
 
     # --- orders -------------------------------------------------------
     @cached_property
@@ -51,11 +57,14 @@ class Shop:
 
     @cached_property
     def current(self) -> DataFrame:
-        return orders.current_order_lines(self.tables.order_lines, self.hot)
+        return self.fields if self.store_lines else orders.current_order_lines(self.tables.order_lines, self.hot)
 
     @cached_property
     def fields(self) -> DataFrame:
-        return orders.order_fields(self.current, self.hot)
+        if not self.store_lines:
+            return orders.order_fields(self.current, self.hot)
+        lines = orders.order_fields(orders.current_order_lines(self.tables.order_lines, self.hot), self.hot)
+        return self._stored(lines, "current-lines")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -68,11 +77,7 @@ class Shop:
     @cached_property
     def tm(self) -> DataFrame:
         tm = orders.transaction_master_from(self.allocated)
-        if not self.store_tm:
-            return tm
-        path = fresh_folder(self.spark, "transaction-master")
-        write_table(tm, path)
-        return self.spark.read.parquet(path)
+        return self._stored(tm, "transaction-master") if self.store_tm else tm
 
     # --- products -----------------------------------------------------
     # Dimension tables are plain plans over the current files; Spark chooses
@@ -389,7 +394,7 @@ def customer_stats(spark, tables_dir):
 
 def customer_master(spark, tables_dir):
     """The customer master."""
-    return publish_table(Shop(spark, tables_dir, store_tm=True).customer_master, "customer_master")
+    return publish_table(Shop(spark, tables_dir, store_tm=True, store_lines=True).customer_master, "customer_master")
 
 
 def identity_conflicts(spark, tables_dir):
@@ -432,14 +437,14 @@ def strong_rules(spark, tables_dir):
 
 def cross_sell_gaps(spark, tables_dir):
     """Cross-sell offers; the category rules behind them are published as ``basket_rules``."""
-    shop = Shop(spark, tables_dir, store_tm=True)
+    shop = Shop(spark, tables_dir, store_tm=True, store_lines=True)
     shop.rules = publish_table(shop.rules, "basket_rules")
     return publish_table(shop.gaps, "cross_sell_gaps")
 
 
 def offers_by_province(spark, tables_dir):
     """Cross-sell offers per province and offered category."""
-    return baskets.offers_by_province(Shop(spark, tables_dir, store_tm=True).gaps)
+    return baskets.offers_by_province(Shop(spark, tables_dir, store_tm=True, store_lines=True).gaps)
 
 
 def frequent_category_sets(spark, tables_dir):

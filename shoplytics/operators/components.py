@@ -7,7 +7,9 @@ bipartite (entity - key) and labels are propagated in rounds: each key takes
 the smallest label of its members, each entity the smallest label of its
 keys, then every label jumps to its own label's label. Each round is two
 partial aggregations and two joins, and a key shared by a third of all
-entities is just one large group of a partial aggregate. Labels are
+entities is just one large group of a partial aggregate. Labels of keys are
+dealt out anew before they are joined, as Spark splits a large key only where
+both sides are shuffled for the join. Labels of entities are
 checkpointed every round, so the lineage stays one round long and a lost
 executor recomputes one round only.
 """
@@ -33,11 +35,11 @@ def connected_components(
     edges = memberships.select(F.col(entity).alias("e"), F.col(key).alias("k")).distinct().checkpoint()
     # first round folded into the start: every entity starts at the smallest member of its keys
     key_min = edges.groupBy("k").agg(F.min("e").alias("kl"))
-    labels = edges.join(key_min, "k").groupBy("e").agg(F.min("kl").alias("label")).checkpoint()
+    labels = edges.join(key_min.hint("rebalance"), "k").groupBy("e").agg(F.min("kl").alias("label")).checkpoint()
     while True:
         key_min = edges.join(labels, "e").groupBy("k").agg(F.min("label").alias("kl"))
         proposed = (
-            edges.join(key_min, "k")
+            edges.join(key_min.hint("rebalance"), "k")
             .groupBy("e")
             .agg(F.min("kl").alias("kl"))
             .join(labels, "e")

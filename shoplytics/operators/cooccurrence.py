@@ -4,7 +4,8 @@ Counting pairs by joining baskets with themselves emits every pair of every
 order, which grows with the square of basket size and of hot orders. Here
 each order is first reduced to its sorted set of distinct items (bounded by
 the catalogue, combined map-side), identical sets are counted once with a
-weight, and only then are the pairs of each distinct set generated. At
+weight, and only then are the pairs of each distinct set generated, block by
+block, so that a basket of thousands of items needs no large row. At
 category level there are at most a few hundred distinct sets however many
 orders there are.
 """
@@ -14,11 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ordered pairs (x, y) with x <= y of a sorted array, the diagonal included.
-_UPPER_PAIRS = (
-    "flatten(transform(items, (x, i) -> "
-    "transform(slice(items, i + 1, size(items) - i), y -> named_struct('a', x, 'b', y))))"
-)
+# Items of a set that are paired at once; a row holds the pairs of two such blocks at most.
+_BLOCK = 100
 
 
 def basket_sets(baskets: DataFrame, basket: str, item: str) -> DataFrame:
@@ -41,9 +39,19 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     Input: ``basket_sets`` output. Output: ``a``, ``b``, ``both`` for every
     ordered pair, a with itself included (``both`` = baskets holding a).
     """
+    # Sets are cut into blocks, and each pair of blocks becomes a row of its own, dealt out to all tasks.
+    part = lambda k: F.slice("items", F.col(k) * _BLOCK + 1, _BLOCK)
+    blocks = F.expr(f"sequence(0, (size(items) - 1) div {_BLOCK})")
+    met = (
+        sets.select("weight", "items", F.explode(blocks).alias("i"))
+        .select("weight", "items", "i", F.explode(F.sequence("i", F.expr(f"int((size(items) - 1) div {_BLOCK})"))).alias("j"))
+        .select("weight", part("i").alias("these"), part("j").alias("those"))
+    )
     upper = (
-        sets.select("weight", F.explode(F.expr(_UPPER_PAIRS)).alias("p"))
-        .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+        met.repartition("these", "those")
+        .select("weight", F.explode("these").alias("a"), "those")
+        .select("weight", "a", F.explode(F.expr("filter(those, b -> b >= a)")).alias("b"))
+        .groupBy("a", "b")
         .agg(F.sum("weight").alias("both"))
     )
     lower = upper.where(F.col("a") != F.col("b")).select(

@@ -72,11 +72,12 @@ def _name_checks(current: DataFrame, key: str, value: str, count_name: str) -> D
     # Per-key totals by partial aggregation, joined back: a key shared by a
     # large share of the pairs is combined map-side, and the join's skewed
     # partition is split by adaptive execution, where a window would hold
-    # the whole key in one task.
+    # the whole key in one task. Spark splits only what it shuffles for the
+    # join itself, so the totals are dealt out anew first.
     totals = pairs.groupBy(key).agg(
         F.count(F.lit(1)).cast("bigint").alias(count_name), F.sum("_rows").cast("bigint").alias("row_count")
     )
-    flagged = pairs.join(totals.where(F.col(count_name) > 1), key)
+    flagged = pairs.join(totals.where(F.col(count_name) > 1).hint("rebalance"), key)
     return flagged.select(key, value, count_name, "row_count")
 
 

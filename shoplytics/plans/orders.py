@@ -14,8 +14,7 @@ Everything is one pass over the export, shuffled once by ``order_name``: a
 window ordered by (export time descending, line) finds each order's latest
 export and drops copies, and a second window on the same partitioning and
 sort order attaches the header and the order's gross to every line, so no
-join is needed. The staff rules are a small, fixed list that is turned into
-one column expression; a long list falls back to joins.
+join is needed. The staff rules are a short list that every task gets whole.
 
 Orders with more rows than ``HOT_ORDER_ROWS`` would put all their rows in
 one window task; ``hot_orders`` finds them with a partial aggregate, and they
@@ -37,8 +36,6 @@ FREE_SHIPPING_METHOD = "Free Shipping"
 # Defaults for an order header without a discount code or shipping method.
 NO_CODE = "NONE"
 NO_METHOD = "UNKNOWN"
-# Longest staff rule list matched by an inline expression; longer lists are joined.
-MAX_INLINE_RULES = 200
 # Export rows above which an order is processed by aggregation instead of a window.
 HOT_ORDER_ROWS = 1_000_000
 
@@ -212,61 +209,35 @@ WHOLESALE_SQL = "CASE WHEN coalesce(contains(lower(lineitem_name), 'wholesale'),
 FREE_SQL = "CASE WHEN lineitem_price >= 0 AND lineitem_price < 0.01 THEN 1 ELSE 0 END"
 
 
-def wholesale_flag(name: Column) -> Column:
-    """1 when the product title mentions wholesale in any case, else 0."""
-    return F.when(F.coalesce(F.lower(name).contains("wholesale"), F.lit(False)), 1).otherwise(0)
-
-
-def free_flag(price: Column) -> Column:
-    """1 for a gift line priced at less than a cent, else 0."""
-    return F.when(F.coalesce((price >= 0) & (price < F.lit(0.01)), F.lit(False)), 1).otherwise(0)
-
-
 def _compared(text: str, case_sensitive: bool) -> str:
     """SQL for a text as staff rules compare it: trimmed and, unless case matters, lower-cased."""
     return f"trim({text})" if case_sensitive else f"lower(trim({text}))"
 
 
-def staff_rule_list(rules: DataFrame, max_rules: int = MAX_INLINE_RULES, case_sensitive: bool = False):
-    """The staff rules as (rule_id, kind, value to compare with), or None if too many.
-
-    The list is small and of fixed size by nature; its length is checked
-    before it is turned into an expression.
-    """
-    rows = (
-        rules.selectExpr("rule_id", "rule_kind", f"{_compared('value', case_sensitive)} AS v")
-        .where("v IS NOT NULL")
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        return None
-    return [(int(r["rule_id"]), r["rule_kind"], r["v"]) for r in rows]
-
-
-def staff_rule_sql(rule_list, email: str, street: str, case_sensitive: bool = False) -> str:
-    """SQL for the smallest rule_id of the rules a line matches, null if none.
+def with_staff_rule(lines: DataFrame, rules: DataFrame, case_sensitive: bool = False) -> DataFrame:
+    """``lines`` with ``staff_rule``: the smallest rule_id of the rules a line matches, null if none.
 
     ``email_fragment``: the trimmed, lower-cased email contains the value;
     ``email``: equals it; ``shipping_street``: the order's trimmed,
-    lower-cased shipping street equals it. Null text matches nothing.
+    lower-cased shipping street equals it. Null text matches nothing. The rules
+    are a subquery that runs once and reaches each task as one list.
     """
-    em, st = _compared(email, case_sensitive), _compared(street, case_sensitive)
-    hits = []
-    for rule_id, kind, value in rule_list:
-        v = sql_literal(value)
-        if kind == "email_fragment":
-            cond = f"contains({em}, {v})"
-        elif kind == "email":
-            cond = f"{em} = {v}"
-        elif kind == "shipping_street":
-            cond = f"{st} = {v}"
-        else:
-            continue
-        hits.append(f"CASE WHEN coalesce({cond}, false) THEN CAST({rule_id} AS BIGINT) END")
-    if not hits:
-        return "CAST(NULL AS BIGINT)"
-    return hits[0] if len(hits) == 1 else "least(" + ", ".join(hits) + ")"
+    listed = rules.selectExpr("bigint(rule_id) AS id", "rule_kind AS kind", f"{_compared('value', case_sensitive)} AS value").where("value IS NOT NULL")
+    hit = (
+        "CASE r.kind WHEN 'email_fragment' THEN contains(_email, r.value) "
+        "WHEN 'email' THEN _email = r.value WHEN 'shipping_street' THEN _street = r.value END"
+    )
+    return (
+        lines.withColumns(
+            {
+                "_rules": listed.agg(F.collect_list(F.struct("id", "kind", "value"))).scalar(),
+                "_email": F.expr(_compared("email", case_sensitive)),
+                "_street": F.expr(_compared("h_shipping_street", case_sensitive)),
+            }
+        )
+        .withColumn("staff_rule", F.expr(f"array_min(transform(filter(_rules, r -> {hit}), r -> r.id))"))
+        .drop("_rules", "_email", "_street")
+    )
 
 
 def allocate(
@@ -329,14 +300,8 @@ def allocate(
         f"CAST(CASE WHEN gross = 0 THEN 0 WHEN {known} THEN {actual} END AS INT) AS actual_pct",
         *[f"h_{c}" for c in _CARRIED],
     ]
-    rule_list = staff_rule_list(rules, case_sensitive=case_sensitive) if rules is not None else None
-    if rule_list is not None:
-        columns.append(f"{staff_rule_sql(rule_list, 'email', 'h_shipping_street', case_sensitive)} AS staff_rule")
     out = base.selectExpr(*columns)
-    if rules is not None and rule_list is None:
-        smallest = staff_matches(out, rules, case_sensitive).groupBy("order_name", "line_no").agg(F.min("rule_id").alias("staff_rule"))
-        out = out.join(smallest, ["order_name", "line_no"], "left")
-    return out
+    return out if rules is None else with_staff_rule(out, rules, case_sensitive)
 
 
 def staff_matches(allocated: DataFrame, rules: DataFrame, case_sensitive: bool = False) -> DataFrame:

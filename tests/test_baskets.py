@@ -90,3 +90,11 @@ def test_frequent_itemsets_match_brute_force(spark):
             if c * 100 >= 5 * n:
                 want[combo] = c
     assert got == want
+
+
+def test_pairs_of_a_very_wide_basket(spark):
+    baskets = spark.range(2000).selectExpr("'wide' AS basket", "concat('s', id) AS item").union(spark.sql("SELECT 'small', explode(array('s1', 's1999', 's1'))"))
+    rules = association_rules(basket_sets(baskets, "basket", "item"))
+    assert rules.count() == 2000 * 2000
+    strong = rules.where("cross_count = 2").select("ind_item", "dep_item", "ind_count").collect()
+    assert sorted(map(tuple, strong)) == [("s1", "s1", 2), ("s1", "s1999", 2), ("s1999", "s1", 2), ("s1999", "s1999", 2)]

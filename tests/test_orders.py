@@ -80,6 +80,15 @@ def test_staff_rules_ignore_case_and_spaces(spark):
     assert kept == ["#7"]
 
 
+def test_long_staff_rule_lists(spark):
+    # made-up accounts, each with a rule of its own and one shared fragment
+    rows = [order_line(f"#{n}", 1, 1, 10.00, subtotal=10, email=f"tester{n}@example.test") for n in range(0, 3000, 500)]
+    rules = [(n, "email", f"Tester{n}@example.test") for n in range(2500)] + [(9000, "email_fragment", "tester"), (9001, "unknown kind", "tester0")]
+    staff = {r["order_name"]: r["rule_id"] for r in orders.staff_lines(_allocated(spark, rows, rules)).collect()}
+    assert staff == {"#0": 0, "#500": 500, "#1000": 1000, "#1500": 1500, "#2000": 2000, "#2500": 9000}
+    assert orders.staff_lines(_allocated(spark, rows, [])).count() == 0
+
+
 def test_shares_add_up_before_customer_filters(spark, tables_dir):
     from pyspark.sql import functions as F
 
