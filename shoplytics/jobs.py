@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.plans import attribution, baskets, campaigns, customers, forecasts, orders, prices, products, promotions, quality, refunds, timeseries
+from shoplytics.plans import attribution, baskets, campaigns, customers, forecasts, orders, prices, products, promotions, quality, refunds, timeseries, upsert
 from shoplytics.sources.sinks import fresh_folder, publish_table, write_table
 from shoplytics.sources.tables import ShopTables
 
@@ -24,6 +24,7 @@ from shoplytics.sources.tables import ShopTables
 OVERLAP_RANGE = ("2022-06-01", "2022-08-31")
 REFERENCE_BASELINE_DAYS = 8
 UPSERT_CUT = "2023-07-01 00:00:00"
+MISSED = ("2022-06-01 00:00:00", "2022-09-01 00:00:00")
 FORECAST_FROM = dt.date(2023, 12, 3)
 REPEAT_FROM = dt.date(2023, 9, 30)
 
@@ -202,23 +203,27 @@ def export_batch_summary(spark, tables_dir):
 
 
 def transaction_master_upsert(spark, tables_dir, cut: str = UPSERT_CUT):
-    """Merge the export batches from ``cut`` on into a stored transaction master.
+    """The transaction master of the exports before ``cut``, into which the later ones are merged.
 
-    The stored table is built from the rows exported before ``cut`` and
-    written to the scratch root; the newer rows are merged into it twice, to
-    show that a repeated merge changes nothing. Returns the merged table.
+    They are merged twice, as happens when a nightly load is repeated; the second time changes nothing.
     """
-    from shoplytics.plans.upsert import merge_export_batch
-
-    shop = Shop(spark, tables_dir)
-    lines = shop.tables.order_lines
-    before = lines.where(F.col("exported_at") < F.lit(cut).cast("timestamp_ntz"))
-    batch = lines.where(F.col("exported_at") >= F.lit(cut).cast("timestamp_ntz"))
-    root = fresh_folder(spark, "transaction-master-upsert")
-    write_table(orders.transaction_master(before, shop.tables.staff_rules), f"{root}/v0")
-    merge_export_batch(spark, f"{root}/v0", batch, shop.tables.staff_rules, f"{root}/v1")
-    merge_export_batch(spark, f"{root}/v1", batch, shop.tables.staff_rules, f"{root}/v2")
-    return spark.read.parquet(f"{root}/v2")
+    tables = ShopTables(spark, tables_dir)
+    late = F.col("exported_at") >= F.lit(cut).cast("timestamp_ntz")
+    master = upsert.StoredMaster(spark, fresh_folder(spark, "transaction-master-upsert"), tables.staff_rules)
+    master.merge(tables.order_lines.where(~late))
+    master.merge(tables.order_lines.where(late))
+    master.merge(tables.order_lines.where(late))
+    return master.read()
+
+
+def missed_batch_backfill(spark, tables_dir, since: str = MISSED[0], until: str = MISSED[1]):
+    """The transaction master after the exports from ``since`` to before ``until`` were merged later than all others."""
+    tables = ShopTables(spark, tables_dir)
+    missed = (F.col("exported_at") >= F.lit(since).cast("timestamp_ntz")) & (F.col("exported_at") < F.lit(until).cast("timestamp_ntz"))
+    master = upsert.StoredMaster(spark, fresh_folder(spark, "missed-batch-backfill"), tables.staff_rules)
+    master.merge(tables.order_lines.where(~missed))
+    master.merge(tables.order_lines.where(missed))
+    return master.read()
 
 
 # --- product jobs ---------------------------------------------------------

@@ -6,39 +6,27 @@ Layout below a stream's state folder::
     snapshots/<name>/<table>/    a table as it stood after some batch
     current/<name>               an empty file that puts a snapshot into use
 
-A snapshot's name starts with the number of the last batch in it. The file
-under ``current`` is made once the whole snapshot is written, in one step that
-either happens or doesn't. So a compaction that is stopped halfway changes
-nothing, and readers see the state either as it was or compacted. Earlier
-deltas and snapshots are kept for readers that still use them; nothing reads
-them later, and their owner may remove them.
+A snapshot's name starts with the number of the last batch in it. It comes into
+use in one step once it is whole (``sources.versions``). So a compaction that is
+stopped halfway changes nothing, and readers see the state either as it was or
+compacted. Nothing reads the deltas that a snapshot contains; their owner may
+remove them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplytics.sources.versions import names_in, new_version, use_version, version_number, versions_in_use
+
 VERSIONS = "versions"
 HEADERS = "order_headers"
 #: Tables that only grow and are never looked up by a batch.
 KEPT_AS_DELTAS = ("late_rows",)
 
 
-def _path(spark: SparkSession, path: str):
-    """A Hadoop path and its file system."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    path, fs = _path(spark, folder)
-    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-
-
 class StreamState:
     """The tables below ``root`` as they stand when the object is made, or as they stood before a batch.
 
@@ -50,14 +38,14 @@ class StreamState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.before = before
-        names = [n for n in _names(spark, f"{self.root}/current") if before is None or int(n.split("-")[0]) < before]
-        self.snapshot = max(names, default=None)
-        self.upto = int(self.snapshot.split("-")[0]) if self.snapshot else -1
-        self.tables = [n for n in _names(spark, self.root) if n not in ("current", "snapshots")]
+        names = [n for n in versions_in_use(spark, self.root) if before is None or version_number(n) < before]
+        self.snapshot = names[-1] if names else None
+        self.upto = version_number(self.snapshot) if self.snapshot else -1
+        self.tables = [n for n in names_in(spark, self.root) if n not in ("current", "snapshots")]
         self.batches = {t: self._batches(t) for t in self.tables}
 
     def _batches(self, table: str) -> list[int]:
-        numbers = (int(n.split("=")[1]) for n in _names(self.spark, f"{self.root}/{table}") if n.startswith("batch_id="))
+        numbers = (int(n.split("=")[1]) for n in names_in(self.spark, f"{self.root}/{table}") if n.startswith("batch_id="))
         after = -1 if table in KEPT_AS_DELTAS else self.upto
         return sorted(n for n in numbers if n > after and (self.before is None or n < self.before))
 
@@ -103,14 +91,13 @@ def best_headers(headers: DataFrame) -> DataFrame:
 def _compact(state: StreamState) -> None:
     if not state.since_snapshot:
         return
-    name = f"{state.since_snapshot[-1]:012d}-{uuid.uuid4().hex}"
+    name = new_version(state.since_snapshot[-1])
     for table in state.tables:
         if table in KEPT_AS_DELTAS:
             continue
         rows = state.versions() if table == VERSIONS else best_headers(state.read(table)) if table == HEADERS else state.newest_rows(table)
         rows.write.parquet(f"{state.root}/snapshots/{name}/{table}")
-    mark, fs = _path(state.spark, f"{state.root}/current/{name}")
-    fs.create(mark, False).close()
+    use_version(state.spark, state.root, name)
 
 
 def compact_before(spark: SparkSession, root: str, batch_id: int, max_deltas: int) -> None:
@@ -130,6 +117,6 @@ def compact_state(spark: SparkSession, root: str, checkpoint: str) -> None:
     run again, so it stays out of the snapshot. Does nothing if no batch was
     committed since the last compaction.
     """
-    committed = [int(n) for n in _names(spark, f"{checkpoint.rstrip('/')}/commits") if n.isdigit()]
+    committed = [int(n) for n in names_in(spark, f"{checkpoint.rstrip('/')}/commits") if n.isdigit()]
     if committed:
         _compact(StreamState(spark, root, max(committed) + 1))
