@@ -11,12 +11,31 @@ they say otherwise, and return the published rows.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.plans import attribution, baskets, campaigns, customers, forecasts, orders, prices, products, promotions, quality, refunds, timeseries, upsert
+from shoplytics.plans import (
+    attribution,
+    baskets,
+    books,
+    campaigns,
+    customers,
+    effects,
+    extracts,
+    forecasts,
+    orders,
+    prices,
+    products,
+    promotions,
+    quality,
+    recommendations,
+    refunds,
+    timeseries,
+    upsert,
+)
 from shoplytics.sources.sinks import fresh_folder, publish_table, write_table
 from shoplytics.sources.tables import ShopTables
 
@@ -27,6 +46,7 @@ UPSERT_CUT = "2023-07-01 00:00:00"
 MISSED = ("2022-06-01 00:00:00", "2022-09-01 00:00:00")
 FORECAST_FROM = dt.date(2023, 12, 3)
 REPEAT_FROM = dt.date(2023, 9, 30)
+HOME_CURRENCY = "USD"
 
 
 class Shop:
@@ -556,3 +576,46 @@ def repeat_purchase_scores(spark, tables_dir, cutoff: dt.date = REPEAT_FROM):
     path = fresh_folder(spark, "customer-orders")
     write_table(by_order, path)
     return forecasts.repeat_purchase_scores(spark.read.parquet(path), cutoff)
+
+
+def sku_recommendations(spark, tables_dir, cutoff: dt.date = REPEAT_FROM):
+    """Five products for each customer to buy next, and which of them they bought in the 90 days after ``cutoff``."""
+    shop = Shop(spark, tables_dir)
+    return recommendations.sku_recommendations(shop._stored(recommendations.customer_skus(shop.tm), "customer-skus"), cutoff)
+
+
+def campaign_effects(spark, tables_dir):
+    """Units that each campaign added to a SKU's sales per live day, apart from season and overlapping campaigns."""
+    shop = Shop(spark, tables_dir, store_tm=True)
+    return effects.campaign_effects(shop.tm, shop.calendar)
+
+
+# --- books, prices and extracts ---------------------------------------------
+def daily_cash_book(spark, tables_dir):
+    """The cash book; what doesn't fit it is published as ``unbalanced_orders`` and ``refunds_of_unknown_orders``."""
+    shop = Shop(spark, tables_dir)
+    amounts = shop._stored(books.order_amounts(shop.current), "order-amounts")
+    publish_table(books.unbalanced_orders(amounts), "unbalanced_orders")
+    publish_table(books.refunds_of_unknown_orders(amounts, shop.tables.refunds), "refunds_of_unknown_orders")
+    return books.daily_cash_book(amounts, shop.tables.refunds)
+
+
+def realised_prices(spark, tables_dir, currency: str = HOME_CURRENCY):
+    """What each list price brought; sales that had none are published as ``sales_without_list_price``."""
+    shop = Shop(spark, tables_dir, store_tm=True)
+    refunded = refunds.sales_after_refunds(shop.tm, shop.tables.refunds).select(*refunds.LINE, "refunded_amount")
+    sales = shop.tm.where(F.col("currency") == currency).join(refunded, refunds.LINE)
+    periods = prices.price_periods(shop.tables.price_list)
+    publish_table(prices.sales_without_list_price(sales, periods), "sales_without_list_price")
+    return prices.realised_prices(sales, periods)
+
+
+def agency_sales_extract(spark, tables_dir, secret: bytes | None = None):
+    """Tagged sales without anything that names a customer, published under the job's name.
+
+    Keep the ``secret`` to give customers the same pseudonyms next time. Without
+    one, each run makes up its own.
+    """
+    shop = Shop(spark, tables_dir, store_tm=True)
+    extract = extracts.agency_sales_extract(shop.tagged, shop.current, secret or secrets.token_bytes(32))
+    return publish_table(extract, "agency_sales_extract")

@@ -44,3 +44,50 @@ def sku_price_changes(price_list: DataFrame, sku_daily: DataFrame, day_campaigns
         for side, on_side in sides.items()
     ]
     return known.groupBy(*change).agg(*daily("units"), *daily("revenue"), *campaigns)
+
+
+def price_periods(price_list: DataFrame) -> DataFrame:
+    """``sku``, ``valid_from``, ``valid_to`` (null for the last one) and ``unit_price`` of each list price."""
+    valid = price_list.groupBy("sku", "valid_from").agg(F.max_by("unit_price", "entered_at").alias("unit_price"))
+    in_time = Window.partitionBy("sku").orderBy("valid_from")
+    starts = valid.withColumn("before", F.lag(F.struct("unit_price")).over(in_time)).where("before IS NULL OR NOT before.unit_price <=> unit_price")
+    return starts.select("sku", "valid_from", F.date_sub(F.lead("valid_from").over(in_time), 1).alias("valid_to"), "unit_price")
+
+
+def sales_without_list_price(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Sales of SKUs that have no list price, or none yet on the day of the sale."""
+    first = periods.groupBy("sku").agg(F.min("valid_from").alias("priced_from"))
+    return sales.join(first, "sku", "left").where("priced_from IS NULL OR to_date(created_at) < priced_from").select(*sales.columns)
+
+
+def realised_prices(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """What each list price brought while it was in force, and what of it was lost on the way.
+
+    ``sales`` are transaction lines in the currency of the price list, with their
+    ``refunded_amount``. They are added up per SKU and day before they meet the
+    prices, so a best-seller is no more work than another SKU.
+    """
+    figures = ("units", "gross", "discount", "shipping_cost", "refunded")
+    daily = sales.groupBy("sku", F.to_date("created_at").alias("day")).agg(
+        F.sum("quantity").alias("units"), F.sum("gross").alias("gross"), F.sum("discount").alias("discount"),
+        F.sum("shipping_cost").alias("shipping_cost"), F.sum("refunded_amount").alias("refunded"),
+    )
+    dated = daily.join(periods, "sku").where("day >= valid_from AND (valid_to IS NULL OR day <= valid_to)")
+    sums = dated.groupBy("sku", "valid_from").agg(*[F.sum(c).alias(c) for c in figures])
+    found = periods.join(sums, ["sku", "valid_from"], "left").fillna(0, list(figures))
+    found = found.withColumn("list_value", (F.col("units") * F.col("unit_price")).cast("decimal(38,2)"))
+    net = F.expr("double(gross) - discount - shipping_cost - double(refunded)")
+    return found.select(
+        "sku",
+        "valid_from",
+        "valid_to",
+        "unit_price",
+        F.col("units").cast("bigint"),
+        "list_value",
+        (F.col("list_value") - F.col("gross")).cast("decimal(38,2)").alias("markdown"),
+        F.round("discount", 4).alias("discount"),
+        F.round("shipping_cost", 4).alias("shipping_cost"),
+        F.col("refunded").cast("decimal(38,2)").alias("refunded"),
+        F.round(net, 4).alias("net_revenue"),
+        F.when(F.col("list_value") != 0, F.round(net / F.col("list_value").cast("double"), 4)).alias("realised"),
+    )
