@@ -12,7 +12,7 @@ Subpackages:
 * ``functions`` - column expressions (categories, lenient dates, exact rounding).
 * ``operators`` - reusable DataFrame operators (latest export, first non-null,
   interval explosion, exact percentiles, co-occurrence counts, itemsets,
-  connected components, size-checked broadcasts).
+  connected components).
 * ``plans``     - the business jobs, one module per subject area.
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """

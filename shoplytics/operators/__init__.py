@@ -3,7 +3,7 @@
 from shoplytics.operators.components import connected_components
 from shoplytics.operators.cooccurrence import association_rules, basket_sets, pair_counts
 from shoplytics.operators.firsts import first_non_null_by
-from shoplytics.operators.intervals import date_spine, explode_days, gap_fill
+from shoplytics.operators.intervals import date_spine, explode_days
 from shoplytics.operators.itemsets import frequent_itemsets
 from shoplytics.operators.latest import latest_version
 from shoplytics.operators.percentiles import exact_percentile, value_histogram
@@ -17,7 +17,6 @@ __all__ = [
     "explode_days",
     "first_non_null_by",
     "frequent_itemsets",
-    "gap_fill",
     "latest_version",
     "pair_counts",
     "value_histogram",

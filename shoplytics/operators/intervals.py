@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +30,3 @@ def date_spine(df: DataFrame, day: str = "day") -> DataFrame:
     """
     bounds = df.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi")).where(F.col("_lo").isNotNull())
     return bounds.select(F.explode(F.sequence("_lo", "_hi")).alias(day))
-
-
-def gap_fill(series: DataFrame, day: str, fills: dict, spine: DataFrame | None = None) -> DataFrame:
-    """``series`` on a gap-free daily spine; days without a row get ``fills``."""
-    spine = date_spine(series, day) if spine is None else spine
-    joined = spine.join(series, day, "left")
-    return joined.select(
-        day,
-        *[
-            F.coalesce(F.col(c), F.lit(v)).alias(c) if c in fills else F.col(c)
-            for c in series.columns
-            if c != day
-        ],
-    )
-
-
-def period_days(df: DataFrame, lo: str, hi: str, keys: Sequence[str], day: str = "day") -> DataFrame:
-    """Expand ``[lo, hi]`` periods of ``df`` into (keys…, day) rows."""
-    return explode_days(df.select(*keys, lo, hi), lo, hi, day)

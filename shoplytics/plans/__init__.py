@@ -10,5 +10,10 @@
 * ``customers``   - customer statistics, customer master and identity checks.
 * ``baskets``     - co-purchase rules, frequent category sets and cross-sell gaps.
 * ``timeseries``  - daily and monthly sales series.
+* ``forecasts``   - expected demand per SKU and repeat purchases.
+* ``effects``     - what each campaign itself added to a SKU's sales.
+* ``recommendations`` - products that a customer may buy next.
+* ``books``, ``refunds``, ``prices`` - cash book, refunds and list prices.
+* ``extracts``    - sales data without customers, for outsiders.
 * ``refresh``     - writing the master tables.
 """

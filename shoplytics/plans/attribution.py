@@ -3,10 +3,9 @@
 A sale is *tagged* with every campaign live for its SKU on its day, and
 *converts* for a campaign when, in addition, its buyer is on the campaign's
 recipient list. Campaign-side tables (calendar, SKU-day lists) are bounded by
-campaigns x days x SKUs and are broadcast after a size check, so the
-transaction master streams through without a shuffle; the recipient lists
-grow with the customer base and are joined by shuffle on (campaign, email),
-where adaptive execution splits a campaign that holds most recipients.
+campaigns x days x SKUs; Spark broadcasts them where their real size allows, and
+the transaction master then needs no shuffle. The recipient lists grow with
+the customer base and are joined by shuffle on (campaign, email).
 """
 
 from __future__ import annotations

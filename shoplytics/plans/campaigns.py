@@ -116,8 +116,8 @@ def campaign_scope(products_sheet: DataFrame, product_master: DataFrame) -> Data
 
     Explicit SKUs are kept as written even when no sale carries them; only the
     exact value ``All`` is the wildcard. The wildcard is expanded by an
-    equi-join on the wildcard token, so the sheet side (fixed size, checked)
-    is broadcast and the product master is scanned once.
+    equi-join on the wildcard token, so the product master is
+    scanned once.
     """
     rows = products_sheet.select(
         F.trim(F.col("event_name")).alias("campaign"), F.trim(F.col("product_sku")).alias("sku")
@@ -166,9 +166,8 @@ def campaign_targets(
 ) -> DataFrame:
     """The verbose campaign master: live day x recipient x promoted SKU.
 
-    The day-by-SKU side is bounded by the calendar and broadcast (size
-    checked), so the recipient table streams through without a shuffle, and a
-    campaign holding most recipients does not skew a partition. Campaigns
+    The day-by-SKU side is bounded by the calendar. Where Spark can broadcast it,
+    the recipient table needs no shuffle. Campaigns
     without recipients get one row per day and SKU with a null email.
     """
     day_sku = (

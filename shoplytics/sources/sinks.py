@@ -72,12 +72,17 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
     Each version gets its own folder below ``spark.sql.warehouse.dir``, and the
     table is pointed at it once it is complete. So readers never see half a
     table, a failed run leaves the last version in place, and results read
-    earlier stay valid. Older versions are kept until their owner removes them.
+    earlier stay valid. Columns that are new in this version are added to the
+    table. Older versions are kept until their owner removes them.
     """
     spark = df.sparkSession
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}_versions/{uuid.uuid4().hex}"
     df.write.parquet(path)
     if spark.catalog.tableExists(name):
+        known = spark.table(name).columns
+        added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in known)
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     else:
         spark.catalog.createTable(name, path=path, source="parquet")

@@ -10,6 +10,8 @@ def test_a_new_version_replaces_the_last_one_and_spares_its_readers(spark):
     old = publish_table(spark.range(3), "published_numbers")
     new = publish_table(spark.range(5), "published_numbers")
     assert (old.count(), new.count(), spark.table("published_numbers").count()) == (3, 5, 5)
+    publish_table(spark.range(2).selectExpr("id", "array(id) AS `more of it`"), "published_numbers")
+    assert sorted(map(tuple, spark.table("published_numbers").collect())) == [(0, [0]), (1, [1])]
 
 
 def test_jobs_publish_what_they_return(spark, small_tables_dir):
