@@ -1,17 +1,16 @@
 """Passages that documents share, word for word or with changed words.
 
-Every run of ``SEED`` words is a seed. A passage with enough agreement leaves a
-known number of seeds whole, so a stretch with fewer seeds that also stand
-elsewhere holds no passage, and of those in a stretch the most frequent ones,
-one fewer than that number, need no look-up: two such stretches also share a
-rarer one. This leaves out common short lines without losing a passage.
-
-Each seed first joins a document to the first one that has it. Places that no
-passage covers after that are looked up in all earlier documents. Seeds of two
-documents that follow in the same order form a chain; a chain pays for the words
-that it skips, and a Fenwick tree over places in the second document finds the
-best one to continue. Along a chain the words themselves are aligned, and the
-stretches that agree best are the passages.
+Every run of ``SEED`` words is a seed. Seeds travel once, packed by buckets of
+their hashes, and only those that stand in two places become rows. A seed joins
+a document to the first one that has it. Seeds of two documents that follow in
+the same order form a chain; a chain pays for the words that it skips, and a
+Fenwick tree over places in the second document finds the best one to continue.
+
+An earlier, shorter quote can take the seeds of a longer passage. Places that no
+passage covers are therefore looked up again, by two seeds that lie nearly the
+length of a passage apart, which a shorter quote doesn't hold. Along each chain
+the words themselves are aligned, and the stretches that agree best are the
+passages. Each step grows with the text, however many documents share a seed.
 """
 
 from __future__ import annotations
@@ -27,45 +26,83 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.storage import stored
 
-SEED = 3
-#: Short hashes take less room in shuffles. Unequal runs that meet are told apart when their words are aligned.
-SEED_BITS = 40
+SEED = 4
+#: A chain needs this many seeds, spread over half the words of a passage.
+CHAIN_SEEDS = 3
 SKIP_COST = 0.02
 MARGIN = 100
 ANCHORS_APART = 16
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2_000
 CUTS_AT_ONCE = 200
+#: Text whose seeds one task compares at a time; there are at least ``MIN_BUCKET_BITS`` bits' worth of buckets.
+BUCKET_BYTES = 64 << 20
+MIN_BUCKET_BITS = 6
 
 
-def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's runs of words and the word numbers at which they start."""
+def seeds(text: bytes | None, bits: int) -> np.ndarray:
+    """Hashes of ``bits`` bits of a text's runs of words, in order."""
     words = (text or b"").lower().split()
     if len(words) < SEED:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return np.zeros(0, np.int64)
     one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     runs = np.zeros(len(words) - SEED + 1, np.uint64)
     for k in range(SEED):
         runs = runs * np.uint64(0x9E3779B97F4A7C15) + one[k : k + len(runs)]
-    return (runs >> np.uint64(64 - SEED_BITS)).view(np.int64), np.arange(len(runs), dtype=np.int32)
+    return (runs >> np.uint64(64 - bits)).view(np.int64)
 
 
-def needed(places: np.ndarray, ranks: np.ndarray, width: int, common: int) -> np.ndarray:
-    """Whether some ``width`` neighbouring places hold, besides each place, ``common - 1`` others of the same or a higher rank.
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, all first bytes before all second ones, so that high zeros compress away."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    ``places`` ascend and ``ranks`` are above 0.
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
+def pack_seeds(ids: np.ndarray, texts: list[bytes | None], bucket_bits: int, lot: int) -> pd.DataFrame:
+    """Seeds of some texts, one row for each bucket.
+
+    Seeds that repeat among these texts need no comparison: they go to a bucket
+    below 0 that ``lot`` picks, and only one ``probe`` of each to the bucket of
+    its hash. So a seed that most documents share stays small there.
     """
-    if len(places) < common:
-        return np.zeros(len(places), bool)
-    line = np.zeros(int(places[-1] - places[0]) + 2 * width, np.int64)
-    at = places - places[0] + width
-    line[at] = ranks
-    higher = lambda offset: (line[at + offset] >= ranks).astype(np.int16)
-    count = sum(higher(k) for k in range(1 - width, 1))
-    most = count.copy()
-    for k in range(1, width):
-        count += higher(k) - higher(k - width)
-        np.maximum(most, count, out=most)
-    return most >= common
+    hashes = [seeds(x, 32 + bucket_bits) for x in texts]
+    seed = np.concatenate(hashes)
+    row = np.repeat(np.arange(len(texts)), [len(x) for x in hashes])
+    place = np.concatenate([np.arange(len(x)) for x in hashes])
+    different, at, times = np.unique(seed, return_inverse=True, return_counts=True)
+    again = times[at] > 1
+    probes = different[times > 1]
+    out = []
+
+    def add(bucket: int, chosen: np.ndarray, high: np.ndarray, probe: np.ndarray) -> None:
+        rows, counts = np.unique(row[chosen], return_counts=True)
+        out.append((bucket, ids[rows], counts.astype(np.int32), _packed(place[chosen]), _packed(seed[chosen] & 0xFFFFFFFF), _packed(high), _packed(probe)))
+
+    none = np.zeros(0, np.int64)
+    if again.any():
+        known = np.flatnonzero(again)
+        add(-1 - lot % (1 << bucket_bits), known, seed[known] >> 32, none)
+    single = np.flatnonzero(~again)
+    single = single[np.argsort(seed[single] >> 32, kind="stable")]
+    edges = np.arange((1 << bucket_bits) + 1)
+    cuts, probe_cuts = np.searchsorted(seed[single] >> 32, edges), np.searchsorted(probes >> 32, edges)
+    for b in np.flatnonzero((np.diff(cuts) > 0) | (np.diff(probe_cuts) > 0)).tolist():
+        add(b, single[cuts[b] : cuts[b + 1]], none, probes[probe_cuts[b] : probe_cuts[b + 1]] & 0xFFFFFFFF)
+    return pd.DataFrame(out, columns=["bucket", "ids", "counts", "places", "seeds", "high", "probes"])
+
+
+def repeated_seeds(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The seeds of one bucket that stand in two places or more: id, place and seed."""
+    ids = np.concatenate([np.repeat(np.asarray(i), c) for i, c in zip(bucket.ids, bucket.counts, strict=True)])
+    place, seed, high, probes = (np.concatenate([_unpacked(x) for x in bucket[c]]) for c in ("places", "seeds", "high", "probes"))
+    number = int(bucket.bucket.iloc[0])
+    if number < 0:
+        return pd.DataFrame({"id": ids, "place": place.astype(np.int32), "seed": (high << 32) | seed})
+    different, at, times = np.unique(np.concatenate([seed, probes]), return_inverse=True, return_counts=True)
+    keep = times[at[: len(seed)]] > 1
+    return pd.DataFrame({"id": ids[keep], "place": place[keep].astype(np.int32), "seed": (number << 32) | seed[keep]})
 
 
 def anchors(pairs: np.ndarray) -> list[tuple[int, int]]:
@@ -190,6 +227,45 @@ def agreeing(found: np.ndarray, min_words: int, min_agreement: float) -> list[tu
     return sorted(result)
 
 
+def likely_chains(pairs: np.ndarray, min_words: int) -> list[list[tuple[int, int]]]:
+    """Chains of common seeds that spread far enough to belong to a passage."""
+    return [c for c in chains(anchors(pairs)) if min(c[-1][0] - c[0][0], c[-1][1] - c[0][1]) >= min_words // 2]
+
+
+def compare_with_first(
+    place: np.ndarray, seed: np.ndarray, other_id: np.ndarray, other: np.ndarray, min_words: int, min_agreement: float
+) -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]:
+    """Chains of one document with the first holders of its seeds, and pairs of seeds from places that these leave open.
+
+    Places ascend. A pair of seeds has a key and the places of both.
+    """
+    found, open_ = [], np.ones(len(place), bool)
+    _, group, sizes = np.unique(other_id, return_inverse=True, return_counts=True)
+    order, ends = np.argsort(group, kind="stable"), np.cumsum(sizes)
+    for g in np.flatnonzero(sizes >= CHAIN_SEEDS).tolist():
+        some = order[ends[g] - sizes[g] : ends[g]]
+        a, b = place[some], other[some]
+        for chain in likely_chains(np.column_stack([a, b]), min_words):
+            (x, y), (to_x, to_y) = chain[0], chain[-1]
+            inside = a[(a >= x) & (a <= to_x) & (b >= y) & (b <= to_y)]
+            if len(inside) < CHAIN_SEEDS:
+                continue
+            found.append({"other_id": other_id[some[0]], "chain": [{"place": p, "other": q} for p, q in chain]})
+            same = np.minimum(np.diff(inside), SEED).sum() + SEED
+            length = max(to_x - x, to_y - y) + SEED
+            if min(to_x - x, to_y - y) + SEED >= min_words and same >= min_agreement * length:
+                open_[(place >= x) & (place <= to_x)] = False
+    place, seed = place[open_], seed[open_]
+    starts, stops = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for apart in range(min_words * 3 // 5, min_words - SEED + 1):
+        at = np.searchsorted(place, place + apart)
+        met = np.flatnonzero(place[np.minimum(at, len(place) - 1)] == place + apart) if len(place) else at
+        starts.append(met)
+        stops.append(at[met])
+    start, stop = np.concatenate(starts), np.concatenate(stops)
+    return found, seed[start] * np.int64(0x1E3779B97F4A7C15) + seed[stop], place[start], place[stop]
+
+
 def shared_passages(
     docs: DataFrame, min_words: int = 50, min_agreement: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -199,65 +275,66 @@ def shared_passages(
     ``other_end`` (word numbers from 0, ends excluded) and ``agreement``, the
     share of words that agree in order. Passages have at least ``min_words``
     words. A passage that stands in many documents is reported with one earlier
-    document at least, not with each. Null, empty and shorter texts share
-    nothing; rows with a null id are left out, as a pair needs two names; rows
-    that repeat an id count as one document. Other columns are not read.
+    document at least, not with each. One with many changes can be missed if
+    too few seeds stay whole, or if earlier documents hold nearly all of it in
+    shorter parts. Null, empty and shorter texts share nothing; rows with a null
+    id are left out, as a pair needs two names; rows that repeat an id count as
+    one document. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     id_type = texts.schema["id"].dataType.simpleString()
-    # A longer passage has a part of under twice the least length that agrees as well.
-    width = 2 * min_words - 1
-    common = max(1, min(n - SEED + 1 - SEED * int(n * (1 - min_agreement) + 1e-9) for n in range(min_words, width + 1)))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(MIN_BUCKET_BITS, (size // BUCKET_BYTES).bit_length())
 
-    def find_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for k in range(0, len(rows), TEXTS_AT_ONCE):
                 some = rows.iloc[k : k + TEXTS_AT_ONCE]
-                hashes, places = zip(*map(seeds, some.text), strict=True)
-                ids = np.repeat(some.id.to_numpy(), [len(x) for x in places])
-                yield pd.DataFrame({"id": ids, "seed": np.concatenate(hashes), "place": np.concatenate(places)})
-
-    # Hashing twice is cheaper than storing a row for each word.
-    every = texts.mapInPandas(find_seeds, f"id {id_type}, seed long, place int")
-    again = every.groupBy("seed").agg(F.count("*").alias("times")).where("times > 1")
-    listed = every.join(again, "seed").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "seed", "times"))).alias("seeds"))
-
-    @F.pandas_udf("array<struct<place: int, seed: long>>")
-    def choose(column: pd.Series) -> pd.Series:
-        out = []
-        for some in column:
-            place, seed, times = (np.array([x[c] for x in some], np.int64) for c in ("place", "seed", "times"))
-            rank = (np.minimum(times, (1 << 38) - 1) << 24) | (seed & 0xFFFFFF)
-            keep = needed(place, rank, width - SEED + 1, common)
-            out.append([{"place": a, "seed": b} for a, b in zip(place[keep].tolist(), seed[keep].tolist(), strict=True)])
-        return pd.Series(out)
+                ids = some.id.to_numpy()
+                yield pack_seeds(ids, list(some.text), bits, xxhash.xxh32_intdigest(str(ids[0])))
+
+    packed = texts.mapInPandas(
+        pack, f"bucket int, ids array<{id_type}>, counts array<int>, places binary, seeds binary, high binary, probes binary"
+    )
+    repeated = stored(packed.groupBy("bucket").applyInPandas(repeated_seeds, f"id {id_type}, place int, seed long"), "repeated-seeds")
+    first = repeated.groupBy("seed").agg(F.min("id").alias("other_id"), F.max("id").alias("last"), F.min_by("place", F.struct("id", "place")).alias("other"))
+    first = first.where("other_id < last").drop("last").hint("rebalance")
+    links = repeated.join(first, "seed").where("id <> other_id")
+    listed = links.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "seed", "other_id", "other"))).alias("x"))
+
+    @F.pandas_udf(
+        f"found array<struct<other_id: {id_type}, chain: array<struct<place: int, other: int>>>>, key array<long>, start array<int>, stop array<int>"
+    )
+    def compare(place: pd.Series, seed: pd.Series, other_id: pd.Series, other: pd.Series) -> pd.DataFrame:
+        rows = []
+        for p, s, i, o in zip(place, seed, other_id, other, strict=True):
+            rows.append(compare_with_first(p.astype(np.int64), s, i, o.astype(np.int64), min_words, min_agreement))
+        return pd.DataFrame(rows, columns=["found", "key", "start", "stop"])
+
+    compared = stored(listed.select("id", compare("x.place", "x.seed", "x.other_id", "x.other").alias("x")).select("id", "x.*"), "compared-seeds")
+    direct = compared.select("id", F.explode("found").alias("x")).select("id", "x.*")
+
+    keys = compared.select("id", F.explode(F.arrays_zip("key", "start", "stop")).alias("x")).select("id", "x.*")
+    holder = keys.groupBy("key").agg(F.min(F.struct("id", "start", "stop")).alias("first"), F.max("id").alias("last"))
+    met = keys.join(holder.where("first.id < last").hint("rebalance"), "key").where("id <> first.id")
+    points = F.explode(F.array(F.struct(F.col("start").alias("place"), F.col("first.start").alias("other")), F.struct(F.col("stop").alias("place"), F.col("first.stop").alias("other"))))
+    pairs = met.select("id", F.col("first.id").alias("other_id"), points.alias("x")).groupBy("id", "other_id").agg(F.collect_set("x").alias("x"))
 
-    found = stored(listed.select("id", F.explode(choose("seeds")).alias("x")).select("id", "x.seed", "x.place"), "needed-seeds")
-    first = found.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    later = stored(found.join(first.select("seed", "first"), "seed").where("id <> first.id"), "later-seeds")
-    result = stored(_passages(texts, later.select("id", "place", F.col("first.id").alias("other_id"), F.col("first.place").alias("other")), min_words, min_agreement), "passages")
-    covered = result.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    bare = later.join(covered, "id", "left").where("spans is null or not exists(spans, s -> place >= s.start and place < s.end)")
-    others = found.select("seed", F.col("id").alias("other_id"), F.col("place").alias("other"))
-    rest = bare.join(others, "seed").where("other_id < id and other_id <> first.id").select("id", "place", "other_id", "other")
-    return result.union(_passages(texts, rest, min_words, min_agreement)).distinct()
+    @F.pandas_udf("array<array<struct<place: int, other: int>>>")
+    def find_chains(place: pd.Series, other: pd.Series) -> pd.Series:
+        both = (likely_chains(np.column_stack([a, b]).astype(np.int64), min_words) for a, b in zip(place, other, strict=True))
+        return pd.Series([[[{"place": a, "other": b} for a, b in c] for c in found] for found in both])
 
+    hidden = pairs.select("id", "other_id", F.explode(find_chains("x.place", "x.other")).alias("chain"))
+    return _passages(texts, direct.union(hidden), min_words, min_agreement)
 
-def _passages(texts: DataFrame, met: DataFrame, min_words: int, min_agreement: float) -> DataFrame:
-    """Passages of pairs of documents that ``met`` at a ``place`` of ``id`` and a place ``other`` of ``other_id``."""
-    pairs = met.groupBy("id", "other_id").agg(F.collect_list(F.struct("place", "other")).alias("seeds"))
 
-    @F.pandas_udf("array<array<struct<place: int, other: int>>>")
-    def find_chains(column: pd.Series) -> pd.Series:
-        lists = (anchors(np.array([(s["place"], s["other"]) for s in x], np.int64)) for x in column)
-        return pd.Series([[[{"place": a, "other": b} for a, b in c] for c in chains(x)] for x in lists])
-
-    chained = pairs.select("id", "other_id", F.posexplode(find_chains("seeds")).alias("number", "chain"))
-    chained = stored(chained, "chains")
-    name = F.struct("id", "other_id", "number").alias("name")
-    edge = lambda k, field: F.col("chain")[k][field]
+def _passages(texts: DataFrame, chained: DataFrame, min_words: int, min_agreement: float) -> DataFrame:
+    """Passages along chains of seeds: ``id``, ``other_id`` and the ``chain``'s places in both."""
+    chained = stored(chained.withColumn("name", F.monotonically_increasing_id()), "chains")
+    edge = lambda k, field: F.element_at("chain", k)[field]
     sides = [
-        chained.select(F.col(of).alias("of"), F.struct(name, F.lit(field).alias("side"), (edge(0, field) - MARGIN).alias("start"), (F.element_at("chain", -1)[field] + SEED + MARGIN).alias("end")).alias("cut"))
+        chained.select(F.col(of).alias("of"), F.struct("name", F.lit(field).alias("side"), (edge(1, field) - MARGIN).alias("start"), (edge(-1, field) + SEED + MARGIN).alias("end")).alias("cut"))
         for of, field in (("id", "place"), ("other_id", "other"))
     ]
     # The first of many copies has a cut for each of them: its cuts are dealt out in lots of bounded size.
@@ -287,5 +364,5 @@ def _passages(texts: DataFrame, met: DataFrame, min_words: int, min_agreement: f
                 rows.append([dict(zip(fields, x, strict=True)) for x in spans])
             yield pd.Series(rows)
 
-    ready = both.join(chained.select(name, "chain"), "name")
-    return ready.select("name.id", "name.other_id", F.explode(aligned("place", "other", "chain")).alias("passage")).select("id", "other_id", "passage.*").distinct()
+    ready = both.join(chained, "name")
+    return ready.select("id", "other_id", F.explode(aligned("place", "other", "chain")).alias("passage")).select("id", "other_id", "passage.*").distinct()
