@@ -1,8 +1,9 @@
 """Passages that documents share, word for word or with changed words.
 
-Every run of ``SEED`` words is a seed. Seeds travel once, packed by buckets of
-their hashes, and only those that stand in two places become rows. A seed joins
-a document to the first one that has it. Seeds of two documents that follow in
+Three words, any word and three more are a seed: it outlives a changed word in
+its middle, and seldom meets another one by chance. Seeds travel once, packed by
+buckets of their hashes, and only those that join a document to the first one
+that has them become rows. Seeds of two documents that follow in
 the same order form a chain; a chain pays for the words that it skips, and a
 Fenwick tree over places in the second document finds the best one to continue.
 
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm.storage import stored
 
-SEED = 4
+#: Words of a seed, counted from its first one, and the length of text that they span.
+SEED_WORDS = np.array([0, 1, 2, 4, 5, 6])
+SPAN = 7
 #: A chain needs this many seeds, spread over half the words of a passage.
-CHAIN_SEEDS = 3
+CHAIN_SEEDS = 2
 SKIP_COST = 0.02
 MARGIN = 100
 ANCHORS_APART = 16
@@ -37,18 +40,19 @@ CUTS_AT_ONCE = 200
 #: Text whose seeds one task compares at a time; there are at least ``MIN_BUCKET_BITS`` bits' worth of buckets.
 BUCKET_BYTES = 64 << 20
 MIN_BUCKET_BITS = 6
+PACKED = ("counts", "places", "seeds", "high", "others", "other")
 
 
 def seeds(text: bytes | None, bits: int) -> np.ndarray:
-    """Hashes of ``bits`` bits of a text's runs of words, in order."""
+    """Hashes of ``bits`` bits of the seeds that start at a text's words, in order."""
     words = (text or b"").lower().split()
-    if len(words) < SEED:
+    if len(words) < SPAN:
         return np.zeros(0, np.int64)
     one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    runs = np.zeros(len(words) - SEED + 1, np.uint64)
-    for k in range(SEED):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + one[k : k + len(runs)]
-    return (runs >> np.uint64(64 - bits)).view(np.int64)
+    found = np.zeros(len(words) - SPAN + 1, np.uint64)
+    for k in SEED_WORDS:
+        found = found * np.uint64(0x9E3779B97F4A7C15) + one[k : k + len(found)]
+    return (found >> np.uint64(64 - bits)).view(np.int64)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -60,49 +64,58 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
+def first_holders(seed: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For seeds in order of owner and place: those of each seed's first owner, the others, and where each of these first stood."""
+    order = np.argsort(seed, kind="stable")
+    new = np.concatenate([[True], np.diff(seed[order]) != 0])[: len(order)]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    own = owner[order] == owner[first]
+    return order[own], order[~own], first[~own]
+
+
 def pack_seeds(ids: np.ndarray, texts: list[bytes | None], bucket_bits: int, lot: int) -> pd.DataFrame:
-    """Seeds of some texts, one row for each bucket.
+    """Seeds of some texts in order of their ids, one row for each bucket.
 
-    Seeds that repeat among these texts need no comparison: they go to a bucket
-    below 0 that ``lot`` picks, and only one ``probe`` of each to the bucket of
-    its hash. So a seed that most documents share stays small there.
+    Only the first of these documents that has a seed takes it to the bucket of
+    its hash, so a seed that most documents share stays small there. The others
+    are joined to that document here; a bucket below 0 that ``lot`` picks carries these links.
     """
     hashes = [seeds(x, 32 + bucket_bits) for x in texts]
     seed = np.concatenate(hashes)
     row = np.repeat(np.arange(len(texts)), [len(x) for x in hashes])
     place = np.concatenate([np.arange(len(x)) for x in hashes])
-    different, at, times = np.unique(seed, return_inverse=True, return_counts=True)
-    again = times[at] > 1
-    probes = different[times > 1]
+    asked, linked, first = first_holders(seed, np.unique(ids, return_inverse=True)[1][row])
     out = []
 
-    def add(bucket: int, chosen: np.ndarray, high: np.ndarray, probe: np.ndarray) -> None:
-        rows, counts = np.unique(row[chosen], return_counts=True)
-        out.append((bucket, ids[rows], counts.astype(np.int32), _packed(place[chosen]), _packed(seed[chosen] & 0xFFFFFFFF), _packed(high), _packed(probe)))
+    def add(bucket: int, some: np.ndarray, rows: np.ndarray, counts: np.ndarray, high: np.ndarray, others: np.ndarray, other: np.ndarray) -> None:
+        out.append((bucket, ids[rows], *map(_packed, (counts, place[some], seed[some] & 0xFFFFFFFF, high, others, other))))
 
     none = np.zeros(0, np.int64)
-    if again.any():
-        known = np.flatnonzero(again)
-        add(-1 - lot % (1 << bucket_bits), known, seed[known] >> 32, none)
-    single = np.flatnonzero(~again)
-    single = single[np.argsort(seed[single] >> 32, kind="stable")]
-    edges = np.arange((1 << bucket_bits) + 1)
-    cuts, probe_cuts = np.searchsorted(seed[single] >> 32, edges), np.searchsorted(probes >> 32, edges)
-    for b in np.flatnonzero((np.diff(cuts) > 0) | (np.diff(probe_cuts) > 0)).tolist():
-        add(b, single[cuts[b] : cuts[b + 1]], none, probes[probe_cuts[b] : probe_cuts[b + 1]] & 0xFFFFFFFF)
-    return pd.DataFrame(out, columns=["bucket", "ids", "counts", "places", "seeds", "high", "probes"])
-
-
-def repeated_seeds(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The seeds of one bucket that stand in two places or more: id, place and seed."""
-    ids = np.concatenate([np.repeat(np.asarray(i), c) for i, c in zip(bucket.ids, bucket.counts, strict=True)])
-    place, seed, high, probes = (np.concatenate([_unpacked(x) for x in bucket[c]]) for c in ("places", "seeds", "high", "probes"))
+    if len(linked):
+        order = np.argsort(linked)
+        linked, first = linked[order], first[order]
+        counts = np.bincount(row[linked], minlength=len(ids))
+        add(-1 - lot % (1 << bucket_bits), linked, np.arange(len(ids)), counts, seed[linked] >> 32, row[first], place[first])
+    cuts = np.searchsorted(seed[asked] >> 32, np.arange((1 << bucket_bits) + 1))
+    for b in np.flatnonzero(np.diff(cuts)).tolist():
+        some = np.sort(asked[cuts[b] : cuts[b + 1]])
+        add(b, some, *np.unique(row[some], return_counts=True), none, none, none)
+    return pd.DataFrame(out, columns=["bucket", "ids", *PACKED])
+
+
+def linked_seeds(bucket: pd.DataFrame) -> pd.DataFrame:
+    """The seeds of one bucket that an earlier document has too, with its id and the place there."""
+    ids = np.concatenate([np.repeat(np.asarray(i), _unpacked(c)) for i, c in zip(bucket.ids, bucket.counts, strict=True)])
+    place, seed, high, other = (np.concatenate([_unpacked(x) for x in bucket[c]]) for c in ("places", "seeds", "high", "other"))
     number = int(bucket.bucket.iloc[0])
     if number < 0:
-        return pd.DataFrame({"id": ids, "place": place.astype(np.int32), "seed": (high << 32) | seed})
-    different, at, times = np.unique(np.concatenate([seed, probes]), return_inverse=True, return_counts=True)
-    keep = times[at[: len(seed)]] > 1
-    return pd.DataFrame({"id": ids[keep], "place": place[keep].astype(np.int32), "seed": (number << 32) | seed[keep]})
+        other_ids = np.concatenate([np.asarray(i)[_unpacked(o)] for i, o in zip(bucket.ids, bucket.others, strict=True)])
+        return pd.DataFrame({"id": ids, "place": place, "seed": (high << 32) | seed, "other_id": other_ids, "other": other})
+    rank = np.unique(ids, return_inverse=True)[1]
+    order = np.lexsort((place, rank))
+    _, linked, first = first_holders(seed[order], rank[order])
+    linked, first = order[linked], order[first]
+    return pd.DataFrame({"id": ids[linked], "place": place[linked], "seed": (number << 32) | seed[linked], "other_id": ids[first], "other": place[first]})
 
 
 def anchors(pairs: np.ndarray) -> list[tuple[int, int]]:
@@ -251,13 +264,12 @@ def compare_with_first(
             if len(inside) < CHAIN_SEEDS:
                 continue
             found.append({"other_id": other_id[some[0]], "chain": [{"place": p, "other": q} for p, q in chain]})
-            same = np.minimum(np.diff(inside), SEED).sum() + SEED
-            length = max(to_x - x, to_y - y) + SEED
-            if min(to_x - x, to_y - y) + SEED >= min_words and same >= min_agreement * length:
+            same = len(np.unique(inside[:, None] + SEED_WORDS))
+            if min(to_x - x, to_y - y) + SPAN >= min_words and same >= min_agreement * (max(to_x - x, to_y - y) + SPAN):
                 open_[(place >= x) & (place <= to_x)] = False
     place, seed = place[open_], seed[open_]
     starts, stops = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for apart in range(min_words * 3 // 5, min_words - SEED + 1):
+    for apart in range(min_words * 3 // 5, min_words - SPAN + 1):
         at = np.searchsorted(place, place + apart)
         met = np.flatnonzero(place[np.minimum(at, len(place) - 1)] == place + apart) if len(place) else at
         starts.append(met)
@@ -275,9 +287,9 @@ def shared_passages(
     ``other_end`` (word numbers from 0, ends excluded) and ``agreement``, the
     share of words that agree in order. Passages have at least ``min_words``
     words. A passage that stands in many documents is reported with one earlier
-    document at least, not with each. One with many changes can be missed if
-    too few seeds stay whole, or if earlier documents hold nearly all of it in
-    shorter parts. Null, empty and shorter texts share nothing; rows with a null
+    document at least, not with each; which one can depend on how the table is
+    split into files. One with many changes can be missed if too few seeds stay
+    whole, or if earlier documents hold nearly all of it in shorter parts. Null, empty and shorter texts share nothing; rows with a null
     id are left out, as a pair needs two names; rows that repeat an id count as
     one document. Other columns are not read.
     """
@@ -289,17 +301,12 @@ def shared_passages(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for k in range(0, len(rows), TEXTS_AT_ONCE):
-                some = rows.iloc[k : k + TEXTS_AT_ONCE]
+                some = rows.iloc[k : k + TEXTS_AT_ONCE].sort_values("id")
                 ids = some.id.to_numpy()
                 yield pack_seeds(ids, list(some.text), bits, xxhash.xxh32_intdigest(str(ids[0])))
 
-    packed = texts.mapInPandas(
-        pack, f"bucket int, ids array<{id_type}>, counts array<int>, places binary, seeds binary, high binary, probes binary"
-    )
-    repeated = stored(packed.groupBy("bucket").applyInPandas(repeated_seeds, f"id {id_type}, place int, seed long"), "repeated-seeds")
-    first = repeated.groupBy("seed").agg(F.min("id").alias("other_id"), F.max("id").alias("last"), F.min_by("place", F.struct("id", "place")).alias("other"))
-    first = first.where("other_id < last").drop("last").hint("rebalance")
-    links = repeated.join(first, "seed").where("id <> other_id")
+    packed = texts.mapInPandas(pack, f"bucket int, ids array<{id_type}>, " + ", ".join(f"{c} binary" for c in PACKED))
+    links = packed.groupBy("bucket").applyInPandas(linked_seeds, f"id {id_type}, place int, seed long, other_id {id_type}, other int")
     listed = links.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "seed", "other_id", "other"))).alias("x"))
 
     @F.pandas_udf(
@@ -334,7 +341,7 @@ def _passages(texts: DataFrame, chained: DataFrame, min_words: int, min_agreemen
     chained = stored(chained.withColumn("name", F.monotonically_increasing_id()), "chains")
     edge = lambda k, field: F.element_at("chain", k)[field]
     sides = [
-        chained.select(F.col(of).alias("of"), F.struct("name", F.lit(field).alias("side"), (edge(1, field) - MARGIN).alias("start"), (edge(-1, field) + SEED + MARGIN).alias("end")).alias("cut"))
+        chained.select(F.col(of).alias("of"), F.struct("name", F.lit(field).alias("side"), (edge(1, field) - MARGIN).alias("start"), (edge(-1, field) + SPAN + MARGIN).alias("end")).alias("cut"))
         for of, field in (("id", "place"), ("other_id", "other"))
     ]
     # The first of many copies has a cut for each of them: its cuts are dealt out in lots of bounded size.

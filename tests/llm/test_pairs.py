@@ -154,6 +154,23 @@ def test_passages_are_found_however_their_changes_lie(spark, agreement):
     assert all(r.end - r.start >= 50 and r.agreement >= 0.8 - 1e-9 for r in found)
 
 
+def test_most_passages_with_replaced_inserted_and_deleted_words_are_found(spark):
+    draw = random.Random(8)
+    own = lambda n: [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    texts, wanted = [], {}
+    for k in range(250):
+        passage, agreement = own(draw.randint(50, 130)), (0.8, 0.85, 0.9, 0.95, 1.0)[k % 5]
+        changed = [[x] for x in passage]
+        for n in draw.sample(range(1, len(passage) - 1), int(len(passage) * (1 - agreement) + 1e-9)):
+            changed[n] = draw.choice(([], own(1), [passage[n], *own(1)]))
+        texts += [own(30) + passage + own(9), own(12) + sum(changed, []) + own(40)]
+        wanted[2 * k + 1, 2 * k] = agreement
+    found = {(r.id, r.other_id) for r in shared_passages(_table(spark, [" ".join(x) for x in texts])).collect()}
+    assert found <= set(wanted)
+    for agreement in set(wanted.values()):
+        assert sum(pair in found for pair, a in wanted.items() if a == agreement) >= 45
+
+
 def test_earlier_short_quotes_do_not_hide_a_longer_passage(spark):
     own = lambda name, n: [f"{name}{k}" for k in range(n)]
     passage = own("p", 66)
