@@ -73,7 +73,7 @@ def train(
         return pd.Series([np.packbits(present(x)).tobytes() for x in texts])
 
     sample = sample_by_group(usable, "lang", max(1, max_training // len(languages)))
-    rows = sorted(sample.select("id", "lang", packed("text").alias("bits")).collect(), key=lambda r: (r.lang, r.id))
+    rows = sorted(sample.select("id", "lang", packed("text").alias("bits")).collect(), key=lambda r: (r.lang, r.id is None, r.id, r.bits))
     texts = np.unpackbits(np.frombuffer(b"".join(r.bits for r in rows), np.uint8).reshape(len(rows), -1), axis=1)
     chosen = np.unique(np.linspace(0, len(rows) - 1, min(max_landmarks, len(rows))).astype(int))
     landmarks = texts[chosen].T.astype(np.float32)

@@ -187,6 +187,12 @@ def _fit(found: list, sample: DataFrame, names: list[str]) -> ToxicityModel:
     return model
 
 
+def word_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end in ``text`` of the words of its lower-case form, in which some letters take two characters."""
+    origin = [k for k, letter in enumerate(text) for _ in letter.lower()]
+    return [(origin[m.start()], origin[m.end() - 1] + 1) for m in WORD.finditer(text.lower())]
+
+
 def scored(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """``docs`` with the struct ``toxicity``: ``score`` (0 to 1) and ``spans`` (offsets of offending words).
 
@@ -200,7 +206,7 @@ def scored(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Dat
             expected, places = _read(texts, model)
             spans = []
             for text, at in zip(texts, places, strict=True):
-                words = [m.span() for m in WORD.finditer(text.lower())] if len(at) else []
+                words = word_spans(text) if len(at) else []
                 spans.append([{"start": words[k][0], "end": words[k][1]} for k in at])
             yield pd.DataFrame({"score": 1 / (1 + np.exp(-model.slope * _evidence(expected) - model.offset)), "spans": spans})
 

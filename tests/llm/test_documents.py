@@ -11,11 +11,12 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shoplytics.llm import jobs
+from shoplytics.llm import jobs, language
 from shoplytics.llm.decontamination import contamination
 from shoplytics.llm.mixing import document_sizes, mix, mixing_plan, repeated
 from shoplytics.llm.quality import binomial_tail, quality_verdicts
 from shoplytics.llm.tokens import PRE_TOKEN, TokenTree, edited_counts
+from shoplytics.llm.toxicity import word_spans
 
 BYTES = {bytes([k]): k for k in range(256)} | {b"he": 256, b" t": 257, b" the": 258, b"the": 259}
 
@@ -97,6 +98,19 @@ def test_language_is_right_on_held_out_documents(spark, tables_dir):
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_language_learns_from_rows_without_an_id(spark):
+    texts = {"en": "the house and the garden", "de": "das Haus und der Garten"}
+    rows = [(k, f"{text} {n}", lang) for lang, text in texts.items() for n, k in enumerate((None, 1, None, 2))]
+    model = language.train(spark.createDataFrame(rows, "id long, text string, lang string"))
+    found = language.predicted(spark.createDataFrame([(x,) for x in texts.values()], "text string"), model)
+    assert [r.language.lang for r in found.collect()] == list(texts)
+
+
+def test_offending_words_are_placed_in_the_original_text():
+    text = "İİ x Scum, é"
+    assert [text[a:b] for a, b in word_spans(text)][-3:] == ["x", "Scum", "é"]
+
+
 def test_toxicity_separates_held_out_documents(spark, tables_dir):
     truth = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     got = jobs.toxicity_scores(spark, tables_dir).where("held_out").join(truth, "doc_id").select("toxic", "predicted").collect()
