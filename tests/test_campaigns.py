@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplytics.plans import attribution, campaigns, orders, promotions
 from tests.builders import audience_df, campaigns_df, lines_df, order_line, products_sheet_df, staff_df
@@ -58,6 +59,17 @@ def test_audience_long_and_targets(spark):
     assert [r["email"] for r in targets if r["campaign"] == "B"] == [None]
 
 
+def test_targets_are_dealt_over_many_tasks(spark):
+    # made-up recipient list
+    aud = audience_df(spark, [("A", [f"{i}@example.test" for i in range(200)])])
+    sched = campaigns.campaign_schedule(campaigns_df(spark, [("A", "2021-03-01", "2021-03-02", None, None, None)]))
+    scope = spark.createDataFrame([("A", "S1"), ("A", "S2")], "campaign string, sku string")
+    targets = campaigns.campaign_targets(sched, campaigns.campaign_days(sched), scope, campaigns.campaign_audience_long(aud))
+    per_task = targets.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 200 * 2 * 2
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _daily_sales(spark):
     rows = []
     for d in range(1, 32):
