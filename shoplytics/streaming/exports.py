@@ -43,6 +43,8 @@ from shoplytics.sources.schemas import ORDER_LINES_SCHEMA
 from shoplytics.streaming.state import HEADERS, VERSIONS, StreamState, best_headers, compact_before
 
 LINES = "lines"
+#: What the stored lines keep of the export: all that sales are made from, without the addresses.
+LINES_SCHEMA = T.StructType([f for f in ORDER_LINES_SCHEMA if f.name in orders.SALE_COLUMNS])
 #: Batches after which a stream compacts its state, unless told otherwise.
 COMPACT_EVERY = 30
 
@@ -60,32 +62,39 @@ def current_rows(state: StreamState, table: str, schema: T.StructType) -> DataFr
     return state.newest_rows(table, schema).select(*schema.fieldNames())
 
 
+def _continued_orders(state: StreamState, batch: DataFrame, again: DataFrame) -> DataFrame:
+    """Those of the orders ``again`` (with their recorded export time) for which the batch has lines not stored yet."""
+    keys = T.StructType([f for f in LINES_SCHEMA if f.name in ("order_name", "line_no")])
+    sent = batch.select("order_name", "exported_at", "line_no").join(again, ["order_name", "exported_at"], "left_semi")
+    return sent.join(current_rows(state, LINES, keys), ["order_name", "line_no"], "left_anti").select("order_name").distinct()
+
+
 def merge_batch_rows(state: StreamState, batch: DataFrame) -> DataFrame:
     """Current export rows of the orders a micro-batch changes, with their export time.
 
     Older exports than the recorded one are ignored; a newer export replaces
-    the order; rows of the recorded export are added to the stored rows.
+    the order; new lines of the recorded export are added to the stored rows.
+    Which orders change is found from their keys alone, so only rows that are
+    stored in the end are shuffled, once.
     """
-    incoming = batch.groupBy("order_name").agg(F.max("exported_at").alias("_incoming"))
+    incoming = batch.groupBy("order_name").agg(F.max("exported_at").alias("exported_at"))
     known = state.versions().select("order_name", F.col("exported_at").alias("_held"))
-    decided = incoming.join(known, "order_name", "left").where(
-        F.col("_held").isNull() | (F.col("_incoming") >= F.col("_held"))
-    )
-    decided = decided.withColumn("_append", F.coalesce(F.col("_incoming") == F.col("_held"), F.lit(False)))
-    fresh = batch.join(decided.select("order_name", F.col("_incoming").alias("exported_at")), ["order_name", "exported_at"])
-    appended = decided.where(F.col("_append")).select("order_name")
-    # The stored rows are read only when an export continues from an earlier
-    # micro-batch (a batch loaded twice, an export split over files).
-    if appended.isEmpty():
-        return orders.current_order_lines(fresh)
-    prior = current_rows(state, LINES, ORDER_LINES_SCHEMA).join(appended, "order_name", "left_semi")
-    return orders.current_order_lines(fresh.unionByName(prior))
+    decided = incoming.join(known, "order_name", "left")
+    newer = decided.where("_held IS NULL OR exported_at > _held").select("order_name")
+    again = decided.where("exported_at = _held").select("order_name", "exported_at")
+    # An export continues from an earlier micro-batch when it is split over
+    # files; a batch that is merely loaded twice has no new line.
+    continued = _continued_orders(state, batch, again).persist()
+    if continued.count():
+        prior = current_rows(state, LINES, LINES_SCHEMA).join(continued, "order_name", "left_semi")
+        batch = batch.unionByName(prior)
+    return orders.current_order_lines(batch.join(newer.unionByName(continued), "order_name", "left_semi"))
 
 
 def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, outputs) -> None:
     """Write the changed orders' rows, each output's delta and, last, their versions."""
     state = StreamState(spark, root, batch_id)
-    batch = batch.persist()
+    batch = batch.select(*LINES_SCHEMA.fieldNames()).persist()
     try:
         lines = merge_batch_rows(state, batch).persist()
         state.write(lines, LINES, batch_id)
@@ -130,7 +139,7 @@ def _tm_of(staff_rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 def _schema_of(spark: SparkSession, build) -> T.StructType:
-    return build(spark.createDataFrame([], ORDER_LINES_SCHEMA)).schema
+    return build(spark.createDataFrame([], LINES_SCHEMA)).schema
 
 
 def run_transaction_master_stream(

@@ -130,6 +130,15 @@ def test_streams_survive_a_stop_before_the_commit_and_compaction(spark, kind):
     assert want and sorted(again.collect()) == sorted(want)
 
 
+def test_an_export_sent_twice_is_not_stored_again(spark):
+    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    for n in range(2):
+        _write(spark, _exports()[0], f"{root}/in/{n}")
+    table = run_transaction_master_stream(spark, f"{root}/in/*/*.parquet", staff_df(spark), f"{root}/state", f"{root}/checkpoint")
+    stored = StreamState(spark, f"{root}/state").read("lines")
+    assert table.count() == stored.count() == 3
+
+
 def test_compaction_changes_no_row_and_batches_read_the_snapshot(spark):
     root = tempfile.mkdtemp(prefix="shoplytics-stream-")
     source, state, checkpoint = (os.path.join(root, n) for n in ("in", "state", "checkpoint"))
