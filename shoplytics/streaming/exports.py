@@ -185,7 +185,11 @@ def run_campaign_conversions_stream(
     tm_of = _tm_of(staff_rules)
 
     def contributions(lines: DataFrame) -> DataFrame:
-        conv = attribution.converting_lines(tm_of(lines), calendar, audience_long)
+        # The lists are far larger than a batch; only those of campaigns live on its days are looked up.
+        days = lines.select(F.to_date("created_at").alias("day")).distinct()
+        live = calendar.join(days, "day", "left_semi").select("campaign").distinct()
+        recipients = audience_long.join(F.broadcast(live), "campaign", "left_semi")
+        conv = attribution.converting_lines(tm_of(lines), calendar, recipients)
         return conv.groupBy("order_name", "campaign", "code", "sku").agg(F.sum("quantity").cast("bigint").alias("units"))
 
     _run_by_order(spark, source_dir, state_root, checkpoint, {"contributions": contributions}, files_per_batch, compact_every, "conv_stream")

@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.plans import orders
+from shoplytics.plans import attribution, orders
 from shoplytics.streaming import (
     StreamState,
     compact_state,
@@ -139,6 +139,26 @@ def test_an_export_sent_twice_is_not_stored_again(spark):
     assert table.count() == stored.count() == 3
 
 
+def test_batches_look_up_recipients_of_live_campaigns_only(spark, monkeypatch):
+    looked_up = []
+    converting = attribution.converting_lines
+
+    def noted(tm, calendar, recipients):
+        looked_up.extend(r.campaign for r in recipients.select("campaign").distinct().collect())
+        return converting(tm, calendar, recipients)
+
+    monkeypatch.setattr(attribution, "converting_lines", noted)
+    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    rows = [order_line("#1", 1, 2, 10.00, subtotal=20, email="ann@example.test", created=dt.datetime(2023, 3, 1, 9), exported=D1)]
+    _write(spark, rows, f"{root}/in/0")
+    # made-up campaigns and recipient
+    days = [("spring", "SKU-1", dt.date(2023, 3, 1), "S1"), ("autumn", "SKU-1", dt.date(2023, 10, 1), "A1")]
+    calendar = spark.createDataFrame(days, "campaign string, sku string, day date, code string")
+    lists = spark.createDataFrame([(c, "ann@example.test") for c in ("spring", "autumn")], "campaign string, email string")
+    run_campaign_conversions_stream(spark, f"{root}/in/*/*.parquet", staff_df(spark), calendar, lists, f"{root}/state", f"{root}/checkpoint")
+    assert looked_up == ["spring"]
+
+
 def test_compaction_changes_no_row_and_batches_read_the_snapshot(spark):
     root = tempfile.mkdtemp(prefix="shoplytics-stream-")
     source, state, checkpoint = (os.path.join(root, n) for n in ("in", "state", "checkpoint"))
