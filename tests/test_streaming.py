@@ -159,6 +159,15 @@ def test_batches_look_up_recipients_of_live_campaigns_only(spark, monkeypatch):
     assert looked_up == ["spring"]
 
 
+def test_compacted_lines_hold_no_addresses(spark):
+    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    _write(spark, _exports()[0], f"{root}/in/0")
+    run_transaction_master_stream(spark, f"{root}/in/*/*.parquet", staff_df(spark), f"{root}/state", f"{root}/checkpoint")
+    compact_state(spark, f"{root}/state", f"{root}/checkpoint")
+    lines = StreamState(spark, f"{root}/state").read("lines")
+    assert lines.count() == 3 and not [c for c in lines.columns if c.startswith("billing_")]
+
+
 def test_compaction_changes_no_row_and_batches_read_the_snapshot(spark):
     root = tempfile.mkdtemp(prefix="shoplytics-stream-")
     source, state, checkpoint = (os.path.join(root, n) for n in ("in", "state", "checkpoint"))
