@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators.cooccurrence import basket_sets, pair_counts
 from shoplytics.plans.attribution import with_day
+from shoplytics.sources.sinks import fresh_folder, write_table
 
 #: Products kept for each product as often bought by the same customers.
 RELATED = 20
@@ -32,8 +33,7 @@ def sku_recommendations(bought: DataFrame, cutoff: dt.date, offers: int = 5, day
     related to those bought; so no customer meets the whole catalogue.
     """
     owned = bought.where(F.col("day") <= F.lit(cutoff)).select("email", "sku").distinct()
-    customers = owned.groupBy("email").agg(F.count("*").alias("n_owned"))
-    everyone = customers.count() or 1
+    everyone = owned.select("email").distinct().count() or 1
     by_buyers = Window.orderBy(F.desc("buyers"), "sku")
     popular = owned.groupBy("sku").agg(F.count("*").alias("buyers")).select(
         "sku", "buyers", (F.col("buyers") / everyone).alias("share"), F.row_number().over(by_buyers).alias("place")
@@ -42,21 +42,28 @@ def sku_recommendations(bought: DataFrame, cutoff: dt.date, offers: int = 5, day
     pairs = pair_counts(basket_sets(owned, "email", "sku")).where("a <> b")
     shares = popular.select(F.col("sku").alias("b"), "share")
     related = pairs.join(popular.select(F.col("sku").alias("a"), "buyers"), "a").join(shares, "b").select(
-        "a", "b", ((F.col("both") + PRIOR_BUYERS * F.col("share")) / (F.col("buyers") + PRIOR_BUYERS) - F.col("share")).alias("more")
+        "a", "b", "share", ((F.col("both") + PRIOR_BUYERS * F.col("share")) / (F.col("buyers") + PRIOR_BUYERS) - F.col("share")).alias("more")
     )
     best = Window.partitionBy("a").orderBy(F.desc("more"), "b")
     related = related.where("more > 0").withColumn("place", F.row_number().over(best)).where(F.col("place") <= RELATED)
 
-    general = customers.select("email", "n_owned", F.explode(F.sequence(F.lit(1), F.col("n_owned").cast("int") + offers)).alias("place")).join(
-        popular.select("sku", "place"), "place"
+    # What a customer meets by a place among the popular products (numbers) or by a product bought. It is stored, as
+    # Spark then knows that it is short and sends it to the customers, who stay where their products were gathered.
+    suggestions = popular.select(F.col("place").alias("by_place"), F.lit(None).cast("string").alias("by_sku"), "sku", "share", F.lit(0.0).alias("more")).union(
+        related.select(F.lit(None).cast("int"), "a", "b", "share", "more")
     )
-    personal = owned.join(related.select(F.col("a").alias("sku"), "b", "more"), "sku").join(customers, "email")
-    candidates = general.select("email", "sku", F.lit(0.0).alias("more")).union(personal.select("email", F.col("b"), F.col("more") / F.col("n_owned")))
+    path = fresh_folder(bought.sparkSession, "suggestions")
+    write_table(suggestions.select(F.struct("by_place", "by_sku").alias("by"), "sku", "share", "more"), path)
+    by_place = F.transform(F.sequence(F.lit(1), F.size("skus") + offers), lambda n: F.struct(n.alias("by_place"), F.lit(None).cast("string").alias("by_sku")))
+    by_sku = F.transform("skus", lambda s: F.struct(F.lit(None).cast("int").alias("by_place"), s.alias("by_sku")))
     scored = (
-        candidates.groupBy("email", "sku")
-        .agg(F.sum("more").alias("more"))
-        .join(owned, ["email", "sku"], "left_anti")
-        .join(popular.select("sku", "share"), "sku")
+        owned.groupBy("email")
+        .agg(F.collect_set("sku").alias("skus"))
+        .select("email", "skus", F.explode(F.concat(by_place, by_sku)).alias("to"))
+        .join(bought.sparkSession.read.parquet(path), F.col("by").eqNullSafe(F.col("to")))
+        .where(~F.array_contains("skus", F.col("sku")))
+        .groupBy("email", "sku")
+        .agg(F.sum(F.col("more") / F.size("skus")).alias("more"), F.first("share").alias("share"))
     )
     order = Window.partitionBy("email").orderBy(F.desc(F.round(F.col("share") + F.col("more"), 9)), "sku")
     chosen = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= offers)

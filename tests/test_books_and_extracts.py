@@ -121,3 +121,11 @@ def test_recommendations_for_buyers_of_nearly_everything(spark):
     found = [(r.email, r["rank"], r.sku) for r in recommendations.sku_recommendations(bought, dt.date(2023, 9, 30)).collect()]
     assert sorted(found) == [("most", 1, "f"), ("most", 2, "g"), *[("one", n + 1, s) for n, s in enumerate("bcdef")]]
     assert recommendations.sku_recommendations(bought.limit(0), dt.date(2023, 9, 30)).count() == 0
+
+
+def test_recommendations_leave_out_owned_products_without_another_join(spark):
+    # made-up sales
+    sales = spark.createDataFrame([("ann", "a", dt.date(2023, 1, 1)), ("bob", "b", dt.date(2023, 1, 1))], "email string, sku string, day date")
+    found = recommendations.sku_recommendations(sales, dt.date(2023, 9, 30))
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.email, r.sku) for r in found.collect()) == [("ann", "b"), ("bob", "a")]
