@@ -130,3 +130,11 @@ def test_customer_master_reads_the_export_once(spark, small_tables_dir):
     shop = Shop(spark, small_tables_dir, store_tm=True, store_lines=True)
     assert not any("order_lines" in f for f in shop.customer_master.inputFiles())
     assert shop.customer_master.exceptAll(Shop(spark, small_tables_dir).customer_master).isEmpty()
+
+
+def test_stored_lines_keep_order_fields_once(spark, small_tables_dir):
+    from shoplytics.jobs import Shop
+
+    stored = Shop(spark, small_tables_dir, store_lines=True).current
+    assert not {"notes", "total", "order_id", "discount_code"} & set(stored.columns)
+    assert {"order_id", "discount_code"} <= set(stored.select("_h.*").columns)
