@@ -69,9 +69,11 @@ def _continued_orders(state: StreamState, batch: DataFrame, again: DataFrame) ->
     return sent.join(current_rows(state, LINES, keys), ["order_name", "line_no"], "left_anti").select("order_name").distinct()
 
 
-def merge_batch_rows(state: StreamState, batch: DataFrame) -> DataFrame:
+def merge_batch_rows(state: StreamState, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current export rows of the orders a micro-batch changes, with their export time.
 
+    Also returns the orders whose export continues, kept in memory until the caller releases them.
+
     Older exports than the recorded one are ignored; a newer export replaces
     the order; new lines of the recorded export are added to the stored rows.
     Which orders change is found from their keys alone, so only rows that are
@@ -88,7 +90,7 @@ def merge_batch_rows(state: StreamState, batch: DataFrame) -> DataFrame:
     if continued.count():
         prior = current_rows(state, LINES, LINES_SCHEMA).join(continued, "order_name", "left_semi")
         batch = batch.unionByName(prior)
-    return orders.current_order_lines(batch.join(newer.unionByName(continued), "order_name", "left_semi"))
+    return orders.current_order_lines(batch.join(newer.unionByName(continued), "order_name", "left_semi")), continued
 
 
 def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, outputs) -> None:
@@ -96,7 +98,8 @@ def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     state = StreamState(spark, root, batch_id)
     batch = batch.select(*LINES_SCHEMA.fieldNames()).persist()
     try:
-        lines = merge_batch_rows(state, batch).persist()
+        lines, continued = merge_batch_rows(state, batch)
+        lines.persist()
         state.write(lines, LINES, batch_id)
         for table, build in outputs.items():
             state.write(build(lines), table, batch_id)
@@ -104,6 +107,7 @@ def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
         # Versions go last: a delta counts only once its versions exist.
         state.write(versions, VERSIONS, batch_id)
         lines.unpersist()
+        continued.unpersist()
     finally:
         batch.unpersist()
 
