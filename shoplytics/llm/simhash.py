@@ -4,18 +4,20 @@ A text's fingerprint has 64 bits. Every run of ``shingle_words`` words (A-Z
 lower-cased, joined by one space, repeats included) is hashed with XXH64, seed
 42; a bit is set if more than half of these hashes have it set.
 
-Fingerprints that differ in at most ``max_distance`` bits are linked by meeting
-in the middle: each emits every value within half that distance, and those that
-emit the same value are within the whole distance of one another. So a group of
-equal values is linked by a chain through its members, never by all its pairs.
-Such a group holds one row per distinct fingerprint and at most as many as a
-ball has values (2,081 for a distance of 4), however many documents are copies.
-
-A ball is large, so fingerprints without any possible partner are set aside
-first. Cut into ``max_distance + n`` blocks, two linked fingerprints have at
-least ``n`` blocks in common. Only fingerprints that agree with another one in
-three blocks of neighbouring bits, and with one of these also in two blocks of
-bits spread over the whole, emit their ball.
+Two fingerprints that differ in at most ``max_distance`` of ``max_distance + 3``
+blocks of bits have three whole blocks in common. So all that agree in three
+blocks form a group, and linked fingerprints meet in at least one.
+
+* Groups of up to ``COMPARED_MEMBERS`` are compared pair by pair.
+* Members of larger groups meet in the middle: each emits every value within
+  half the distance, and those that emit the same value are within the whole
+  distance of one another. They are linked by a chain, never by all their pairs.
+  One value has at most as many emitters as a ball has values (2,081 for a
+  distance of 4).
+
+A fingerprint counts once, however many documents are copies. It has at most 35
+groups for a distance of 4, whatever their size, so rows grow with the number of
+fingerprints and not with the square of a group.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ from shoplytics.llm.components import components
 from shoplytics.llm.storage import stored
 
 BITS = 64
-NEIGHBOURING_SHARED = 3
-SPREAD_SHARED = 2
+SHARED_BLOCKS = 3
+#: Fingerprints that agree in these blocks are compared pair by pair up to this number.
+COMPARED_MEMBERS = 8
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
@@ -69,33 +72,31 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     return docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
-def _cuts(max_distance: int) -> list[list[int]]:
-    """Masks of the blocks of neighbouring bits, and of those of bits spread over the whole fingerprint."""
-    near, spread = max_distance + NEIGHBOURING_SHARED, max_distance + SPREAD_SHARED
-    return [
-        [sum(1 << bit for bit in range(BITS) if bit * near // BITS == k) for k in range(near)],
-        [sum(1 << bit for bit in range(k, BITS, spread)) for k in range(spread)],
-    ]
-
-
 def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def _agreement_keys(blocks: list[int], max_distance: int) -> str:
-    """SQL array with a hash of ``key`` and the chosen bits for each choice of blocks in which linked fingerprints can agree."""
-    masks = map(sum, combinations(blocks, len(blocks) - max_distance))
-    return f"array({', '.join(f'xxhash64(key, {k}, fingerprint & {_signed(mask)}L)' for k, mask in enumerate(masks))})"
+def _agreement_keys(max_distance: int) -> str:
+    """SQL array with a hash of the chosen bits for each choice of blocks in which linked fingerprints can agree."""
+    n_blocks = max_distance + SHARED_BLOCKS
+    blocks = [sum(1 << bit for bit in range(BITS) if bit * n_blocks // BITS == k) for k in range(n_blocks)]
+    masks = map(sum, combinations(blocks, SHARED_BLOCKS))
+    return f"array({', '.join(f'xxhash64({k}, fingerprint & {_signed(mask)}L)' for k, mask in enumerate(masks))})"
+
+
+def agreeing(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint``, ``key`` and ``members`` of each group of two or more that agree in three blocks."""
+    keyed = prints.select("fingerprint", F.explode(F.expr(_agreement_keys(max_distance))).alias("key"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return keyed.join(stored(sizes, "shared-blocks"), "key").select("fingerprint", "key", "members")
 
 
-def with_possible_partner(prints: DataFrame, max_distance: int) -> DataFrame:
-    """The distinct fingerprints that may have another one within ``max_distance`` bits; none that has one is missing."""
-    keyed = prints.select("fingerprint", F.lit(0).cast("long").alias("key"))
-    for blocks in _cuts(max_distance):
-        keyed = keyed.select("fingerprint", F.explode(F.expr(_agreement_keys(blocks, max_distance))).alias("key"))
-        shared = keyed.groupBy("key").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b")).where("a < b")
-        keyed = stored(keyed.join(stored(shared.select("key"), "shared-blocks"), "key", "left_semi"), "partnered")
-    return keyed.select("fingerprint").distinct()
+def _compared_links(groups: DataFrame, max_distance: int) -> DataFrame:
+    """All links within groups of at most ``COMPARED_MEMBERS``."""
+    in_group = Window.partitionBy("key").orderBy("fingerprint")
+    earlier = F.array(*[F.lag("fingerprint", k).over(in_group) for k in range(1, COMPARED_MEMBERS)])
+    near = F.filter(earlier, lambda a: F.bit_count(a.bitwiseXOR(F.col("fingerprint"))) <= max_distance)
+    return groups.select("fingerprint", near.alias("near")).select(F.explode("near").alias("a"), F.col("fingerprint").alias("b"))
 
 
 def _ball(radius: int) -> str:
@@ -106,6 +107,16 @@ def _ball(radius: int) -> str:
     return f"array({', '.join(f'{m + 1}L - 1L' if m == lowest else f'{m}L' for m in signed)})"
 
 
+def _ball_links(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Links that join any two of the distinct ``prints`` within the distance by a path."""
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows make many: they need as many tasks
+    variants = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.expr(_ball(max_distance // 2))).alias("mask")).select(
+        "fingerprint", F.expr("fingerprint ^ mask").alias("variant")
+    )
+    before = F.lag("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
+    return variants.select(before.alias("a"), F.col("fingerprint").alias("b")).where("a is not null")
+
+
 def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links (``a`` < ``b``) that connect all fingerprints within ``max_distance`` bits of one another.
 
@@ -114,18 +125,10 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     if max_distance not in (2, 4):
         raise ValueError("max_distance must be 2 or 4: an even ball keeps all its members within the distance")
-    partnered = stored(with_possible_partner(prints, max_distance), "simhash")
-    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows make many: they need as many tasks
-    variants = partnered.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.expr(_ball(max_distance // 2))).alias("mask")).select(
-        "fingerprint", F.expr("fingerprint ^ mask").alias("variant")
-    )
-    before = F.lag("fingerprint").over(Window.partitionBy("variant").orderBy("fingerprint"))
-    return (
-        variants.select(before.alias("a"), F.col("fingerprint").alias("b"))
-        .where("a is not null")
-        .distinct()
-        .where(F.expr(f"bit_count(a ^ b) <= {max_distance}"))
-    )
+    groups = stored(agreeing(prints, max_distance), "agreeing")
+    compared = _compared_links(groups.where(F.col("members") <= COMPARED_MEMBERS), max_distance)
+    crowded = stored(groups.where(F.col("members") > COMPARED_MEMBERS).select("fingerprint").distinct(), "crowded")
+    return compared.union(_ball_links(crowded, max_distance)).distinct()
 
 
 def near_duplicates(

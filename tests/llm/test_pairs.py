@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from shoplytics.llm import substrings
 from shoplytics.llm.components import components
 from shoplytics.llm.lines import _lines, distinct_lines, near_lines, without_repeated_lines
 from shoplytics.llm.passages import shared_passages
-from shoplytics.llm.simhash import near_duplicates
+from shoplytics.llm.simhash import BITS, COMPARED_MEMBERS, agreeing, near_duplicates, near_links
 from shoplytics.llm.storage import stored
 from shoplytics.llm.substrings import without_repeated_strings
 
@@ -53,6 +55,35 @@ def test_near_duplicates_are_the_components_of_close_fingerprints(spark):
     assert got == {k: (p, c) for k, (p, c) in enumerate(zip(prints, smallest, strict=True))}
 
 
+def test_crowds_of_close_fingerprints_are_linked_with_few_rows_each(spark):
+    draw = random.Random(5)
+    flipped = lambda p, most: p ^ sum(1 << b for b in draw.sample(range(BITS - 1), draw.randint(0, most)))
+    centres = [draw.getrandbits(BITS - 1) for _ in range(60)]
+    prints = sorted({flipped(c, 4) for k, c in enumerate(centres) for _ in range(150 if k < 2 else 3)})
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long").cache()
+    members = agreeing(table, 4).groupBy("fingerprint").agg(F.count("*").alias("n"), F.max("members").alias("most")).collect()
+    assert max(r.most for r in members) > COMPARED_MEMBERS
+    assert max(r.n for r in members) <= 35
+
+    links = [(r.a, r.b) for r in near_links(table, 4).collect()]
+    assert all(a < b and (a ^ b).bit_count() <= 4 for a, b in links)
+    assert _smallest_reached(prints, links) == _smallest_reached(
+        prints, [(a, b) for a, b in itertools.combinations(prints, 2) if (a ^ b).bit_count() <= 4]
+    )
+
+
+def _smallest_reached(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
+    smallest = {n: n for n in nodes}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(smallest[a], smallest[b])
+            changed |= smallest[a] != low or smallest[b] != low
+            smallest[a] = smallest[b] = low
+    return smallest
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101)], "a long, b long")
     assert {r.component for r in components(links).collect()} == {0, 100}
