@@ -9,6 +9,9 @@ blocks of bits have three whole blocks in common. So all that agree in three
 blocks form a group, and linked fingerprints meet in at least one.
 
 * Groups of up to ``COMPARED_MEMBERS`` are compared pair by pair.
+* Groups of up to ``SEARCHED_MEMBERS`` are searched from member to member: each
+  takes those within the distance that no earlier one took. So a group gives
+  fewer links than it has members.
 * Members of larger groups meet in the middle: each emits every value within
   half the distance, and those that emit the same value are within the whole
   distance of one another. They are linked by a chain, never by all their pairs.
@@ -17,7 +20,8 @@ blocks form a group, and linked fingerprints meet in at least one.
 
 A fingerprint counts once, however many documents are copies. It has at most 35
 groups for a distance of 4, whatever their size, so rows grow with the number of
-fingerprints and not with the square of a group.
+fingerprints and not with the square of a group. Nor do comparisons: a
+fingerprint has at most ``SEARCHED_MEMBERS`` in each of its groups.
 """
 
 from __future__ import annotations
@@ -38,6 +42,9 @@ BITS = 64
 SHARED_BLOCKS = 3
 #: Fingerprints that agree in these blocks are compared pair by pair up to this number.
 COMPARED_MEMBERS = 8
+#: Larger groups are searched in one piece up to this number. Comparing a fingerprint with so many others
+#: takes less time than shuffling the 2,081 values around it.
+SEARCHED_MEMBERS = 10_000
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
 
@@ -99,6 +106,35 @@ def _compared_links(groups: DataFrame, max_distance: int) -> DataFrame:
     return groups.select("fingerprint", near.alias("near")).select(F.explode("near").alias("a"), F.col("fingerprint").alias("b"))
 
 
+def reached(prints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join any two of the distinct ``prints`` within the distance by a path, fewer than there are prints."""
+    left, found, froms, tos = prints, [], [], []
+    while found or len(left):
+        if not found:
+            found, left = [left[:1]], left[1:]
+        for one in found.pop():
+            near = np.bitwise_count((left ^ one).view(np.uint64)) <= max_distance
+            if near.any():
+                found.append(left[near])
+                froms.append(np.full(len(found[-1]), one))
+                tos.append(found[-1])
+                left = left[~near]
+    joined = lambda parts: np.concatenate([np.empty(0, np.int64), *parts])
+    return np.minimum(joined(froms), joined(tos)), np.maximum(joined(froms), joined(tos))
+
+
+def _searched_links(groups: DataFrame, max_distance: int) -> DataFrame:
+    """Links that join all members within the distance in groups of at most ``SEARCHED_MEMBERS``."""
+
+    @F.pandas_udf("array<struct<a: long, b: long>>")
+    def search(members: pd.Series) -> pd.Series:
+        pairs = (reached(np.asarray(x, np.int64), max_distance) for x in members)
+        return pd.Series([[{"a": a, "b": b} for a, b in zip(*map(np.ndarray.tolist, x), strict=True)] for x in pairs])
+
+    members = groups.groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
+    return members.select(F.inline(search("members")))
+
+
 def _ball(radius: int) -> str:
     """SQL array with every mask of at most ``radius`` set bits, as signed longs."""
     masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(BITS), n)]
@@ -127,8 +163,9 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError("max_distance must be 2 or 4: an even ball keeps all its members within the distance")
     groups = stored(agreeing(prints, max_distance), "agreeing")
     compared = _compared_links(groups.where(F.col("members") <= COMPARED_MEMBERS), max_distance)
-    crowded = stored(groups.where(F.col("members") > COMPARED_MEMBERS).select("fingerprint").distinct(), "crowded")
-    return compared.union(_ball_links(crowded, max_distance)).distinct()
+    searched = _searched_links(groups.where(F.col("members").between(COMPARED_MEMBERS + 1, SEARCHED_MEMBERS)), max_distance)
+    crowded = stored(groups.where(F.col("members") > SEARCHED_MEMBERS).select("fingerprint").distinct(), "crowded")
+    return compared.union(searched).union(_ball_links(crowded, max_distance)).distinct()
 
 
 def near_duplicates(

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shoplytics.llm import substrings
+from shoplytics.llm import simhash, substrings
 from shoplytics.llm.components import components
 from shoplytics.llm.lines import _lines, distinct_lines, near_lines, without_repeated_lines
 from shoplytics.llm.passages import shared_passages
@@ -72,6 +72,26 @@ def test_crowds_of_close_fingerprints_are_linked_with_few_rows_each(spark):
     )
 
 
+@pytest.mark.parametrize(("searched", "emits"), [(10_000, False), (20, True)])
+def test_only_the_largest_crowds_emit_the_values_around_them(spark, monkeypatch, searched, emits):
+    draw = random.Random(6)
+    centre = draw.getrandbits(BITS) - (1 << (BITS - 1))
+    flips = lambda: sum(1 << b for b in draw.sample(range(BITS - 1), draw.randint(0, 7)))
+    prints = sorted({centre ^ flips() for _ in range(300)})
+    emitting = []
+    links_around = simhash._ball_links
+    monkeypatch.setattr(simhash, "SEARCHED_MEMBERS", searched)
+    monkeypatch.setattr(simhash, "_ball_links", lambda crowd, bits: emitting.append(crowd.count()) or links_around(crowd, bits))
+    links = [(r.a, r.b) for r in near_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 4).collect()]
+    assert [n > 0 for n in emitting] == [emits]
+
+    apart = lambda a, b: ((a ^ b) % (1 << BITS)).bit_count()
+    assert all(a < b and apart(a, b) <= 4 for a, b in links)
+    assert _smallest_reached(prints, links) == _smallest_reached(
+        prints, [(a, b) for a, b in itertools.combinations(prints, 2) if apart(a, b) <= 4]
+    )
+
+
 def _smallest_reached(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
     smallest = {n: n for n in nodes}
     changed = True
