@@ -69,15 +69,16 @@ def _continued_orders(state: StreamState, batch: DataFrame, again: DataFrame) ->
     return sent.join(current_rows(state, LINES, keys), ["order_name", "line_no"], "left_anti").select("order_name").distinct()
 
 
-def merge_batch_rows(state: StreamState, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_batch_rows(state: StreamState, batch: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Current export rows of the orders a micro-batch changes, with their export time.
 
-    Also returns the orders whose export continues, kept in memory until the caller releases them.
+    Also returns the lists of orders that it keeps in memory until the caller releases them.
 
     Older exports than the recorded one are ignored; a newer export replaces
     the order; new lines of the recorded export are added to the stored rows.
-    Which orders change is found from their keys alone, so only rows that are
-    stored in the end are shuffled, once.
+    Which orders change is found from their keys alone, before any whole row is
+    read. So only rows that are stored in the end are shuffled, once, and a batch
+    that changes few orders shuffles none of its other rows.
     """
     incoming = batch.groupBy("order_name").agg(F.max("exported_at").alias("exported_at"))
     known = state.versions().select("order_name", F.col("exported_at").alias("_held"))
@@ -90,7 +91,9 @@ def merge_batch_rows(state: StreamState, batch: DataFrame) -> tuple[DataFrame, D
     if continued.count():
         prior = current_rows(state, LINES, LINES_SCHEMA).join(continued, "order_name", "left_semi")
         batch = batch.unionByName(prior)
-    return orders.current_order_lines(batch.join(newer.unionByName(continued), "order_name", "left_semi")), continued
+    changed = newer.unionByName(continued).persist()
+    changed.count()  # once it is in memory, its size decides how the batch is joined
+    return orders.current_order_lines(batch.join(changed, "order_name", "left_semi")), [continued, changed]
 
 
 def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, outputs) -> None:
@@ -98,7 +101,7 @@ def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
     state = StreamState(spark, root, batch_id)
     batch = batch.select(*LINES_SCHEMA.fieldNames()).persist()
     try:
-        lines, continued = merge_batch_rows(state, batch)
+        lines, kept = merge_batch_rows(state, batch)
         lines.persist()
         state.write(lines, LINES, batch_id)
         for table, build in outputs.items():
@@ -107,7 +110,8 @@ def _record_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: in
         # Versions go last: a delta counts only once its versions exist.
         state.write(versions, VERSIONS, batch_id)
         lines.unpersist()
-        continued.unpersist()
+        for listed in kept:
+            listed.unpersist()
     finally:
         batch.unpersist()
 

@@ -15,16 +15,20 @@ remove them.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplytics.sources.sinks import fresh_folder
 from shoplytics.sources.versions import names_in, new_version, use_version, version_number, versions_in_use
 
 VERSIONS = "versions"
 HEADERS = "order_headers"
 #: Tables that only grow and are never looked up by a batch.
 KEPT_AS_DELTAS = ("late_rows",)
+_VERSIONS_SCHEMA = T.StructType([T.StructField("order_name", T.StringType()), T.StructField("exported_at", T.TimestampNTZType())])
 
 
 class StreamState:
@@ -43,12 +47,19 @@ class StreamState:
         self.upto = version_number(self.snapshot) if self.snapshot else -1
         self.tables = [n for n in names_in(spark, self.root) if n not in ("current", "snapshots")]
         self.batches = {t: self._batches(t) for t in self.tables}
+        if VERSIONS in self.tables:
+            whole = {n for n in self.batches[VERSIONS] if self._is_whole(n)}
+            self.batches = {t: [n for n in batches if n in whole] for t, batches in self.batches.items()}
 
     def _batches(self, table: str) -> list[int]:
         numbers = (int(n.split("=")[1]) for n in names_in(self.spark, f"{self.root}/{table}") if n.startswith("batch_id="))
         after = -1 if table in KEPT_AS_DELTAS else self.upto
         return sorted(n for n in numbers if n > after and (self.before is None or n < self.before))
 
+    def _is_whole(self, batch_id: int) -> bool:
+        """Whether the versions of a batch, which it writes last, are all there and not still in a writer's own folder."""
+        return not names_in(self.spark, f"{self.root}/{VERSIONS}/batch_id={batch_id}/_temporary")
+
     @property
     def since_snapshot(self) -> list[int]:
         """Numbers of the batches after the snapshot."""
@@ -66,14 +77,33 @@ class StreamState:
 
     def versions(self) -> DataFrame:
         """Per order, the export time and batch of its newest rows."""
-        schema = "order_name string, exported_at timestamp_ntz, batch_id long"
         newest = F.max_by(F.struct("exported_at", "batch_id"), "batch_id").alias("v")
-        return self.read(VERSIONS, T.StructType.fromDDL(schema)).groupBy("order_name").agg(newest).select("order_name", "v.*")
+        return self.read(VERSIONS, _VERSIONS_SCHEMA).groupBy("order_name").agg(newest).select("order_name", "v.*")
+
+    @cached_property
+    def _replaced(self) -> DataFrame:
+        """Orders that several batches recorded, with the ``newest`` of these batches.
+
+        Written to a scratch folder, so that joins know how few they are.
+        """
+        recorded = self.read(VERSIONS, _VERSIONS_SCHEMA).groupBy(F.col("order_name").alias("replaced_order"))
+        several = recorded.agg(F.max("batch_id").alias("newest"), F.count("*").alias("batches")).where("batches > 1").drop("batches")
+        path = fresh_folder(self.spark, "replaced-orders")
+        several.write.parquet(path)
+        return self.spark.read.schema(several.schema).parquet(path)
 
     def newest_rows(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of ``table`` from the batch that last changed their order, with its ``batch_id``."""
+        """Rows of ``table`` from the batch that last changed their order, with its ``batch_id``.
+
+        Only orders that were recorded again have other rows. These are dropped
+        by a list of such orders, so the table itself is not shuffled unless
+        that list is long.
+        """
         rows = self.read(table, schema)
-        return rows.join(self.versions().select("order_name", "batch_id"), ["order_name", "batch_id"]).select(*rows.columns)
+        if len(self.batches.get(VERSIONS, [])) + bool(self.snapshot) < 2:
+            return rows
+        older = (F.col("order_name") == F.col("replaced_order")) & (F.col("batch_id") < F.col("newest"))
+        return rows.join(self._replaced, older, "left_anti")
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Store what a batch has for ``table``, in place of what a stopped run of the same batch left."""

@@ -185,3 +185,25 @@ def test_compaction_changes_no_row_and_batches_read_the_snapshot(spark):
     _write(spark, _exports()[0] + _exports()[1], f"{source}/old")
     last = run_transaction_master_stream(spark, f"{source}/*/*.parquet", staff_df(spark), state, checkpoint)
     assert sorted(last.collect()) == sorted(before)
+
+
+def test_compacted_table_is_read_without_a_shuffle_and_without_unfinished_batches(spark):
+    root = tempfile.mkdtemp(prefix="shoplytics-stream-")
+    source, state, checkpoint = (os.path.join(root, n) for n in ("in", "state", "checkpoint"))
+    for n, rows in enumerate(_exports()[:2]):
+        _write(spark, rows, f"{source}/{n}")
+    table = run_transaction_master_stream(spark, f"{source}/*/*.parquet", staff_df(spark), state, checkpoint)
+    before = sorted(table.collect())
+    assert [(r.order_name, r.line_no) for r in before] == [("#1", 1), ("#2", 1), ("#3", 1)]
+    StreamState(spark, state).write(table, "transaction_master", 7)  # stopped before its versions
+    assert sorted(stored_transaction_master(spark, staff_df(spark), state).collect()) == before
+
+    compact_state(spark, state, checkpoint)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a table too large to send to every task
+    try:
+        compacted = stored_transaction_master(spark, staff_df(spark), state)
+        assert "Exchange" not in compacted._jdf.queryExecution().executedPlan().toString()
+        assert sorted(compacted.collect()) == before
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
